@@ -126,7 +126,11 @@ def pattern_table(spark: SparkSession, net: Network, label: str, observed: list[
     m1 = F.sum(F.when(F.col(label) == F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     m0 = F.sum(F.when(F.col(label) != F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     grouped = table.groupBy(*evidence).agg(m1.alias("_m1"), m0.alias("_m0"))
-    prob = F.when(F.col("_m1") + F.col("_m0") > 0, F.col("_m1") / (F.col("_m1") + F.col("_m0"))).otherwise(F.lit(0.5))
+    if factors == [label]:
+        # Only the label's own CPT matters: its stored value is the posterior.
+        prob = F.col("_m1")
+    else:
+        prob = F.when(F.col("_m1") + F.col("_m0") > 0, F.col("_m1") / (F.col("_m1") + F.col("_m0"))).otherwise(F.lit(0.5))
     bound = math.prod(len(net.states[v]) for v in evidence) if evidence else 1
     return grouped.select(*evidence, prob.alias("prob")), evidence, bound
 

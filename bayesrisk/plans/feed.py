@@ -85,13 +85,17 @@ def filter_fraud_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.filter(F.col(LABEL) == 1.0).select(ID, "device_id", "applied_at", LABEL)
 
 
-def union_labelled_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed stacked with incoming applications whose outcome is known, duplicates kept."""
+def labelled_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 35 columns of the feed and of the labelled incoming rows, with ``origin``."""
     feed = tables.read_applications(spark, data_dir).withColumn("origin", F.lit("feed"))
     incoming = (tables.read_applications(spark, data_dir, "incoming_applications", require_label=False)
                 .filter(F.col(LABEL).isNotNull()).withColumn("origin", F.lit("incoming")))
-    return feed.unionByName(incoming).select(ID, "origin", LABEL, "payment_type", *[
-        c for c in ALL_COLUMNS if c not in (ID, LABEL, "payment_type")])
+    return feed.unionByName(incoming)
+
+
+def union_labelled_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed stacked with incoming applications whose outcome is known, duplicates kept."""
+    return labelled_union(spark, data_dir).select(ID, "origin", LABEL, "payment_type")
 
 
 # ---------------------------------------------------------------------------
@@ -338,3 +342,140 @@ def score_incoming_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFra
     scored = score_numeric(flagged.filter(~F.col("_quarantined")), net, edges)
     scored.select(ID, "prob", "pred").write.mode("errorifexists").parquet(f"{out}/decisions")
     return spark.read.parquet(f"{out}/decisions")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL for the feed jobs with a fixed answer.  Tables are
+# registered as views under their own names.
+
+def _nan(c: str) -> str:
+    # Tested through the text form: DuckDB's isnan() can miss NaN inside row filters.
+    return f"lower(CAST(CAST({c} AS DOUBLE) AS VARCHAR)) IN ('nan', '-nan')"
+
+
+def _double(c: str) -> str:
+    return f"CASE WHEN {_nan(c)} THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _missing(c: str, floating: bool) -> str:
+    return f"({c} IS NULL OR {_nan(c)})" if floating else f"({c} IS NULL)"
+
+
+_FLOATING = {f.name for f in APPLICATION_SCHEMA.fields if f.dataType.simpleString() == "double"}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+     f"CAST(count(*) FILTER (WHERE {_missing(c, c in _FLOATING)}) AS BIGINT) AS missing FROM account_applications"
+     for c in ALL_COLUMNS]
+    + ["SELECT '__total__' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST("
+       + " + ".join(f"count(*) FILTER (WHERE {_missing(c, c in _FLOATING)})" for c in ALL_COLUMNS)
+       + " AS BIGINT) AS missing FROM account_applications"])
+
+CLASS_BALANCE_SQL = """
+SELECT fraud_Cases AS label, CAST(count(*) AS BIGINT) AS n,
+       100.0 * count(*) / (SELECT count(*) FROM account_applications) AS pct
+FROM account_applications GROUP BY fraud_Cases
+"""
+
+DETECT_COLUMN_ROLES_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, CASE WHEN count(DISTINCT {_double(c)}) + max(CASE WHEN {_double(c)} IS NULL THEN 1 ELSE 0 END) = 2 "
+     f"THEN 'binary' ELSE 'numerical' END AS role, "
+     f"CAST(count(DISTINCT {_double(c)}) + max(CASE WHEN {_double(c)} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values "
+     f"FROM account_applications" for c in NUMERIC_FEATURES]
+    + [f"SELECT '{c}' AS column_name, 'categorical' AS role, "
+       f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values "
+       f"FROM account_applications" for c in STRING_FEATURES])
+
+SELECT_NUMERIC_FEATURES_SQL = f"SELECT {', '.join(NUMERIC_FEATURES)}, fraud_Cases FROM account_applications"
+
+FILTER_FRAUD_ROWS_SQL = """
+SELECT application_id, device_id, applied_at, fraud_Cases FROM account_applications WHERE fraud_Cases = 1.0
+"""
+
+_MODES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS c, (SELECT {c} FROM account_applications WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1) AS v" for c in STRING_FEATURES)
+
+IMPUTE_MODE_SQL = (
+    f"WITH m AS ({_MODES})\nSELECT application_id, "
+    + ", ".join(f"coalesce({c}, (SELECT v FROM m WHERE c = '{c}')) AS {c}" for c in STRING_FEATURES)
+    + " FROM account_applications")
+
+IMPUTE_MEDIAN_SQL = (
+    "WITH med AS (SELECT " + ", ".join(f"median({_double(c)}) AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM account_applications)\nSELECT a.application_id, "
+    + ", ".join(f"coalesce({_double('a.' + c)}, med.{c}) AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM account_applications a, med")
+
+UNSEEN_CATEGORIES_SQL = (
+    "WITH feed AS (" + " UNION ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value FROM account_applications WHERE {c} IS NOT NULL" for c in STRING_FEATURES)
+    + "),\nnew AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value FROM incoming_applications WHERE {c} IS NOT NULL" for c in STRING_FEATURES)
+    + ")\nSELECT column_name, value, CAST(count(*) AS BIGINT) AS rows FROM new "
+    "WHERE (column_name, value) NOT IN (SELECT (column_name, value) FROM feed) GROUP BY column_name, value")
+
+UNION_LABELLED_APPLICATIONS_SQL = """
+SELECT application_id, 'feed' AS origin, fraud_Cases, payment_type FROM account_applications
+UNION ALL
+SELECT application_id, 'incoming' AS origin, fraud_Cases, payment_type FROM incoming_applications
+WHERE fraud_Cases IS NOT NULL
+"""
+
+ONE_HOT_VOCABULARY_SQL = (
+    "WITH v AS (" + " UNION ".join(
+        f"SELECT '{c}' AS column_name, {c} AS category FROM account_applications WHERE {c} IS NOT NULL"
+        for c in STRING_FEATURES)
+    + ")\nSELECT column_name, category, CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INT) AS position,\n"
+    "row_number() OVER (PARTITION BY column_name ORDER BY category) = 1 AS dropped,\n"
+    "CASE WHEN row_number() OVER (PARTITION BY column_name ORDER BY category) = 1 THEN NULL "
+    "ELSE column_name || '_' || category END AS onehot_column FROM v")
+
+
+def _numerical_filter() -> str:
+    return " OR ".join(f"c = '{c}'" for c in NUMERIC_FEATURES)
+
+
+MINMAX_RANGES_SQL = (
+    "WITH s AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, min({_double(c)}) AS min_value, max({_double(c)}) AS max_value, "
+        f"count(DISTINCT {_double(c)}) + max(CASE WHEN {_double(c)} IS NULL THEN 1 ELSE 0 END) AS k "
+        f"FROM account_applications" for c in NUMERIC_FEATURES)
+    + ")\nSELECT column_name, min_value, max_value, CASE WHEN max_value - min_value = 0 THEN 1.0 "
+    "ELSE max_value - min_value END AS divisor FROM s WHERE k <> 2")
+
+
+def _edges_sql(table: str) -> str:
+    """Median and the exact edges at sorted positions (N-1)/3 and 2(N-1)/3 of the median-filled column,
+    with the positions computed in integers."""
+    parts = []
+    for c in NUMERIC_FEATURES:
+        parts.append(
+            f"SELECT '{c}' AS column_name, m AS median, "
+            f"xs[(n - 1) // 3 + 1] + (((n - 1) % 3) / 3.0) * (xs[(n - 1) // 3 + CASE WHEN (n - 1) % 3 = 0 THEN 1 ELSE 2 END] - xs[(n - 1) // 3 + 1]) AS edge1, "
+            f"xs[(2 * (n - 1)) // 3 + 1] + (((2 * (n - 1)) % 3) / 3.0) * (xs[(2 * (n - 1)) // 3 + CASE WHEN (2 * (n - 1)) % 3 = 0 THEN 1 ELSE 2 END] - xs[(2 * (n - 1)) // 3 + 1]) AS edge2 "
+            f"FROM (SELECT m, count(*) AS n, list_sort(list(coalesce({_double(c)}, m))) AS xs "
+            f"FROM {table}, (SELECT median({_double(c)}) AS m FROM {table}) GROUP BY m)")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUANTILE_BIN_EDGES_SQL = _edges_sql("account_applications")
+
+
+def _binned_sql(fit_table: str, rows_table: str) -> str:
+    states = ", ".join(
+        f"CASE WHEN coalesce({_double('r.' + c)}, e_{i}.median) <= e_{i}.edge1 THEN 'low' "
+        f"WHEN coalesce({_double('r.' + c)}, e_{i}.median) <= e_{i}.edge2 THEN 'med' ELSE 'high' END AS {c}"
+        for i, c in enumerate(NUMERIC_FEATURES))
+    joins = " ".join(f"JOIN e AS e_{i} ON e_{i}.column_name = '{c}'" for i, c in enumerate(NUMERIC_FEATURES))
+    return f"WITH e AS ({_edges_sql(fit_table)})\nSELECT r.application_id, {states} FROM {rows_table} r {joins}"
+
+
+QUANTILE_BINS_SQL = _binned_sql("account_applications", "account_applications")
+TRANSFORM_NEW_DATA_NUMERIC_SQL = _binned_sql("account_applications", "incoming_applications")
+REBIN_INCOMING_BY_OWN_QUANTILES_SQL = _binned_sql("incoming_applications", "incoming_applications")
+
+LOAD_INCOMING_APPLICATIONS_SQL = (
+    f"SELECT application_id, received_at, {_double('fraud_Cases')} AS fraud_Cases, "
+    "CAST(" + " + ".join(f"CAST({_missing(c, c in _FLOATING)} AS INT)" for c in FEATURES)
+    + " AS INT) AS missing_cells FROM incoming_applications")

@@ -230,3 +230,113 @@ def save_model_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     net = inference.Network(dag, states, cpts, "bayes")
     model_store.save_network(net, f"{out}/model", cpt_counts=True)
     return model_store.read_cpt_table(spark, f"{out}/model").select("node", "parent_states", "state", "n", "prob")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL for the case jobs with a fixed answer.  Tables are
+# registered as views under their own names.
+
+_NODE_LIST = ", ".join(CASE_COMPONENTS)
+
+_CASE_FAMILIES = f"""
+cs AS (SELECT row_id, {_NODE_LIST}, CAST(fraud_Cases AS VARCHAR) AS fraud_Cases FROM case_states),
+long AS (UNPIVOT cs ON {_NODE_LIST}, fraud_Cases INTO NAME node VALUE state),
+e AS (SELECT DISTINCT parent, child FROM network_edges WHERE dag_name = 'template_k6'),
+nodes AS (SELECT parent AS node FROM e UNION SELECT child FROM e),
+np AS (SELECT n.node, count(e.parent) AS k FROM nodes n LEFT JOIN e ON e.child = n.node GROUP BY n.node),
+pv AS (SELECT e.child AS node, l.row_id, list(l.state ORDER BY e.parent) AS parent_states, count(*) AS k
+       FROM e JOIN long l ON l.node = e.parent GROUP BY e.child, l.row_id),
+fc AS (SELECT l.node, coalesce(pv.parent_states, []::VARCHAR[]) AS parent_states, l.state, CAST(count(*) AS BIGINT) AS n
+       FROM long l JOIN np ON np.node = l.node
+       LEFT JOIN pv ON pv.node = l.node AND pv.row_id = l.row_id
+       WHERE coalesce(pv.k, 0) = np.k
+       GROUP BY ALL),
+st AS (SELECT DISTINCT node, state FROM long),
+r AS (SELECT node, count(*) AS r FROM st GROUP BY node),
+q AS (SELECT n.node, coalesce(product(r.r), 1) AS q FROM nodes n LEFT JOIN e ON e.child = n.node
+      LEFT JOIN r ON r.node = e.parent GROUP BY n.node),
+nj AS (SELECT node, parent_states, sum(n) AS n_j FROM fc GROUP BY ALL)
+"""
+
+FAMILY_COUNTS_SQL = f"WITH {_CASE_FAMILIES}\nSELECT node, parent_states, state, n FROM fc"
+
+
+def _cpt_sql(alpha: str) -> str:
+    return (f"WITH {_CASE_FAMILIES}\nSELECT nj.node, nj.parent_states, st.state, "
+            f"(coalesce(fc.n, 0) + {alpha}) / (nj.n_j + r.r * {alpha}) AS prob "
+            "FROM nj JOIN st ON st.node = nj.node JOIN r ON r.node = nj.node JOIN q ON q.node = nj.node "
+            "LEFT JOIN fc ON fc.node = nj.node AND fc.parent_states = nj.parent_states AND fc.state = st.state")
+
+
+CPT_MLE_SQL = _cpt_sql("0.0")
+CPT_BAYES_BDEU_SQL = _cpt_sql("(5.0 / (q.q * r.r))")
+CPT_BAYES_K2_SQL = _cpt_sql("1.0")
+
+STATE_DOMAINS_SQL = f"""
+WITH {_CASE_FAMILIES}
+SELECT node, state, CAST(row_number() OVER (PARTITION BY node ORDER BY state) - 1 AS INT) AS position,
+       CAST(count(*) OVER (PARTITION BY node) AS INT) AS cardinality,
+       row_number() OVER (PARTITION BY node ORDER BY state) = 1 AS is_fallback
+FROM (SELECT DISTINCT node, state FROM long)
+"""
+
+
+def _clean(c: str, model: str) -> str:
+    return (f"CASE WHEN {c} IN (SELECT state FROM saved_cpts WHERE model_name = '{model}' AND node = '{c}') THEN {c} "
+            f"ELSE (SELECT min(state) FROM saved_cpts WHERE model_name = '{model}' AND node = '{c}') END")
+
+
+CLEAN_EVIDENCE_SQL = ("SELECT row_id, " + ", ".join(f"{_clean(c, 'template_k6_bayes')} AS {c}" for c in CASE_COMPONENTS)
+                      + " FROM case_states")
+
+
+def _label_lookup_sql(model: str) -> str:
+    """P(fraud_Cases = '1' | PCA_0..PCA_5) stored for the row's cleaned parents, or 1/2."""
+    key = "[" + ", ".join(_clean(c, model) for c in CASE_COMPONENTS) + "]"
+    return (f"WITH cpt AS (SELECT parent_states, prob FROM saved_cpts WHERE model_name = '{model}' "
+            f"AND node = 'fraud_Cases' AND state = '1'),\n"
+            f"c AS (SELECT row_id, fraud_Cases, {key} AS k FROM case_states)\n"
+            "SELECT c.row_id, c.fraud_Cases, coalesce(cpt.prob, 0.5) AS p FROM c LEFT JOIN cpt ON c.k = cpt.parent_states")
+
+
+def _adjust(p: str) -> str:
+    return (f"CASE WHEN {p} > 0.7 THEN least(0.95, 0.98 * {p}) WHEN {p} < 0.3 THEN greatest(0.05, 1.05 * {p}) "
+            f"ELSE {p} END")
+
+
+POSTERIOR_SQL = f"SELECT row_id, p AS prob FROM ({_label_lookup_sql('template_k6_mle')})"
+CLASSIFY_MLE_SQL = f"SELECT row_id, p AS prob, CAST(p >= 0.5 AS INT) AS pred FROM ({_label_lookup_sql('template_k6_mle')})"
+ADJUST_PROBABILITY_SQL = (f"SELECT row_id, p AS raw_prob, {_adjust('p')} AS adjusted "
+                          f"FROM ({_label_lookup_sql('template_k6_bayes')})")
+SCORE_CASES_SQL = (f"SELECT row_id, CAST(fraud_Cases AS INT) AS label, {_adjust('p')} AS prob, "
+                   f"CAST({_adjust('p')} >= 0.65 AS INT) AS pred FROM ({_label_lookup_sql('template_k6_bayes')})")
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE label = 0 AND pred = 0) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE label = 0 AND pred = 1) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE label = 1 AND pred = 0) AS BIGINT) AS fn,
+       CAST(count(*) FILTER (WHERE label = 1 AND pred = 1) AS BIGINT) AS tp
+FROM ({SCORE_CASES_SQL})
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+SELECT coalesce((tp + tn) / nullif(tp + tn + fp + fn, 0), 0) AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * (tp / nullif(tp + fp, 0)) * (tp / nullif(tp + fn, 0))
+                / nullif(coalesce(tp / nullif(tp + fp, 0), 0) + coalesce(tp / nullif(tp + fn, 0), 0), 0), 0) AS f1,
+       coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,
+       CAST(0.65 AS DOUBLE) AS threshold
+FROM (SELECT CAST(tn AS DOUBLE) AS tn, CAST(fp AS DOUBLE) AS fp, CAST(fn AS DOUBLE) AS fn, CAST(tp AS DOUBLE) AS tp
+      FROM ({CONFUSION_MATRIX_SQL}))
+"""
+
+ROC_AUC_SQL = f"""
+WITH h AS (SELECT prob, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM ({SCORE_CASES_SQL}) GROUP BY prob),
+c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM h)
+SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM c
+"""

@@ -5,4 +5,36 @@ their own names.  The SQL lives beside the job it checks; this module only
 collects it.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from bayesrisk.plans import feed, models
+
+ORACLE_SQL: dict[str, str] = {
+    "null_profile": feed.NULL_PROFILE_SQL,
+    "class_balance": feed.CLASS_BALANCE_SQL,
+    "detect_column_roles": feed.DETECT_COLUMN_ROLES_SQL,
+    "select_numeric_features": feed.SELECT_NUMERIC_FEATURES_SQL,
+    "filter_fraud_rows": feed.FILTER_FRAUD_ROWS_SQL,
+    "impute_mode": feed.IMPUTE_MODE_SQL,
+    "impute_median": feed.IMPUTE_MEDIAN_SQL,
+    "unseen_categories": feed.UNSEEN_CATEGORIES_SQL,
+    "union_labelled_applications": feed.UNION_LABELLED_APPLICATIONS_SQL,
+    "one_hot_vocabulary": feed.ONE_HOT_VOCABULARY_SQL,
+    "minmax_ranges": feed.MINMAX_RANGES_SQL,
+    "quantile_bin_edges": feed.QUANTILE_BIN_EDGES_SQL,
+    "quantile_bins": feed.QUANTILE_BINS_SQL,
+    "transform_new_data_numeric": feed.TRANSFORM_NEW_DATA_NUMERIC_SQL,
+    "rebin_incoming_by_own_quantiles": feed.REBIN_INCOMING_BY_OWN_QUANTILES_SQL,
+    "load_incoming_applications": feed.LOAD_INCOMING_APPLICATIONS_SQL,
+    "family_counts": models.FAMILY_COUNTS_SQL,
+    "cpt_mle": models.CPT_MLE_SQL,
+    "cpt_bayes_bdeu": models.CPT_BAYES_BDEU_SQL,
+    "cpt_bayes_k2": models.CPT_BAYES_K2_SQL,
+    "state_domains": models.STATE_DOMAINS_SQL,
+    "clean_evidence": models.CLEAN_EVIDENCE_SQL,
+    "posterior": models.POSTERIOR_SQL,
+    "classify_mle": models.CLASSIFY_MLE_SQL,
+    "adjust_probability": models.ADJUST_PROBABILITY_SQL,
+    "score_cases": models.SCORE_CASES_SQL,
+    "confusion_matrix": models.CONFUSION_MATRIX_SQL,
+    "classification_metrics": models.CLASSIFICATION_METRICS_SQL,
+    "roc_auc": models.ROC_AUC_SQL,
+}

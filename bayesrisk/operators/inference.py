@@ -49,23 +49,32 @@ class Network:
 
 
 def network_from_cpt_rows(cpts: DataFrame, estimator: str | None = None) -> Network:
-    """Build a :class:`Network` from CPT rows (node, parents, parent_states, state, prob)."""
-    meta = cpts.select("node", "parents").distinct().collect()
+    """Build a :class:`Network` from CPT rows (node, parents, parent_states, state, prob).
+
+    One small job reads the model's structure: parents and states per node
+    (and the estimator when the rows carry one).
+    """
+    cols = ["node", "parents", "state"] + (["estimator"] if "estimator" in cpts.columns else [])
+    meta = cpts.select(*cols).distinct().collect()
     parents: Dag = {}
+    states: dict[str, set[str]] = {}
+    found_estimators = set()
     for r in meta:
         ps = sorted(r["parents"] or [])
         if r["node"] in parents and parents[r["node"]] != ps:
             raise ValueError(f"node {r['node']} has inconsistent parents in the CPT rows")
         parents[r["node"]] = ps
-    states: dict[str, list[str]] = {}
-    for r in cpts.select("node", "state").distinct().collect():
-        states.setdefault(r["node"], []).append(r["state"])
-    states = {n: sorted(s) for n, s in states.items()}
+        states.setdefault(r["node"], set()).add(r["state"])
+        if "estimator" in cols:
+            found_estimators.add(r["estimator"])
     for node, ps in parents.items():
         for p in ps:
             if p not in states:
                 raise ValueError(f"parent {p} of {node} has no CPT")
-    return Network(parents, states, cpts.select("node", "parent_states", "state", "prob"), estimator)
+    if estimator is None and len(found_estimators) == 1:
+        estimator = found_estimators.pop()
+    return Network(parents, {n: sorted(s) for n, s in states.items()},
+                   cpts.select("node", "parent_states", "state", "prob"), estimator)
 
 
 def _ancestors(parents: Dag, start: set[str]) -> set[str]:
@@ -111,18 +120,24 @@ def pattern_table(spark: SparkSession, net: Network, label: str, observed: list[
     table = spark.range(1).select(F.lit(1).alias("_one"))
     for v in variables:
         table = table.withColumn(v, F.explode(F.array(*[F.lit(s) for s in net.states[v]])))
-    joint = F.lit(1.0)
+    # One lookup per (assignment, factor): explode the factors, join all their
+    # CPT rows at once, and multiply per assignment.
+    items = []
     for node in factors:
         ps = net.parents[node]
-        r = len(net.states[node])
-        bound = r * (math.prod(len(net.states[p]) for p in ps) if ps else 1)
-        cpt = net.cpts.filter(F.col("node") == node).select(
-            F.col("parent_states").alias(f"_k_{node}"), F.col("state").alias(f"_s_{node}"), F.col("prob").alias(f"_p_{node}"))
-        cpt = F.broadcast(cpt) if bound <= BROADCAST_ROWS else cpt
         key = F.array(*[F.col(p) for p in ps]) if ps else F.array().cast("array<string>")
-        table = table.join(cpt, (key == F.col(f"_k_{node}")) & (F.col(node) == F.col(f"_s_{node}")), "left")
-        joint = joint * F.coalesce(F.col(f"_p_{node}"), F.lit(1.0 / r))
-    table = table.withColumn("_joint", joint)
+        items.append(F.struct(F.lit(node).alias("node"), key.alias("parent_states"), F.col(node).alias("state"),
+                              F.lit(1.0 / len(net.states[node])).alias("uniform")))
+    bound = sum(len(net.states[n]) * math.prod(len(net.states[p]) for p in net.parents[n]) for n in factors)
+    cpts = net.cpts.filter(F.col("node").isin(*factors)).select("node", "parent_states", "state", "prob")
+    cpts = F.broadcast(cpts) if bound <= BROADCAST_ROWS else cpts
+    looked = (table.select(*variables, F.explode(F.array(*items)).alias("_f"))
+              .select(*variables, "_f.node", "_f.parent_states", "_f.state", "_f.uniform")
+              .join(cpts, ["node", "parent_states", "state"], "left"))
+    # Multiply in node order so the result does not depend on task timing.
+    factors_sorted = F.array_sort(F.collect_list(F.struct(F.col("node"), F.coalesce(F.col("prob"), F.col("uniform")).alias("p"))))
+    table = (looked.groupBy(*variables).agg(factors_sorted.alias("_fs"))
+             .withColumn("_joint", F.aggregate("_fs", F.lit(1.0), lambda acc, x: acc * x["p"])))
     m1 = F.sum(F.when(F.col(label) == F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     m0 = F.sum(F.when(F.col(label) != F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     grouped = table.groupBy(*evidence).agg(m1.alias("_m1"), m0.alias("_m0"))
@@ -132,7 +147,8 @@ def pattern_table(spark: SparkSession, net: Network, label: str, observed: list[
     else:
         prob = F.when(F.col("_m1") + F.col("_m0") > 0, F.col("_m1") / (F.col("_m1") + F.col("_m0"))).otherwise(F.lit(0.5))
     bound = math.prod(len(net.states[v]) for v in evidence) if evidence else 1
-    return grouped.select(*evidence, prob.alias("prob")), evidence, bound
+    # The table is small and reused by every action over the scored rows.
+    return grouped.select(*evidence, prob.alias("prob")).cache(), evidence, bound
 
 
 def clean_evidence(df: DataFrame, net: Network, columns: list[str]) -> DataFrame:

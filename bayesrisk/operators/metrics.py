@@ -63,13 +63,7 @@ def score_histogram(df: DataFrame, truth: str, score: str, by: list[str] | None
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg"))
 
 
-def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
-    """One row: positives, negatives, auc.
-
-    ``auc = sum_s pos_s (negatives below s + neg_s / 2) / (positives negatives)``;
-    NULL when a class is absent.
-    """
-    hist = score_histogram(df, truth, score)
+def _auc_from_histogram(hist: DataFrame) -> DataFrame:
     cum = running_sums(hist, "score", ["neg"], inclusive=False)
     agg = cum.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
@@ -81,6 +75,15 @@ def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
     return agg.select("positives", "negatives", auc.alias("auc"))
 
 
+def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
+    """One row: positives, negatives, auc.
+
+    ``auc = sum_s pos_s (negatives below s + neg_s / 2) / (positives negatives)``;
+    NULL when a class is absent.  The per-score histogram is small and cached.
+    """
+    return _auc_from_histogram(score_histogram(df, truth, score).cache())
+
+
 def roc_auc_by(df: DataFrame, truth: str, score: str, by: str) -> DataFrame:
     """AUC per group ``by`` (few groups, each with few distinct scores)."""
     hist = score_histogram(df, truth, score, [by])
@@ -97,9 +100,25 @@ def roc_auc_by(df: DataFrame, truth: str, score: str, by: str) -> DataFrame:
 
 
 def metrics_record(df: DataFrame, truth: str, pred: str, score: str) -> DataFrame:
-    """One row: rows, tn, fp, fn, tp, the five rates and roc_auc."""
-    m = classification_metrics(df, truth, pred).withColumn("_k", F.lit(1))
-    a = roc_auc(df, truth, score).select(F.col("auc").alias("roc_auc")).withColumn("_k", F.lit(1))
+    """One row: rows, tn, fp, fn, tp, the five rates and roc_auc.
+
+    One pass over the scored rows builds a small histogram per (score,
+    decision); counts, rates and the AUC are all computed from it.
+    """
+    d = _labelled(df, truth).filter(F.col(score).isNotNull())
+    hist = d.groupBy(F.col(score).cast("double").alias("score"), F.col(pred).cast("int").alias("p")).agg(
+        F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")).cache()
+    p = F.col("p")
+    counts = hist.agg(
+        F.coalesce(F.sum(F.col("pos") + F.col("neg")), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(p == 0, F.col("neg"))), F.lit(0)).cast("long").alias("tn"),
+        F.coalesce(F.sum(F.when(p == 1, F.col("neg"))), F.lit(0)).cast("long").alias("fp"),
+        F.coalesce(F.sum(F.when(p == 0, F.col("pos"))), F.lit(0)).cast("long").alias("fn"),
+        F.coalesce(F.sum(F.when(p == 1, F.col("pos"))), F.lit(0)).cast("long").alias("tp"),
+    )
+    m = counts.select("*", *rate_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))).withColumn("_k", F.lit(1))
+    by_score = hist.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    a = _auc_from_histogram(by_score).select(F.col("auc").alias("roc_auc")).withColumn("_k", F.lit(1))
     return m.join(a, "_k").drop("_k")
 
 
@@ -110,7 +129,7 @@ def roc_curve(df: DataFrame, truth: str, score: str) -> DataFrame:
     collinear with both neighbours are dropped; the test uses exact integer
     cross products of the cumulative counts.
     """
-    hist = score_histogram(df, truth, score).withColumn("one", F.lit(1).cast("long"))
+    hist = score_histogram(df, truth, score).withColumn("one", F.lit(1).cast("long")).cache()
     cum = running_sums(hist, "score", ["pos", "neg", "one"], descending=True)
     totals = hist.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     pts = cum.select(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from bayesrisk.functions import uniform_key
 from bayesrisk.operators.ordering import running_sums
-from bayesrisk.operators.selection import group_stats, order_statistics_detail
+from bayesrisk.operators.selection import order_statistics_detail, smallest_cut_offs, value_stats
 
 KEY = "_key"
 TIE = "_tie"
@@ -41,37 +41,26 @@ def with_keys(df: DataFrame, seed: int, salt: str, id_cols: list[str] | None = N
 def _cut_offs(keyed: DataFrame, group: Column, counts: dict[object, list[int]]) -> dict[tuple[object, int], tuple[float, float]]:
     """For each group and size m: (key cut, tie cut) so that exactly m rows satisfy
     ``key < cut or (key == cut and tie <= tie_cut)``."""
-    values = keyed.select(group.cast("string").alias("g"), F.col(KEY).alias("v"))
-    stats = group_stats(values)
-    ranks: dict[object, list[int]] = {}
+    group = group.cast("string")
+    found = smallest_cut_offs(keyed, F.col(KEY), group, counts)
+    sizes = value_stats(keyed, {g: F.when(group == F.lit(g), F.col(KEY)) for g in counts}) if any(
+        found[(g, m)] is None for g, ms in counts.items() for m in ms) else {}
     out: dict[tuple[object, int], tuple[float, float]] = {}
-    for g, sizes in counts.items():
-        n = stats.get(g, (0, None, None))[0]
-        for m in sizes:
-            if m <= 0:
-                out[(g, m)] = (-math.inf, -math.inf)
-            elif m >= n:
-                out[(g, m)] = (math.inf, math.inf)
-            else:
-                ranks.setdefault(g, []).append(m - 1)
-    if not ranks:
-        return out
-    found = order_statistics_detail(values, ranks, stats)
-    tie_ranks: dict[object, list[int]] = {}
-    pending = []
-    for g, ks in ranks.items():
-        for k in ks:
-            value, below, ties = found[(g, k)]
-            need = k + 1 - below
+    for g, ms in counts.items():
+        for m in ms:
+            d = found[(g, m)]
+            if d is None:
+                n = sizes[g][0]
+                out[(g, m)] = (math.inf, math.inf) if m >= n and m > 0 else (-math.inf, -math.inf)
+                continue
+            value, below, ties = d
+            need = m - below
             if need >= ties:
-                out[(g, k + 1)] = (value, math.inf)
+                out[(g, m)] = (value, math.inf)
             else:
-                pending.append((g, k + 1, value, need))
-    for g, m, value, need in pending:
-        tied = keyed.filter((group.cast("string") == F.lit(g)) & (F.col(KEY) == F.lit(value)))
-        tv = tied.select(F.lit("t").alias("g"), F.col(TIE).alias("v"))
-        tcut = order_statistics_detail(tv, {"t": [need - 1]})[("t", need - 1)][0]
-        out[(g, m)] = (value, tcut)
+                tied = keyed.filter((group == F.lit(g)) & (F.col(KEY) == F.lit(value)))
+                tcut = order_statistics_detail(tied, {"t": F.col(TIE)}, {"t": [need - 1]})[("t", need - 1)][0]
+                out[(g, m)] = (value, tcut)
     return out
 
 

@@ -2,21 +2,23 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and ``orderBy().limit()`` ranks everything in one task.
-Both break at scale.  Here the k-th smallest value of each group is found by
-histogram refinement instead:
-
-1. one aggregate gives count, min and max per group;
-2. while a target's value interval still holds many rows, one aggregate
-   counts the rows of every target's interval in ``bins`` equal-width
-   buckets (with per-bucket min and max) and the interval shrinks to the
-   bucket that holds rank k;
-3. once an interval holds at most ``direct_limit`` rows, its distinct values
-   with their counts are fetched and the rank is read off.
-
-Every pass is a partial (map-side combined) aggregation, so the shuffle and
-the statistics returned to the Spark driver are bounded by
-``targets x bins`` rows, never by the data.  Targets of all groups share the
-passes.
+Both break at scale.  Here the k-th smallest value of each column (or group)
+is selected in a few aggregation passes:
+
+1. one wide aggregate gives count, min and max per column (optionally,
+   mergeable ``percentile_approx`` sketches then bracket each wanted rank,
+   and one more wide aggregate counts the values below and inside each
+   bracket, checking that it holds the rank);
+2. while a bracket still holds many values, one aggregate histograms every
+   target's bracket into ``bins`` equal-width buckets (count, min, max) and
+   the bracket shrinks to the bucket holding the rank;
+3. once a bracket holds at most ``direct_limit`` values, its distinct values
+   and their counts are fetched and the rank is read off.
+
+Targets are literal conditions on the column expressions, so no join is
+needed and only values inside a bracket are ever exploded into rows.  The
+shuffles and the statistics returned to the Spark driver are bounded by
+``targets x bins`` rows, never by the data.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BINS = 1024
-DEFAULT_DIRECT_LIMIT = 10_000
+DEFAULT_BINS = 512
+DEFAULT_DIRECT_LIMIT = 2_000
 MAX_ROUNDS = 64
+SKETCH_ACCURACY = 10_000
 
 
 @dataclass
@@ -47,72 +50,127 @@ class _Target:
     ties: int = 0
 
 
-def long_values(df: DataFrame, exprs: dict[object, Column], group_type: T.DataType = T.LongType()) -> DataFrame:
-    """Long form ``(g, v)`` of several numeric expressions, NULLs dropped.
+def _stats(df: DataFrame, exprs: dict[object, Column], probs: list[float] | None = None):
+    keys = list(exprs)
+    aggs = []
+    for i, g in enumerate(keys):
+        e = exprs[g].cast("double")
+        aggs += [F.count(e).alias(f"n{i}"), F.min(e).alias(f"lo{i}"), F.max(e).alias(f"hi{i}")]
+        if probs:
+            aggs.append(F.percentile_approx(e, probs, SKETCH_ACCURACY).alias(f"q{i}"))
+    row = df.agg(*aggs).first()
+    stats = {g: (int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"]) for i, g in enumerate(keys)}
+    sketches = {g: list(row[f"q{i}"]) for i, g in enumerate(keys)} if probs else {}
+    return stats, sketches
 
-    ``exprs`` maps a group key to a column expression.  The rows are exploded
-    and immediately aggregated by the callers, so the widening stays inside
-    one stage.
-    """
-    items = [
-        F.struct(F.lit(g).cast(group_type).alias("g"), e.cast("double").alias("v"))
-        for g, e in exprs.items()
-    ]
-    return (
-        df.select(F.explode(F.array(*items)).alias("_e"))
-        .select(F.col("_e.g").alias("g"), F.col("_e.v").alias("v"))
-        .filter(F.col("v").isNotNull())
-    )
-
-
-def _targets_frame(spark, targets: list[_Target], group_type: T.DataType) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("tid", T.IntegerType()),
-        T.StructField("g", group_type),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ])
-    return spark.createDataFrame([(t.tid, t.group, float(t.lo), float(t.hi)) for t in targets], schema)
-
-
-def group_stats(values: DataFrame) -> dict[object, tuple[int, float, float]]:
-    """Count, min and max of ``v`` per group ``g``."""
-    rows = values.groupBy("g").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    return {r["g"]: (int(r["n"]), r["lo"], r["hi"]) for r in rows}
-
-
-def order_statistics(values: DataFrame, ranks: dict[object, list[int]],
-                     stats: dict[object, tuple[int, float, float]] | None = None,
-                     bins: int = DEFAULT_BINS, direct_limit: int = DEFAULT_DIRECT_LIMIT) -> dict[tuple[object, int], float]:
-    """Exact k-th smallest ``v`` (0-based ``k``) for every requested group and rank.
 
-    ``values`` has columns ``g`` and ``v`` (non-null DOUBLE).  Returns
-    ``{(g, k): value}``.  Ranks outside ``[0, n)`` are skipped.
-    """
-    detail = order_statistics_detail(values, ranks, stats, bins, direct_limit)
-    return {key: d[0] for key, d in detail.items()}
+def _bracket(df: DataFrame, exprs: dict[object, Column], targets: list[_Target]) -> None:
+    """Count the values below and inside each target's bracket; widen any bracket that misses."""
+    aggs = []
+    for t in targets:
+        e = exprs[t.group].cast("double")
+        aggs += [F.count_if(e < F.lit(t.lo)).alias(f"b{t.tid}"),
+                 F.count_if((e >= F.lit(t.lo)) & (e <= F.lit(t.hi))).alias(f"c{t.tid}")]
+    row = df.agg(*aggs).first()
+    for t in targets:
+        t.below, t.count = int(row[f"b{t.tid}"]), int(row[f"c{t.tid}"])
+
 
+def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[_Target]) -> None:
+    intervals: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
+    items = []
+    for i, (g, lo, hi) in enumerate(intervals):
+        e = exprs[g].cast("double")
+        items.append(F.when((e >= F.lit(lo)) & (e <= F.lit(hi)), F.struct(F.lit(i).alias("i"), e.alias("v"))))
+    rows = (df.select(F.explode(F.array(*items)).alias("_e")).filter(F.col("_e").isNotNull())
+            .groupBy("_e.i", "_e.v").agg(F.count("*").alias("n")).collect())
+    found: dict[int, list[tuple[float, int]]] = {}
+    for r in rows:
+        found.setdefault(r["i"], []).append((r["v"], int(r["n"])))
+    for i, ts in enumerate(intervals.values()):
+        vals = sorted(found.get(i, []))
+        for t in ts:
+            need = t.k - t.below
+            acc = 0
+            for v, n in vals:
+                if acc + n > need:
+                    t.value, t.below_value, t.ties = v, t.below + acc, n
+                    break
+                acc += n
+            if t.value is None:
+                raise RuntimeError("rank not found in its interval")
+
+
+def _refine(df: DataFrame, exprs: dict[object, Column], targets: list[_Target], bins: int) -> None:
+    items = []
+    for t in targets:
+        e = exprs[t.group].cast("double")
+        b = F.least(F.floor((e - F.lit(t.lo)) / F.lit(t.hi - t.lo) * F.lit(float(bins))).cast("int"), F.lit(bins - 1))
+        items.append(F.when((e >= F.lit(t.lo)) & (e <= F.lit(t.hi)),
+                            F.struct(F.lit(t.tid).alias("t"), b.alias("b"), e.alias("v"))))
+    rows = (df.select(F.explode(F.array(*items)).alias("_e")).filter(F.col("_e").isNotNull())
+            .groupBy("_e.t", "_e.b").agg(F.count("*").alias("n"), F.min("_e.v").alias("bmin"),
+                                         F.max("_e.v").alias("bmax")).collect())
+    hist: dict[int, list] = {}
+    for r in rows:
+        hist.setdefault(r["t"], []).append((r["b"], int(r["n"]), r["bmin"], r["bmax"]))
+    for t in targets:
+        acc = t.below
+        for b, n, bmin, bmax in sorted(hist.get(t.tid, [])):
+            if acc + n > t.k:
+                t.lo, t.hi, t.below, t.count = bmin, bmax, acc, n
+                break
+            acc += n
+        else:
+            raise RuntimeError("rank not found in histogram")
 
-def order_statistics_detail(values: DataFrame, ranks: dict[object, list[int]],
-                            stats: dict[object, tuple[int, float, float]] | None = None,
-                            bins: int = DEFAULT_BINS,
-                            direct_limit: int = DEFAULT_DIRECT_LIMIT) -> dict[tuple[object, int], tuple[float, int, int]]:
-    """Like :func:`order_statistics`, with the rows below and equal to each value.
 
-    Returns ``{(g, k): (value, rows_below_value, rows_equal_to_value)}``.
+def order_statistics_detail(df: DataFrame, exprs: dict[object, Column], ranks: dict[object, list[int]],
+                            bins: int = DEFAULT_BINS, direct_limit: int = DEFAULT_DIRECT_LIMIT,
+                            sketch: bool = False, stats: dict | None = None
+                            ) -> dict[tuple[object, int], tuple[float, int, int]]:
+    """Exact k-th smallest non-NULL value (0-based ``k``) of each expression.
+
+    Returns ``{(g, k): (value, rows_below_value, rows_equal_to_value)}``;
+    ranks outside ``[0, n)`` are skipped.  ``stats`` may pass (count, min,
+    max) per expression from an earlier pass.  With ``sketch`` the first
+    brackets come from ``percentile_approx`` instead of the full range, which
+    saves refinement rounds on very large inputs.
     """
-    spark = values.sparkSession
-    group_type = values.schema["g"].dataType
     if stats is None:
-        stats = group_stats(values)
+        stats, _ = _stats(df, exprs)
     targets: list[_Target] = []
     for g, ks in ranks.items():
-        if g not in stats:
-            continue
-        n, lo, hi = stats[g]
+        n, lo, hi = stats.get(g, (0, None, None))
         for k in sorted(set(ks)):
             if 0 <= k < n:
                 targets.append(_Target(len(targets), g, k, lo, hi, 0, n))
+    big = [t for t in targets if t.count > direct_limit and t.lo != t.hi]
+    if sketch and big:
+        # Bracket each rank between two sketch quantiles whose rank errors cannot reach it.
+        margin = 3.0 / SKETCH_ACCURACY
+        wanted: dict[object, list[float]] = {}
+        for t in big:
+            n = stats[t.group][0]
+            p = t.k / max(n - 1, 1)
+            wanted.setdefault(t.group, []).extend([max(0.0, p - margin), min(1.0, p + margin)])
+        probs = sorted({round(p, 12) for ps in wanted.values() for p in ps})
+        _, sketches = _stats(df, {g: exprs[g] for g in wanted}, probs)
+        for t in big:
+            n = stats[t.group][0]
+            p = t.k / max(n - 1, 1)
+            q = dict(zip(probs, sketches[t.group]))
+            lo = q[round(max(0.0, p - margin), 12)]
+            hi = q[round(min(1.0, p + margin), 12)]
+            if lo is not None and hi is not None and lo <= hi:
+                t.lo, t.hi = lo, hi
+        _bracket(df, exprs, big)
+        for t in big:
+            if not (t.below <= t.k < t.below + t.count):
+                n, lo, hi = stats[t.group]
+                t.lo, t.hi, t.below, t.count = lo, hi, 0, n
     for _ in range(MAX_ROUNDS):
         active = []
         for t in targets:
@@ -125,69 +183,24 @@ def order_statistics_detail(values: DataFrame, ranks: dict[object, list[int]],
         small = [t for t in active if t.count <= direct_limit]
         large = [t for t in active if t.count > direct_limit]
         if small:
-            _resolve_directly(spark, values, small, group_type)
+            _resolve_directly(df, exprs, small)
         if large:
-            _refine(spark, values, large, group_type, bins)
+            _refine(df, exprs, large, bins)
     else:
         raise RuntimeError("order statistics did not converge; values span too many scales")
     return {(t.group, t.k): (t.value, t.below_value, t.ties) for t in targets}
 
 
-def _resolve_directly(spark, values: DataFrame, targets: list[_Target], group_type) -> None:
-    # Targets with the same interval share one fetch.
-    intervals: dict[tuple, list[_Target]] = {}
-    for t in targets:
-        intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
-    reps = []
-    for i, (key, ts) in enumerate(intervals.items()):
-        reps.append(_Target(i, key[0], 0, key[1], key[2], 0, 0))
-    tf = F.broadcast(_targets_frame(spark, reps, group_type))
-    rows = (
-        values.join(tf, "g")
-        .filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("tid", "v").agg(F.count("*").alias("n"))
-        .collect()
-    )
-    per_rep: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        per_rep.setdefault(r["tid"], []).append((r["v"], int(r["n"])))
-    for rep, ts in zip(reps, intervals.values()):
-        vals = sorted(per_rep.get(rep.tid, []))
-        for t in ts:
-            need = t.k - t.below
-            acc = 0
-            for v, n in vals:
-                if acc + n > need:
-                    t.value, t.below_value, t.ties = v, t.below + acc, n
-                    break
-                acc += n
-            if t.value is None:
-                raise RuntimeError("rank not found in its interval")
+def order_statistics(df: DataFrame, exprs: dict[object, Column], ranks: dict[object, list[int]],
+                     bins: int = DEFAULT_BINS, direct_limit: int = DEFAULT_DIRECT_LIMIT) -> dict[tuple[object, int], float]:
+    """Exact k-th smallest value per expression and rank: ``{(g, k): value}``."""
+    detail = order_statistics_detail(df, exprs, ranks, bins, direct_limit)
+    return {key: d[0] for key, d in detail.items()}
 
 
-def _refine(spark, values: DataFrame, targets: list[_Target], group_type, bins: int) -> None:
-    tf = F.broadcast(_targets_frame(spark, targets, group_type))
-    span = F.col("hi") - F.col("lo")
-    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / span * F.lit(float(bins))).cast("int"), F.lit(bins - 1))
-    rows = (
-        values.join(tf, "g")
-        .filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("tid", bucket.alias("b"))
-        .agg(F.count("*").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-        .collect()
-    )
-    hist: dict[int, list] = {}
-    for r in rows:
-        hist.setdefault(r["tid"], []).append((r["b"], int(r["n"]), r["bmin"], r["bmax"]))
-    for t in targets:
-        acc = t.below
-        for b, n, bmin, bmax in sorted(hist.get(t.tid, [])):
-            if acc + n > t.k:
-                t.lo, t.hi, t.below, t.count = bmin, bmax, acc, n
-                break
-            acc += n
-        else:
-            raise RuntimeError("rank not found in histogram")
+def value_stats(df: DataFrame, exprs: dict[object, Column]) -> dict[object, tuple[int, float, float]]:
+    """(non-NULL count, min, max) per expression, in one pass."""
+    return _stats(df, exprs)[0]
 
 
 def interpolated_quantiles(df: DataFrame, exprs: dict[str, Column],
@@ -199,56 +212,50 @@ def interpolated_quantiles(df: DataFrame, exprs: dict[str, Column],
     values on a bin edge do not move with floating-point rounding.  NULLs are
     ignored; a column without values gives ``None``.
     """
-    names = list(exprs)
-    values = long_values(df, {i: exprs[n] for i, n in enumerate(names)}, T.IntegerType())
-    stats = group_stats(values)
-    ranks: dict[int, list[int]] = {}
-    plan: dict[int, list[tuple[int, int, float]]] = {}
-    for g, (n, _, _) in stats.items():
+    stats = value_stats(df, exprs)
+    ranks: dict[str, list[int]] = {}
+    plan: dict[str, list[tuple[int, int, float]]] = {}
+    for name, (n, _, _) in stats.items():
+        if n == 0:
+            continue
         for i, b in fractions:
             num = (n - 1) * i
             lo = num // b
             frac = (num % b) / b
             hi = lo + 1 if num % b else lo
-            ranks.setdefault(g, []).extend([lo, hi])
-            plan.setdefault(g, []).append((lo, hi, frac))
-    found = order_statistics(values, ranks, stats)
+            ranks.setdefault(name, []).extend([lo, hi])
+            plan.setdefault(name, []).append((lo, hi, frac))
+    detail = order_statistics_detail(df, exprs, ranks, stats=stats) if ranks else {}
+    found = {key: d[0] for key, d in detail.items()}
     out: dict[str, list[float | None]] = {}
-    for g, name in enumerate(names):
-        if g not in plan:
+    for name in exprs:
+        if name not in plan:
             out[name] = [None] * len(fractions)
             continue
         res = []
-        for lo, hi, frac in plan[g]:
-            a, b = found[(g, lo)], found[(g, hi)]
+        for lo, hi, frac in plan[name]:
+            a, b = found[(name, lo)], found[(name, hi)]
             res.append(a if frac == 0 or a == b else a + frac * (b - a))
         out[name] = res
     return out
 
 
-def kth_smallest_keys(df: DataFrame, key: Column, group: Column | None, counts: dict[object, int],
-                      group_type: T.DataType = T.StringType()) -> dict[object, float]:
-    """Cut-off key per group so that exactly ``counts[g]`` rows have ``key <= cut-off``.
+def smallest_cut_offs(df: DataFrame, key: Column, group: Column, sizes: dict[object, list[int]]
+                      ) -> dict[tuple[object, int], tuple[float, int, int] | None]:
+    """For each group and size m: detail of the m-th smallest ``key`` in the group
+    (``None`` when m is 0 or at least the group's size)."""
+    exprs = {g: F.when(group == F.lit(g), key) for g in sizes}
+    stats = value_stats(df, exprs)
+    counts = {g: s[0] for g, s in stats.items()}
+    ranks = {g: [m - 1 for m in ms if 0 < m < counts.get(g, 0)] for g, ms in sizes.items()}
+    ranks = {g: ks for g, ks in ranks.items() if ks}
+    found = order_statistics_detail(df, exprs, ranks, stats=stats) if ranks else {}
+    out: dict[tuple[object, int], tuple[float, int, int] | None] = {}
+    for g, ms in sizes.items():
+        for m in ms:
+            out[(g, m)] = found.get((g, m - 1)) if 0 < m < counts.get(g, 0) else None
+    return out
 
-    ``key`` must be unique within a group (a 52-bit row hash combined with a
-    tie-break).  A group asking for zero rows gets ``-inf``; one asking for all
-    its rows gets ``+inf``.
-    """
-    g = group if group is not None else F.lit("all")
-    values = df.select(g.cast(group_type).alias("g"), key.cast("double").alias("v"))
-    stats = group_stats(values)
-    ranks = {}
-    cut: dict[object, float] = {}
-    for grp, want in counts.items():
-        n = stats.get(grp, (0, None, None))[0]
-        if want <= 0:
-            cut[grp] = -math.inf
-        elif want >= n:
-            cut[grp] = math.inf
-        else:
-            ranks[grp] = [want - 1]
-    if ranks:
-        found = order_statistics(values, ranks, stats)
-        for grp, ks in ranks.items():
-            cut[grp] = found[(grp, ks[0])]
-    return cut
+
+__all__ = ["order_statistics", "order_statistics_detail", "interpolated_quantiles", "smallest_cut_offs",
+           "value_stats", "math", "T"]

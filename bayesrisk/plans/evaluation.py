@@ -67,15 +67,24 @@ def fit_on(split: DataFrame, dag: network.Dag, states: dict[str, list[str]], est
     return inference.Network(dag, states, cpts, estimator)
 
 
-def evaluate_on_test(split: DataFrame, net: inference.Network) -> tuple[DataFrame, DataFrame]:
-    """(per-row test predictions, one-row metrics record)."""
+PREDICTION_SCHEMA = "row_id long, y_true int, y_prob double, y_pred int"
+
+
+def evaluate_on_test(split: DataFrame, net: inference.Network, out: str) -> DataFrame:
+    """Write per-row test predictions to ``out`` and return the one-row metrics record.
+
+    The metrics read the written predictions, so scoring runs once.
+    """
+    spark = split.sparkSession
     test = split.filter(F.col("split") == "test")
     scored = models.score_with(test, net)
     preds = scored.select("row_id", F.col(LABEL).cast("int").alias("y_true"),
                           F.col("prob").alias("y_prob"), F.col("pred").alias("y_pred"))
+    sinks.write_json(preds, out)
+    preds = sinks.read_json(spark, out, PREDICTION_SCHEMA)
     threshold = models.BAYES_THRESHOLD if net.estimator == "bayes" else models.MLE_THRESHOLD
     rec = metrics.metrics_record(preds, "y_true", "y_pred", "y_prob").withColumnRenamed("rows", "test_rows")
-    return preds, rec.withColumn("threshold", F.lit(threshold))
+    return rec.withColumn("threshold", F.lit(threshold))
 
 
 def test_set_bdeu(split: DataFrame, dag: network.Dag) -> float:
@@ -99,8 +108,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, estimator: str, split
     dag = models.template_dag(spark, data_dir)
     states = network.collect_states(network.state_domains(network.node_frame(split, CASE_NODES), list(dag)))
     net = fit_on(split, dag, states, estimator)
-    preds, rec = evaluate_on_test(split, net)
-    sinks.write_json(preds, f"{out}/predictions")
+    rec = evaluate_on_test(split, net, f"{out}/predictions")
     cols = ["test_rows", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "specificity",
             "roc_auc", "threshold"]
     schema = ("test_rows long, tn long, fp long, fn long, tp long, accuracy double, precision double, "

@@ -76,9 +76,7 @@ def cpt_bayes_k2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_network(spark: SparkSession, data_dir: str, model_name: str) -> inference.Network:
-    rows = tables.read_saved_cpts(spark, data_dir, model_name)
-    est = rows.select("estimator").distinct().collect()
-    return inference.network_from_cpt_rows(rows, est[0]["estimator"] if est else None)
+    return inference.network_from_cpt_rows(tables.read_saved_cpts(spark, data_dir, model_name))
 
 
 def score_with(cases: DataFrame, net: inference.Network, observed: list[str] | None = None,

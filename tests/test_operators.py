@@ -76,14 +76,25 @@ def test_order_statistics_match_numpy(spark):
     rng = random.Random(7)
     values = [float(rng.choice([rng.random() * 1000, rng.randint(0, 20), -3.5])) for _ in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    long = selection.long_values(df, {0: F.col("v")})
     ks = [0, 1, 17, 2499, 2500, 4998, 4999]
-    got = selection.order_statistics(long, {0: ks}, bins=16, direct_limit=50)
+    got = selection.order_statistics(df, {0: F.col("v")}, {0: ks}, bins=16, direct_limit=50)
     ordered = sorted(values)
     for k in ks:
         assert got[(0, k)] == ordered[k]
 
 
+def test_order_statistics_without_sketch_refine_by_histogram(spark):
+    rng = random.Random(5)
+    values = [rng.choice([0.5, 1e6, -2.0]) + rng.random() for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = selection.order_statistics_detail(df, {"v": F.col("v")}, {"v": [0, 1500, 2999]}, bins=8,
+                                            direct_limit=40, sketch=False)
+    ordered = sorted(values)
+    for k in (0, 1500, 2999):
+        value, below, ties = got[("v", k)]
+        assert value == ordered[k] and below == ordered.index(value) and ties == ordered.count(value)
+
+
 def test_interpolated_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     xs = rng.normal(size=1001)

@@ -93,9 +93,13 @@ def test_train_and_evaluate_laws(spark, sf_small):
 
 def test_prevalence_sweep_sizes(spark, sf_small):
     rows = {r["ratio"]: r for r in evaluation.prevalence_sweep_job(spark, sf_small).collect()}
+    counts = {r[LABEL]: r["count"] for r in tables.read_cases(spark, sf_small).groupBy(LABEL).count().collect()}
     for ratio in evaluation.SWEEP_RATIOS:
-        assert rows[ratio]["rows"] == 500
-        assert rows[ratio]["positives"] == int(500 * ratio + 1e-9)
+        pos = int(500 * ratio + 1e-9)
+        # a small table may hold fewer cases of a class than a set asks for
+        want_pos, want_neg = min(pos, counts[1]), min(500 - pos, counts[0])
+        assert rows[ratio]["positives"] == want_pos
+        assert rows[ratio]["rows"] == want_pos + want_neg
 
 
 def test_learned_structure_on_cases_is_a_local_optimum(spark, sf_small):

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayesrisk.functions import as_double_missing, bin_state
-from bayesrisk.operators.impute import column_medians
-from bayesrisk.operators.selection import interpolated_quantiles
+from bayesrisk.operators.selection import order_statistics_detail, value_stats
 
 Edges = dict[str, tuple[float | None, float | None, float | None]]
 
@@ -27,11 +26,70 @@ def _filled(c: str, median: float | None):
 
 
 def fit_edges(df: DataFrame, columns: list[str], bins: int = 3) -> Edges:
-    """(median, edge1, edge2) per column, exact."""
-    medians = column_medians(df, columns)
-    fractions = [(i, bins) for i in range(1, bins)]
-    q = interpolated_quantiles(df, {c: _filled(c, medians[c]) for c in columns}, fractions)
-    return {c: (medians[c], q[c][0], q[c][1]) for c in columns}
+    """(median, edge1, edge2) per column, exact, in one order-statistics run.
+
+    The median-filled column is the observed values plus ``M`` copies of the
+    median ``m``.  Its k-th smallest value is the observed k-th smallest
+    below ``m``, ``m`` itself inside the run of copies, and the observed
+    (k - M)-th smallest above it.  So both candidate ranks of every edge are
+    requested together with the median's ranks, and the right one is picked
+    once ``m`` and the count of observed values below it are known.
+    """
+    exprs = {c: as_double_missing(F.col(c)) for c in columns}
+    stats = value_stats(df, {**exprs, "__rows__": F.lit(0.0)})
+    total = stats.pop("__rows__")[0]
+    ranks: dict[str, list[int]] = {}
+    plans = {}
+    for c in columns:
+        n = stats[c][0]
+        if n == 0:
+            continue
+        missing = total - n
+        med_lo, med_hi = (n - 1) // 2, n // 2
+        edge_ranks = []
+        for i in range(1, bins):
+            num = (total - 1) * i
+            lo = num // bins
+            hi = lo + 1 if num % bins else lo
+            edge_ranks.append((lo, hi, (num % bins) / bins))
+        wanted = {med_lo, med_hi}
+        for lo, hi, _ in edge_ranks:
+            for k in (lo, hi):
+                wanted.add(min(k, n - 1))
+                if k - missing >= 0:
+                    wanted.add(min(k - missing, n - 1))
+        ranks[c] = sorted(wanted)
+        plans[c] = (n, missing, med_lo, med_hi, edge_ranks)
+    found = order_statistics_detail(df, exprs, ranks, stats=stats) if ranks else {}
+    out: Edges = {}
+    for c in columns:
+        if c not in plans:
+            out[c] = (None, None, None)
+            continue
+        n, missing, med_lo, med_hi, edge_ranks = plans[c]
+        a, a_below, a_ties = found[(c, med_lo)]
+        b, b_below, _ = found[(c, med_hi)]
+        median = a if a == b else a + 0.5 * (b - a)
+        if median == a:
+            below_m, equal_m = a_below, a_ties
+        elif median == b:
+            below_m, equal_m = b_below, found[(c, med_hi)][2]
+        else:
+            below_m, equal_m = b_below, 0
+
+        def filled(k: int) -> float:
+            if k < below_m:
+                return found[(c, k)][0]
+            if k < below_m + equal_m + missing:
+                return median
+            return found[(c, k - missing)][0]
+
+        edges = []
+        for lo, hi, frac in edge_ranks:
+            x, y = filled(lo), filled(hi)
+            edges.append(x if frac == 0 or x == y else x + frac * (y - x))
+        out[c] = (median, *edges)
+    return out
 
 
 def fit_edges_approx(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> Edges:

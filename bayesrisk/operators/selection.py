@@ -15,8 +15,9 @@ is selected in a few aggregation passes:
 3. once a bracket holds at most ``direct_limit`` values, its distinct values
    and their counts are fetched and the rank is read off.
 
-Targets are literal conditions on the column expressions, so no join is
-needed and only values inside a bracket are ever exploded into rows.  The
+Values are exploded as plain (interval, value) pairs and bounds are looked
+up in literal arrays, so no join is needed and the generated code stays
+small however many targets there are.  The
 shuffles and the statistics returned to the Spark driver are bounded by
 ``targets x bins`` rows, never by the data.
 """
@@ -76,16 +77,29 @@ def _bracket(df: DataFrame, exprs: dict[object, Column], targets: list[_Target])
         t.below, t.count = int(row[f"b{t.tid}"]), int(row[f"c{t.tid}"])
 
 
+def _interval_values(df: DataFrame, exprs: dict[object, Column], intervals: list[tuple]) -> DataFrame:
+    """Rows ``(i, v, lo, hi)`` for every value inside interval ``i = (group, lo, hi)``.
+
+    The rows are exploded as plain (interval, value) pairs and the bounds are
+    looked up in literal arrays, which keeps the generated code small however
+    many intervals there are.
+    """
+    items = [F.struct(F.lit(i).alias("i"), exprs[g].cast("double").alias("v")) for i, (g, _, _) in enumerate(intervals)]
+    los = F.array(*[F.lit(float(lo)) for _, lo, _ in intervals])
+    his = F.array(*[F.lit(float(hi)) for _, _, hi in intervals])
+    long = df.select(F.explode(F.array(*items)).alias("_e")).select(F.col("_e.i").alias("i"), F.col("_e.v").alias("v"))
+    lo = F.element_at(los, F.col("i") + 1)
+    hi = F.element_at(his, F.col("i") + 1)
+    return (long.withColumn("lo", lo).withColumn("hi", hi)
+            .filter(F.col("v").isNotNull() & (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
+
+
 def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[_Target]) -> None:
     intervals: dict[tuple, list[_Target]] = {}
     for t in targets:
         intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
-    items = []
-    for i, (g, lo, hi) in enumerate(intervals):
-        e = exprs[g].cast("double")
-        items.append(F.when((e >= F.lit(lo)) & (e <= F.lit(hi)), F.struct(F.lit(i).alias("i"), e.alias("v"))))
-    rows = (df.select(F.explode(F.array(*items)).alias("_e")).filter(F.col("_e").isNotNull())
-            .groupBy("_e.i", "_e.v").agg(F.count("*").alias("n")).collect())
+    keys = list(intervals)
+    rows = _interval_values(df, exprs, keys).groupBy("i", "v").agg(F.count("*").alias("n")).collect()
     found: dict[int, list[tuple[float, int]]] = {}
     for r in rows:
         found.setdefault(r["i"], []).append((r["v"], int(r["n"])))
@@ -104,27 +118,31 @@ def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[
 
 
 def _refine(df: DataFrame, exprs: dict[object, Column], targets: list[_Target], bins: int) -> None:
-    items = []
+    # Targets that share an interval (e.g. several ranks of one column at the
+    # start) share one histogram.
+    intervals: dict[tuple, list[_Target]] = {}
     for t in targets:
-        e = exprs[t.group].cast("double")
-        b = F.least(F.floor((e - F.lit(t.lo)) / F.lit(t.hi - t.lo) * F.lit(float(bins))).cast("int"), F.lit(bins - 1))
-        items.append(F.when((e >= F.lit(t.lo)) & (e <= F.lit(t.hi)),
-                            F.struct(F.lit(t.tid).alias("t"), b.alias("b"), e.alias("v"))))
-    rows = (df.select(F.explode(F.array(*items)).alias("_e")).filter(F.col("_e").isNotNull())
-            .groupBy("_e.t", "_e.b").agg(F.count("*").alias("n"), F.min("_e.v").alias("bmin"),
-                                         F.max("_e.v").alias("bmax")).collect())
+        intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
+    keys = list(intervals)
+    values = _interval_values(df, exprs, keys)
+    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(float(bins))).cast("int"),
+                     F.lit(bins - 1))
+    rows = (values.groupBy("i", bucket.alias("b"))
+            .agg(F.count("*").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")).collect())
     hist: dict[int, list] = {}
     for r in rows:
-        hist.setdefault(r["t"], []).append((r["b"], int(r["n"]), r["bmin"], r["bmax"]))
-    for t in targets:
-        acc = t.below
-        for b, n, bmin, bmax in sorted(hist.get(t.tid, [])):
-            if acc + n > t.k:
-                t.lo, t.hi, t.below, t.count = bmin, bmax, acc, n
-                break
-            acc += n
-        else:
-            raise RuntimeError("rank not found in histogram")
+        hist.setdefault(r["i"], []).append((r["b"], int(r["n"]), r["bmin"], r["bmax"]))
+    for i, ts in enumerate(intervals.values()):
+        buckets = sorted(hist.get(i, []))
+        for t in ts:
+            acc = t.below
+            for b, n, bmin, bmax in buckets:
+                if acc + n > t.k:
+                    t.lo, t.hi, t.below, t.count = bmin, bmax, acc, n
+                    break
+                acc += n
+            else:
+                raise RuntimeError("rank not found in histogram")
 
 
 def order_statistics_detail(df: DataFrame, exprs: dict[object, Column], ranks: dict[object, list[int]],

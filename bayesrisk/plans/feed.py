@@ -186,8 +186,11 @@ def encoded_features(df: DataFrame) -> tuple[DataFrame, list[tuple[str, object]]
 def encode_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed, scaled and one-hot encoded features in long form (id, feature, value)."""
     filled, exprs = encoded_features(tables.read_applications(spark, data_dir))
-    items = [F.struct(F.lit(n).alias("feature"), e.cast("double").alias("value")) for n, e in exprs]
-    return filled.select(ID, F.explode(F.array(*items)).alias("_e")).select(ID, "_e.feature", "_e.value")
+    # Compute the encoded values in one projection (positional names, since
+    # indicator names may differ only in case), then explode plain columns.
+    wide = filled.select(ID, *[e.cast("double").alias(f"_x{i}") for i, (_, e) in enumerate(exprs)])
+    items = [F.struct(F.lit(n).alias("feature"), F.col(f"_x{i}").alias("value")) for i, (n, _) in enumerate(exprs)]
+    return wide.select(ID, F.explode(F.array(*items)).alias("_e")).select(ID, "_e.feature", "_e.value")
 
 
 def unseen_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ The score of a DAG is a sum of family scores, and a move changes one or two
 families.  Family scores are computed in Spark from a cached joint count
 table (``groupBy(all nodes).count()``, at most ``min(rows, prod r)`` rows);
 each search step sends every family it has not scored yet to one batched
-job.  The Spark driver keeps only the edges and the family scores, so the
+job, and a small network has all of its possible families scored in one job
+up front.  The Spark driver keeps only the edges and the family scores, so the
 search never rereads the input rows.
 """
 
@@ -13,11 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bayesrisk.operators import network
 
 Family = tuple[str, tuple[str, ...]]
 TOLERANCE = 1e-9
+ALL_FAMILIES_LIMIT = 4096
 
 
 class FamilyScorer:
@@ -28,10 +31,28 @@ class FamilyScorer:
         self.nodes = nodes
         self.kind = kind
         self.ess = ess
-        self.r = network.cardinalities(self.joint, nodes)
-        self.total = int(self.joint.agg({"n": "sum"}).first()[0] or 0)
+        row = self.joint.agg(F.sum("n").alias("_total"), *[F.count_distinct(n).alias(n) for n in nodes]).first()
+        self.r = {n: int(row[n]) for n in nodes}
+        self.total = int(row["_total"] or 0)
         self.cache: dict[Family, float] = {}
 
+    def prefetch_all(self, limit: int = ALL_FAMILIES_LIMIT) -> bool:
+        """Score every possible family in one job when there are at most ``limit``.
+
+        With n nodes there are n * 2^(n-1) families; for small networks one
+        batched job then serves the whole search.
+        """
+        n = len(self.nodes)
+        if n * 2 ** (n - 1) > limit:
+            return False
+        fams = []
+        for node in self.nodes:
+            others = [m for m in self.nodes if m != node]
+            for mask in range(2 ** len(others)):
+                fams.append((node, tuple(sorted(m for i, m in enumerate(others) if mask >> i & 1))))
+        self.scores(fams)
+        return True
+
     def scores(self, families: list[Family]) -> dict[Family, float]:
         todo = sorted({f for f in families if f not in self.cache})
         if todo:
@@ -147,6 +168,7 @@ def hill_climb(scorer: FamilyScorer, nodes: list[str], start: network.Dag | None
     trace (step 0 is the start).
     """
     dag = start if start is not None else {n: [] for n in nodes}
+    scorer.prefetch_all()
     score = scorer.dag_score(dag)
     trace = [Step(0, "start", None, None, 0.0, score)]
     for step in range(1, max_steps + 1):

@@ -482,3 +482,110 @@ LOAD_INCOMING_APPLICATIONS_SQL = (
     f"SELECT application_id, received_at, {_double('fraud_Cases')} AS fraud_Cases, "
     "CAST(" + " + ".join(f"CAST({_missing(c, c in _FLOATING)} AS INT)" for c in FEATURES)
     + " AS INT) AS missing_cells FROM incoming_applications")
+
+NULL_PROFILE_INCOMING_SQL = NULL_PROFILE_SQL.replace("account_applications", "incoming_applications")
+
+CLASS_BALANCE_INCOMING_SQL = CLASS_BALANCE_SQL.replace("account_applications", "incoming_applications")
+
+LOAD_APPLICATIONS_SQL = "SELECT " + ", ".join(
+    (f"{_double(c)} AS {c}" if c in _FLOATING else c) for c in ALL_COLUMNS) + " FROM account_applications"
+
+EXPORT_PREPARED_CSV_SQL = (f"SELECT application_id, received_at, device_os, {_double('fraud_Cases')} AS fraud_Cases "
+                           "FROM account_applications")
+
+_RANGES = MINMAX_RANGES_SQL
+
+MINMAX_SCALE_SQL = (
+    f"WITH rg AS ({_RANGES})\nSELECT a.application_id, "
+    + ", ".join(
+        f"CASE WHEN (SELECT count(*) FROM rg WHERE column_name = '{c}') > 0 "
+        f"THEN ({_double('a.' + c)} - (SELECT min_value FROM rg WHERE column_name = '{c}')) "
+        f"/ (SELECT divisor FROM rg WHERE column_name = '{c}') ELSE CAST(a.{c} AS DOUBLE) END AS {c}"
+        for c in NUMERIC_FEATURES)
+    + " FROM account_applications a")
+
+ONE_HOT_DROP_FIRST_SQL = (
+    f"WITH m AS ({_MODES}),\nf AS (" + " UNION ALL ".join(
+        f"SELECT application_id, '{c}' AS column_name, coalesce({c}, (SELECT v FROM m WHERE c = '{c}')) AS value "
+        f"FROM account_applications" for c in STRING_FEATURES)
+    + "),\nfirsts AS (SELECT column_name, min(value) AS first FROM f GROUP BY column_name)\n"
+    "SELECT f.application_id, f.column_name, f.value, CASE WHEN f.value IS NULL OR f.value = firsts.first "
+    "THEN NULL ELSE f.column_name || '_' || f.value END AS onehot_column FROM f JOIN firsts USING (column_name)")
+
+_PREPARED = (
+    "WITH med AS (SELECT " + ", ".join(f"median({_double(c)}) AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM account_applications),\nfilled AS (SELECT " + ", ".join(
+        f"coalesce({_double('a.' + c)}, med.{c}) AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM account_applications a, med),\nrg AS (SELECT " + ", ".join(
+        f"min({c}) AS lo_{c}, CASE WHEN max({c}) = min({c}) THEN 1.0 ELSE max({c}) - min({c}) END AS d_{c}"
+        for c in NUMERIC_FEATURES)
+    + " FROM filled),\nx AS (SELECT " + ", ".join(f"({c} - lo_{c}) / d_{c} AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM filled, rg)")
+
+COVARIANCE_MATRIX_SQL = _PREPARED + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, covar_samp({a}, {b}) AS covariance FROM x"
+    for a in NUMERIC_FEATURES for b in NUMERIC_FEATURES)
+
+# Numeric template network: bins of six features fitted on the feed, BDeu
+# estimate of P(fraud | six states) with a = 5 / (729 * 2), adjustment, 0.65.
+
+
+def _six_binned(table: str) -> str:
+    states = ", ".join(
+        f"CASE WHEN coalesce({_double('r.' + c)}, e_{i}.median) <= e_{i}.edge1 THEN 'low' "
+        f"WHEN coalesce({_double('r.' + c)}, e_{i}.median) <= e_{i}.edge2 THEN 'med' ELSE 'high' END AS f{i}"
+        for i, c in enumerate(SCORE_FEATURES))
+    joins = " ".join(f"JOIN e AS e_{i} ON e_{i}.column_name = '{c}'" for i, c in enumerate(SCORE_FEATURES))
+    return f"SELECT r.application_id, {_double('r.fraud_Cases')} AS y, {states} FROM {table} r {joins}"
+
+
+_SCORED_INCOMING = (
+    f"WITH e AS ({_edges_sql('account_applications')}),\n"
+    f"fb AS ({_six_binned('account_applications')}),\n"
+    f"ib AS ({_six_binned('incoming_applications')}),\n"
+    "cnt AS (SELECT f0, f1, f2, f3, f4, f5, count(*) AS n_j, count(*) FILTER (WHERE y = 1.0) AS n_1 "
+    "FROM fb WHERE y IN (0.0, 1.0) GROUP BY ALL),\n"
+    "raw AS (SELECT ib.application_id, ib.y, ib.f0, ib.f1, ib.f2, ib.f3, ib.f4, ib.f5, "
+    "coalesce((cnt.n_1 + 5.0 / 1458) / (cnt.n_j + 2 * 5.0 / 1458), 0.5) AS p FROM ib LEFT JOIN cnt "
+    "USING (f0, f1, f2, f3, f4, f5)),\n"
+    "scored AS (SELECT application_id, y, f0, f1, f2, f3, f4, f5, CASE WHEN p > 0.7 THEN least(0.95, 0.98 * p) "
+    "WHEN p < 0.3 THEN greatest(0.05, 1.05 * p) ELSE p END AS prob FROM raw)\n")
+
+SCORE_NEW_APPLICATIONS_NUMERIC_SQL = (_SCORED_INCOMING
+                                      + "SELECT application_id, prob, CAST(prob >= 0.65 AS INT) AS pred FROM scored")
+
+
+def metrics_record_sql(source: str, truth: str, pred: str, score: str) -> str:
+    """One metrics record (rows, counts, rates, AUC) over a scored relation."""
+    return f"""
+WITH s AS (SELECT CAST({truth} AS INT) AS y, CAST({pred} AS INT) AS p, {score} AS sc FROM ({source})
+           WHERE CAST({truth} AS DOUBLE) IN (0.0, 1.0)),
+c AS (SELECT CAST(count(*) AS BIGINT) AS rows,
+             CAST(count(*) FILTER (WHERE y = 0 AND p = 0) AS BIGINT) AS tn,
+             CAST(count(*) FILTER (WHERE y = 0 AND p = 1) AS BIGINT) AS fp,
+             CAST(count(*) FILTER (WHERE y = 1 AND p = 0) AS BIGINT) AS fn,
+             CAST(count(*) FILTER (WHERE y = 1 AND p = 1) AS BIGINT) AS tp FROM s),
+h AS (SELECT sc, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM s GROUP BY sc),
+hc AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY sc ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM h),
+a AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc FROM hc)
+SELECT rows, tn, fp, fn, tp,
+       coalesce((tp + tn) / nullif(CAST(rows AS DOUBLE), 0), 0) AS accuracy,
+       coalesce(tp / nullif(CAST(tp + fp AS DOUBLE), 0), 0) AS precision,
+       coalesce(tp / nullif(CAST(tp + fn AS DOUBLE), 0), 0) AS recall,
+       coalesce(2 * (tp / nullif(CAST(tp + fp AS DOUBLE), 0)) * (tp / nullif(CAST(tp + fn AS DOUBLE), 0))
+                / nullif(coalesce(tp / nullif(CAST(tp + fp AS DOUBLE), 0), 0) + coalesce(tp / nullif(CAST(tp + fn AS DOUBLE), 0), 0), 0), 0) AS f1,
+       coalesce(tn / nullif(CAST(tn + fp AS DOUBLE), 0), 0) AS specificity,
+       roc_auc
+FROM c, a"""
+
+
+EVALUATE_INCOMING_NUMERIC_SQL = metrics_record_sql(
+    _SCORED_INCOMING + "SELECT y, CAST(prob >= 0.65 AS INT) AS pred, prob FROM scored", "y", "pred", "prob")
+
+SCORE_INCOMING_END_TO_END_SQL = (
+    _SCORED_INCOMING + ", vocab AS (" + " UNION ".join(
+        f"SELECT '{c}' AS c, {c} AS v FROM account_applications WHERE {c} IS NOT NULL" for c in STRING_FEATURES)
+    + "),\nbad AS (SELECT DISTINCT i.application_id FROM incoming_applications i WHERE "
+    + " OR ".join(f"(i.{c} IS NOT NULL AND i.{c} NOT IN (SELECT v FROM vocab WHERE c = '{c}'))" for c in STRING_FEATURES)
+    + ")\nSELECT application_id, prob, CAST(prob >= 0.65 AS INT) AS pred FROM scored "
+    "WHERE application_id NOT IN (SELECT application_id FROM bad)")

@@ -338,3 +338,121 @@ SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negati
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
 FROM c
 """
+
+
+def _naive_mass_sql(model: str, observed: list[str]) -> str:
+    """P(fraud) under a model where the label is the only parent of the observed components."""
+    cleaned = ", ".join(f"{_clean(c, model)} AS {c}" for c in observed)
+    factors = " * ".join(
+        f"coalesce((SELECT prob FROM saved_cpts p WHERE p.model_name = '{model}' AND p.node = '{c}' "
+        f"AND p.parent_states = [ys.y] AND p.state = cs.{c}), 1.0 / 3)" for c in observed)
+    return (f"WITH cs AS (SELECT row_id, fraud_Cases, {cleaned} FROM case_states),\n"
+            "ys AS (SELECT unnest(['0', '1']) AS y),\n"
+            f"m AS (SELECT cs.row_id, cs.fraud_Cases, ys.y, coalesce((SELECT prob FROM saved_cpts p WHERE "
+            f"p.model_name = '{model}' AND p.node = 'fraud_Cases' AND p.state = ys.y), 0.5) * {factors} AS mass "
+            "FROM cs, ys)\n"
+            "SELECT row_id, any_value(fraud_Cases) AS fraud_Cases, CASE WHEN sum(mass) > 0 THEN "
+            "sum(CASE WHEN y = '1' THEN mass ELSE 0 END) / sum(mass) ELSE 0.5 END AS p FROM m GROUP BY row_id")
+
+
+POSTERIOR_LABEL_WITH_CHILDREN_SQL = f"SELECT row_id, p AS prob FROM ({_naive_mass_sql('naive_label_bayes', CASE_COMPONENTS)})"
+POSTERIOR_PARTIAL_SQL = (f"SELECT row_id, p AS prob FROM "
+                         f"({_naive_mass_sql('naive_label_bayes', ['PCA_0', 'PCA_1', 'PCA_3'])})")
+RELOAD_MODEL_AND_SCORE_SQL = (f"SELECT row_id, {_adjust('p')} AS prob FROM "
+                              f"({_naive_mass_sql('naive_label_bayes', CASE_COMPONENTS)})")
+
+WRITE_SCORED_PREDICTIONS_SQL = (f"SELECT row_id, CAST(fraud_Cases AS INT) AS y_true, p AS y_prob, "
+                                f"CAST(p >= 0.5 AS INT) AS y_pred FROM ({_label_lookup_sql('template_k6_mle')})")
+
+ROC_CURVE_SQL = f"""
+WITH h AS (SELECT prob AS t, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM ({SCORE_CASES_SQL}) GROUP BY prob),
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM h),
+c AS (SELECT t, sum(pos) OVER (ORDER BY t DESC) AS tp, sum(neg) OVER (ORDER BY t DESC) AS fp,
+             row_number() OVER (ORDER BY t DESC) AS idx FROM h
+      UNION ALL SELECT 'Infinity'::DOUBLE, 0, 0, 0),
+nb AS (SELECT t, tp, fp, idx, lag(tp) OVER (ORDER BY idx) AS tp0, lag(fp) OVER (ORDER BY idx) AS fp0,
+              lead(tp) OVER (ORDER BY idx) AS tp2, lead(fp) OVER (ORDER BY idx) AS fp2 FROM c),
+kept AS (SELECT * FROM nb WHERE tp0 IS NULL OR tp2 IS NULL
+         OR CAST(fp - fp0 AS HUGEINT) * CAST(tp2 - tp AS HUGEINT) <> CAST(tp - tp0 AS HUGEINT) * CAST(fp2 - fp AS HUGEINT))
+SELECT CAST(row_number() OVER (ORDER BY idx) - 1 AS INT) AS point, t AS threshold,
+       fp / nullif(CAST(N AS DOUBLE), 0) AS fpr, tp / nullif(CAST(P AS DOUBLE), 0) AS tpr
+FROM kept, tot
+"""
+
+SAVE_MODEL_TABLES_SQL = (f"WITH {_CASE_FAMILIES}\nSELECT nj.node, nj.parent_states, st.state, "
+                         "CAST(coalesce(fc.n, 0) AS BIGINT) AS n, "
+                         "(coalesce(fc.n, 0) + (5.0 / (q.q * r.r))) / (nj.n_j + r.r * (5.0 / (q.q * r.r))) AS prob "
+                         "FROM nj JOIN st ON st.node = nj.node JOIN r ON r.node = nj.node JOIN q ON q.node = nj.node "
+                         "LEFT JOIN fc ON fc.node = nj.node AND fc.parent_states = nj.parent_states AND fc.state = st.state")
+
+
+def _metric_record(source: str) -> str:
+    from bayesrisk.plans.feed import metrics_record_sql
+
+    return metrics_record_sql(source, "label", "pred", "prob")
+
+
+EVALUATE_SAVED_MODEL_SQL = _metric_record(SCORE_CASES_SQL)
+
+_MLE_DECISIONS = (f"SELECT CAST(fraud_Cases AS INT) AS label, CAST(p >= 0.5 AS INT) AS pred, p AS prob "
+                  f"FROM ({_label_lookup_sql('template_k6_mle')})")
+
+COMPARE_MODELS_SQL = f"""
+WITH a AS ({_metric_record(_MLE_DECISIONS)}),
+b AS ({_metric_record(SCORE_CASES_SQL)}),
+l AS (SELECT 'accuracy' AS metric, a.accuracy AS mle, b.accuracy AS bayes FROM a, b
+      UNION ALL SELECT 'precision', a.precision, b.precision FROM a, b
+      UNION ALL SELECT 'recall', a.recall, b.recall FROM a, b
+      UNION ALL SELECT 'f1', a.f1, b.f1 FROM a, b
+      UNION ALL SELECT 'roc_auc', a.roc_auc, b.roc_auc FROM a, b)
+SELECT metric, mle, bayes, bayes - mle AS difference,
+       CASE WHEN bayes - mle > 0 THEN 'bayes' WHEN bayes - mle < 0 THEN 'mle' WHEN bayes - mle = 0 THEN 'tie' END AS better
+FROM l
+"""
+
+
+def _structure_score_sql(kind: str) -> str:
+    """BDeu (ess 10) or BIC score of every stored DAG on the mode-filled cases."""
+    if kind == "bdeu":
+        per_j = ("lgamma(10.0 / q) - lgamma(10.0 / q + n_j) + "
+                 "sum(lgamma(10.0 / (q * r) + n) - lgamma(10.0 / (q * r)))")
+        per_node = "sum(t)"
+    else:
+        per_j = "sum(n * ln(n)) - n_j * ln(n_j)"
+        per_node = "sum(t) - 0.5 * ln((SELECT count(*) FROM case_states)) * any_value(q) * (any_value(r) - 1)"
+    return f"""
+WITH cs AS (SELECT row_id, {_NODE_LIST}, CAST(fraud_Cases AS VARCHAR) AS fraud_Cases FROM case_states),
+raw AS ({" UNION ALL ".join(f"SELECT row_id, '{n}' AS node, {n} AS state FROM cs" for n in CASE_NODES)}),
+modes AS (SELECT node, state AS mode FROM (SELECT node, state, row_number() OVER (PARTITION BY node
+          ORDER BY count(*) DESC, state) AS rn FROM raw WHERE state IS NOT NULL GROUP BY node, state) WHERE rn = 1),
+long AS (SELECT r.row_id, r.node, coalesce(r.state, m.mode) AS state FROM raw r JOIN modes m USING (node)),
+card AS (SELECT node, count(DISTINCT state) AS r FROM long GROUP BY node),
+e AS (SELECT DISTINCT dag_name, parent, child FROM network_edges),
+dn AS (SELECT dag_name, parent AS node FROM e UNION SELECT dag_name, child FROM e),
+bad AS (SELECT DISTINCT dag_name FROM dn WHERE node NOT IN (SELECT node FROM card)),
+ok AS (SELECT * FROM dn WHERE dag_name NOT IN (SELECT dag_name FROM bad)),
+q AS (SELECT ok.dag_name, ok.node, coalesce(product(card.r), 1) AS q FROM ok
+      LEFT JOIN e ON e.dag_name = ok.dag_name AND e.child = ok.node LEFT JOIN card ON card.node = e.parent
+      GROUP BY ok.dag_name, ok.node),
+pv AS (SELECT e.dag_name, e.child AS node, l.row_id, list(l.state ORDER BY e.parent) AS ps
+       FROM e JOIN long l ON l.node = e.parent WHERE e.dag_name NOT IN (SELECT dag_name FROM bad)
+       GROUP BY e.dag_name, e.child, l.row_id),
+cells AS (SELECT ok.dag_name, ok.node, coalesce(pv.ps, []::VARCHAR[]) AS ps, l.state, count(*) AS n
+          FROM ok JOIN long l ON l.node = ok.node
+          LEFT JOIN pv ON pv.dag_name = ok.dag_name AND pv.node = ok.node AND pv.row_id = l.row_id
+          GROUP BY ALL),
+js AS (SELECT c.dag_name, c.node, c.ps, any_value(q.q) AS q, any_value(card.r) AS r, sum(c.n) AS n_j
+       FROM cells c JOIN q USING (dag_name, node) JOIN card USING (node) GROUP BY c.dag_name, c.node, c.ps),
+jt AS (SELECT js.dag_name, js.node, js.q, js.r, {per_j} AS t
+       FROM js JOIN cells c USING (dag_name, node, ps) GROUP BY js.dag_name, js.node, js.ps, js.q, js.r, js.n_j),
+nodes_score AS (SELECT dag_name, node, {per_node} AS s FROM jt GROUP BY dag_name, node)
+SELECT d.dag_name, CAST(count(DISTINCT d.node) AS INT) AS nodes,
+       CASE WHEN d.dag_name IN (SELECT dag_name FROM bad) THEN 'NaN'::DOUBLE
+            ELSE (SELECT sum(s) FROM nodes_score ns WHERE ns.dag_name = d.dag_name) END AS score
+FROM dn d GROUP BY d.dag_name
+"""
+
+
+SCORE_BDEU_SQL = _structure_score_sql("bdeu")
+SCORE_BIC_SQL = _structure_score_sql("bic")

@@ -37,4 +37,28 @@ ORACLE_SQL: dict[str, str] = {
     "confusion_matrix": models.CONFUSION_MATRIX_SQL,
     "classification_metrics": models.CLASSIFICATION_METRICS_SQL,
     "roc_auc": models.ROC_AUC_SQL,
+    "roc_curve": models.ROC_CURVE_SQL,
+    "posterior_label_with_children": models.POSTERIOR_LABEL_WITH_CHILDREN_SQL,
+    "posterior_partial": models.POSTERIOR_PARTIAL_SQL,
+    "reload_model_and_score": models.RELOAD_MODEL_AND_SCORE_SQL,
+    "write_scored_predictions": models.WRITE_SCORED_PREDICTIONS_SQL,
+    "save_model_tables": models.SAVE_MODEL_TABLES_SQL,
+    "evaluate_saved_model": models.EVALUATE_SAVED_MODEL_SQL,
+    "compare_models": models.COMPARE_MODELS_SQL,
+    "score_bdeu": models.SCORE_BDEU_SQL,
+    "score_bic": models.SCORE_BIC_SQL,
+    "load_applications": feed.LOAD_APPLICATIONS_SQL,
+    "export_prepared_csv": feed.EXPORT_PREPARED_CSV_SQL,
+    "minmax_scale": feed.MINMAX_SCALE_SQL,
+    "one_hot_drop_first": feed.ONE_HOT_DROP_FIRST_SQL,
+    "covariance_matrix": feed.COVARIANCE_MATRIX_SQL,
+    "score_new_applications_numeric": feed.SCORE_NEW_APPLICATIONS_NUMERIC_SQL,
+    "evaluate_incoming_numeric": feed.EVALUATE_INCOMING_NUMERIC_SQL,
+    "score_incoming_end_to_end": feed.SCORE_INCOMING_END_TO_END_SQL,
+    # A stream's final result equals the batch result over the whole table.
+    "stream_bin_incoming": feed.TRANSFORM_NEW_DATA_NUMERIC_SQL,
+    "stream_score_cases": models.SCORE_CASES_SQL,
+    "stream_null_profile": feed.NULL_PROFILE_INCOMING_SQL,
+    "stream_outcome_balance": feed.CLASS_BALANCE_INCOMING_SQL,
+    "stream_family_counts": models.FAMILY_COUNTS_SQL,
 }

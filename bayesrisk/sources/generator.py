@@ -1,0 +1,100 @@
+"""A labelled table of application features with class-conditional distributions.
+
+Rows come from ``spark.range``; every value is a function of the seed, the
+column name and the row id (a uniform draw from a 52-bit row hash), so the
+table is reproducible, needs no driver-side data and scales with ``n``.
+Exactly ``int(n * fraud_ratio)`` rows are labelled fraud.  Useful for tests,
+demonstrations and load runs; it does not resemble any real population.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bayesrisk.functions import uniform_key
+
+_TWO_52 = float(2 ** 52)
+
+# Per column: (kind, fraud parameters, non-fraud parameters, Spark type).
+# "uniform" is U(a, b); "int" is uniform over a..b inclusive; "choice" picks
+# values with the given weights; "bernoulli" is 1 with probability p.
+COLUMNS = [
+    ("income", "uniform", (0.1, 0.4), (0.3, 0.9), "double"),
+    ("name_email_similarity", "uniform", (0.0, 0.4), (0.3, 1.0), "double"),
+    ("prev_address_months_count", "int", (-1, 29), (-1, 380), "double"),
+    ("current_address_months_count", "int", (-1, 39), (-1, 429), "double"),
+    ("customer_age", "int", (18, 34), (10, 90), "double"),
+    ("days_since_request", "int", (0, 79), (0, 79), "bigint"),
+    ("intended_balcon_amount", "uniform", (-16.0, 114.0), (-16.0, 114.0), "double"),
+    ("payment_type", "choice", (["A", "B", "C", "D", "E"], [0.4, 0.3, 0.15, 0.1, 0.05]),
+     (["A", "B", "C", "D", "E"], [0.1, 0.15, 0.25, 0.25, 0.25]), "string"),
+    ("velocity_6h", "uniform", (100.0, 16819.0), (-175.0, 100.0), "double"),
+    ("velocity_24h", "int", (5000, 9586), (1297, 4999), "double"),
+    ("velocity_4w", "int", (2825, 7020), (2825, 7020), "bigint"),
+    ("bank_branch_count_8w", "choice", ([0, 1, 2], [0.6, 0.3, 0.1]), None, "double"),
+    ("date_of_birth_distinct_emails_4w", "choice", ([0, 1, 2, 3, 20, 30, 40], [0.1, 0.1, 0.2, 0.2, 0.2, 0.1, 0.1]),
+     ([0, 1, 2], [0.7, 0.2, 0.1]), "double"),
+    ("employment_status", "choice", (["E1", "E2", "E3", "E4", "E5"], [0.5, 0.3, 0.1, 0.05, 0.05]),
+     (["E1", "E2", "E3", "E4", "E5"], [0.2, 0.2, 0.2, 0.2, 0.2]), "string"),
+    ("credit_risk_score", "uniform", (-191.0, 100.0), (-100.0, 390.0), "double"),
+    ("email_is_free", "bernoulli", 0.8, 0.4, "double"),
+    ("housing_status", "choice", (["H1", "H2", "H3"], [1 / 3, 1 / 3, 1 / 3]),
+     (["H1", "H2", "H3"], [1 / 3, 1 / 3, 1 / 3]), "string"),
+    ("phone_home_valid", "bernoulli", 0.6, 0.9, "double"),
+    ("phone_mobile_valid", "bernoulli", 0.7, 0.95, "double"),
+    ("bank_months_count", "int", (-1, 32), (-1, 32), "bigint"),
+    ("has_other_cards", "bernoulli", 0.5, 0.5, "bigint"),
+    ("proposed_credit_limit", "int", (200, 2000), (200, 2000), "bigint"),
+    ("foreign_request", "bernoulli", 0.5, 0.1, "double"),
+    ("source", "choice", (["INTERNET", "TELEAPP"], [0.5, 0.5]), (["INTERNET", "TELEAPP"], [0.5, 0.5]), "string"),
+    ("session_length_in_minutes", "int", (-1, 107), (-1, 107), "bigint"),
+    ("device_os", "choice", (["Windows", "macOS", "Linux"], [1 / 3, 1 / 3, 1 / 3]),
+     (["Windows", "macOS", "Linux"], [1 / 3, 1 / 3, 1 / 3]), "string"),
+    ("keep_alive_session", "bernoulli", 0.5, 0.5, "bigint"),
+    ("device_distinct_emails", "int", (-1, 1), (-1, 1), "bigint"),
+    ("device_fraud_count", "bernoulli", 0.3, 0.01, "double"),
+    ("month", "int", (0, 11), (0, 11), "bigint"),
+]
+
+# bank_branch_count_8w for non-fraud rows is uniform over 1..2404.
+_NON_FRAUD_BRANCHES = (1, 2404)
+
+
+def _draw(kind: str, params, u: Column) -> Column:
+    if kind == "uniform":
+        a, b = params
+        return F.lit(a) + u * F.lit(b - a)
+    if kind == "int":
+        a, b = params
+        return (F.lit(a) + F.floor(u * F.lit(b - a + 1))).cast("double")
+    if kind == "bernoulli":
+        return (u < F.lit(params)).cast("double")
+    values, weights = params
+    expr = F.lit(values[-1])
+    acc = 0.0
+    bounds = []
+    for v, w in zip(values, weights):
+        acc += w
+        bounds.append((v, acc))
+    for v, edge in reversed(bounds[:-1]):
+        expr = F.when(u < F.lit(edge), F.lit(v)).otherwise(expr)
+    return expr
+
+
+def generate_applications(spark: SparkSession, n: int = 2000, fraud_ratio: float = 0.2, seed: int = 42,
+                          partitions: int | None = None) -> DataFrame:
+    """``row_id``, the 30 features and ``fraud_Cases``; the first int(n * ratio) ids are fraud."""
+    positives = int(n * fraud_ratio)
+    base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    fraud = F.col("id") < F.lit(positives)
+    cols = [F.col("id").alias("row_id")]
+    for name, kind, fraud_params, normal_params, dtype in COLUMNS:
+        u = uniform_key(seed, name, F.col("id")).cast("double") / F.lit(_TWO_52)
+        if normal_params is None:
+            normal = _draw("int", _NON_FRAUD_BRANCHES, u)
+        else:
+            normal = _draw(kind, normal_params, u)
+        cols.append(F.when(fraud, _draw(kind, fraud_params, u)).otherwise(normal).cast(dtype).alias(name))
+    cols.append(fraud.cast("double").alias("fraud_Cases"))
+    return base.select(*cols)

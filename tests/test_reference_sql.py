@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from bayesrisk.plans import feed, models
+from bayesrisk.plans import feed, models, structure
 from bayesrisk.plans.oracles import ORACLE_SQL
+from bayesrisk.streaming import jobs as streaming
 from conftest import duck, rows_of
 
 JOBS = {
@@ -39,8 +40,34 @@ JOBS = {
     "confusion_matrix": models.confusion_matrix_job,
     "classification_metrics": models.classification_metrics_job,
     "roc_auc": models.roc_auc_job,
+    "roc_curve": models.roc_curve_job,
+    "posterior_label_with_children": models.posterior_label_with_children_job,
+    "posterior_partial": models.posterior_partial_job,
+    "reload_model_and_score": models.reload_model_and_score_job,
+    "write_scored_predictions": models.write_scored_predictions_job,
+    "save_model_tables": models.save_model_tables_job,
+    "evaluate_saved_model": models.evaluate_saved_model_job,
+    "compare_models": models.compare_models_job,
+    "score_bdeu": structure.score_bdeu_job,
+    "score_bic": structure.score_bic_job,
+    "load_applications": feed.load_applications_job,
+    "export_prepared_csv": feed.export_prepared_csv_job,
+    "minmax_scale": feed.minmax_scale_job,
+    "one_hot_drop_first": feed.one_hot_drop_first_job,
+    "covariance_matrix": feed.covariance_matrix_job,
+    "score_new_applications_numeric": feed.score_new_applications_numeric_job,
+    "evaluate_incoming_numeric": feed.evaluate_incoming_numeric_job,
+    "score_incoming_end_to_end": feed.score_incoming_end_to_end_job,
+    "stream_bin_incoming": streaming.stream_bin_incoming_job,
+    "stream_score_cases": streaming.stream_score_cases_job,
+    "stream_null_profile": streaming.stream_null_profile_job,
+    "stream_outcome_balance": streaming.stream_outcome_balance_job,
+    "stream_family_counts": streaming.stream_family_counts_job,
 }
 
+# Large sums (structure scores) agree to about 1e-11 relative, not to 9 places.
+PLACES = {"score_bdeu": 6, "score_bic": 6}
+
 
 def test_every_reference_query_has_a_job():
     assert set(ORACLE_SQL) == set(JOBS)
@@ -50,13 +77,16 @@ def test_every_reference_query_has_a_job():
 def test_matches_reference_sql(spark, sf_small, name):
     got = JOBS[name](spark, sf_small)
     expected = duck(sf_small).execute(ORACLE_SQL[name]).fetchall()
-    assert rows_of(got.collect()) == rows_of(expected)
+    places = PLACES.get(name, 9)
+    assert rows_of(got.collect(), places) == rows_of(expected, places)
 
 
 @pytest.mark.parametrize("name", ["null_profile", "impute_mode", "impute_median", "quantile_bins",
                                   "family_counts", "cpt_bayes_bdeu", "score_cases", "roc_auc",
-                                  "detect_column_roles", "unseen_categories"])
+                                  "detect_column_roles", "unseen_categories", "score_bdeu",
+                                  "posterior_partial", "one_hot_drop_first", "score_incoming_end_to_end"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     expected = duck(odd_dir).execute(ORACLE_SQL[name]).fetchall()
-    assert rows_of(got.collect()) == rows_of(expected)
+    places = PLACES.get(name, 9)
+    assert rows_of(got.collect(), places) == rows_of(expected, places)

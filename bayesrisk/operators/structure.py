@@ -4,8 +4,8 @@ The score of a DAG is a sum of family scores, and a move changes one or two
 families.  Family scores are computed in Spark from a cached joint count
 table (``groupBy(all nodes).count()``, at most ``min(rows, prod r)`` rows);
 each search step sends every family it has not scored yet to one batched
-job, and a small network has all of its possible families scored in one job
-up front.  The Spark driver keeps only the edges and the family scores, so the
+job (``FamilyScorer.prefetch_all`` can instead score every possible family
+of a small network in one job).  The Spark driver keeps only the edges and the family scores, so the
 search never rereads the input rows.
 """
 
@@ -40,7 +40,8 @@ class FamilyScorer:
         """Score every possible family in one job when there are at most ``limit``.
 
         With n nodes there are n * 2^(n-1) families; for small networks one
-        batched job then serves the whole search.
+        batched job then serves the whole search.  The one job carries a large
+        expression, so on small data the per-step batches are quicker.
         """
         n = len(self.nodes)
         if n * 2 ** (n - 1) > limit:
@@ -168,7 +169,6 @@ def hill_climb(scorer: FamilyScorer, nodes: list[str], start: network.Dag | None
     trace (step 0 is the start).
     """
     dag = start if start is not None else {n: [] for n in nodes}
-    scorer.prefetch_all()
     score = scorer.dag_score(dag)
     trace = [Step(0, "start", None, None, 0.0, score)]
     for step in range(1, max_steps + 1):

@@ -129,3 +129,13 @@ def test_posterior_partial_equals_brute_force(spark, sf_small):
         total = sum(mass.values())
         want = mass["1"] / total if total > 0 else 0.5
         assert got[c["row_id"]] == pytest.approx(want, abs=1e-12)
+
+
+def test_running_counts_survive_a_restart(spark, sf_small):
+    out = fresh(spark, "stream_balance")
+    first = rows_of(streaming.stream_outcome_balance(spark, sf_small, out).collect())
+    again = rows_of(streaming.stream_outcome_balance(spark, sf_small, out).collect())
+    raw = tables.read_applications(spark, sf_small, "incoming_applications", require_label=False)
+    from bayesrisk.operators.profile import class_balance
+
+    assert first == again == rows_of(class_balance(raw, LABEL).collect())

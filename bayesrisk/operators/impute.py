@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bayesrisk.functions import as_double_missing
 from bayesrisk.operators.network import column_modes
-from bayesrisk.operators.selection import interpolated_quantiles
+from bayesrisk.operators.selection import interpolated_quantiles, value_stats
 from bayesrisk.workspace import cut_lineage
 
 __all__ = ["column_modes", "fill_modes", "column_medians", "fill_medians", "iterative_impute"]
@@ -35,6 +35,19 @@ def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]
     return {c: q[c][0] for c in columns}
 
 
+def column_medians_and_ranges(df: DataFrame, columns: list[str]
+                              ) -> tuple[dict[str, float | None], dict[str, tuple[float | None, float | None]]]:
+    """Exact medians plus (min, max) of each column, sharing one statistics pass.
+
+    Filling missing values with the median leaves a column's range unchanged,
+    so the range serves the filled column too.
+    """
+    exprs = {c: as_double_missing(F.col(c)) for c in columns}
+    stats = value_stats(df, exprs)
+    q = interpolated_quantiles(df, exprs, [(1, 2)], stats=stats)
+    return {c: q[c][0] for c in columns}, {c: (stats[c][1], stats[c][2]) for c in columns}
+
+
 def fill_medians(df: DataFrame, columns: list[str], medians: dict[str, float | None] | None = None) -> DataFrame:
     """Cast ``columns`` to DOUBLE and replace NULL / NaN with the column median."""
     medians = medians if medians is not None else column_medians(df, columns)

@@ -15,7 +15,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bayesrisk.functions import uniform_key
 from bayesrisk.operators.ordering import running_sums
@@ -155,6 +154,3 @@ def nested_samples(df: DataFrame, label: str, sizes: dict[object, tuple[int, int
         parts = part if parts is None else parts.unionByName(part)
     return parts.drop(KEY, TIE)
 
-
-__all__ = ["with_keys", "sample_exact", "mark_smallest", "downsample", "train_test_split",
-           "shuffle_positions", "nested_samples", "T"]

@@ -24,12 +24,10 @@ shuffles and the statistics returned to the Spark driver are bounded by
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_BINS = 512
 DEFAULT_DIRECT_LIMIT = 2_000
@@ -221,8 +219,8 @@ def value_stats(df: DataFrame, exprs: dict[object, Column]) -> dict[object, tupl
     return _stats(df, exprs)[0]
 
 
-def interpolated_quantiles(df: DataFrame, exprs: dict[str, Column],
-                           fractions: list[tuple[int, int]]) -> dict[str, list[float | None]]:
+def interpolated_quantiles(df: DataFrame, exprs: dict[str, Column], fractions: list[tuple[int, int]],
+                           stats: dict | None = None) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles of several columns.
 
     ``fractions`` are ``(i, b)`` pairs meaning the quantile ``i / b``; its
@@ -230,7 +228,7 @@ def interpolated_quantiles(df: DataFrame, exprs: dict[str, Column],
     values on a bin edge do not move with floating-point rounding.  NULLs are
     ignored; a column without values gives ``None``.
     """
-    stats = value_stats(df, exprs)
+    stats = stats if stats is not None else value_stats(df, exprs)
     ranks: dict[str, list[int]] = {}
     plan: dict[str, list[tuple[int, int, float]]] = {}
     for name, (n, _, _) in stats.items():
@@ -274,6 +272,3 @@ def smallest_cut_offs(df: DataFrame, key: Column, group: Column, sizes: dict[obj
             out[(g, m)] = found.get((g, m - 1)) if 0 < m < counts.get(g, 0) else None
     return out
 
-
-__all__ = ["order_statistics", "order_statistics_detail", "interpolated_quantiles", "smallest_cut_offs",
-           "value_stats", "math", "T"]

@@ -7,11 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayesrisk.functions import adjust_probability
 from bayesrisk.operators import inference, metrics, network, sampling, structure
 from bayesrisk.plans import models
 from bayesrisk.plans.structure import SCORE_ESS, score_frame
-from bayesrisk.schema import CASE_COMPONENTS, CASE_NODES, ID, LABEL
+from bayesrisk.schema import CASE_NODES, ID, LABEL
 from bayesrisk.sources import model_store, sinks, tables
 from bayesrisk.workspace import cut_lineage, new_run_dir
 
@@ -177,5 +176,3 @@ def prevalence_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_json(spark, f"{out}/sweep", "ratio double, rows long, positives long, accuracy double, "
                            "precision double, recall double, f1 double, roc_auc double")
 
-
-__all__ = ["adjust_probability", "CASE_COMPONENTS", "model_store"]

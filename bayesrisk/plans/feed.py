@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayesrisk.functions import adjust_probability, as_double_missing
+from bayesrisk.functions import adjust_probability
 from bayesrisk.operators import binning, encode, impute, inference, metrics, network, pca, profile
 from bayesrisk.schema import APPLICATION_SCHEMA, BIN_LABELS, FEATURES, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import sinks, tables
@@ -209,8 +209,9 @@ def unseen_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_numeric(df: DataFrame) -> DataFrame:
     """Median-filled, min-max scaled numeric features (x - min when constant)."""
-    filled = impute.fill_medians(df, NUMERIC_FEATURES)
-    ranges = encode.collect_ranges(encode.minmax_ranges(filled, NUMERIC_FEATURES))
+    medians, bounds = impute.column_medians_and_ranges(df, NUMERIC_FEATURES)
+    filled = impute.fill_medians(df, NUMERIC_FEATURES, medians)
+    ranges = {c: (lo, hi, None if lo is None else (1.0 if hi == lo else hi - lo)) for c, (lo, hi) in bounds.items()}
     return filled.select(ID, *[encode.scale_expr(c, ranges[c]).alias(c) for c in NUMERIC_FEATURES])
 
 

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bayesrisk.functions import adjust_probability, is_missing
-from bayesrisk.operators import binning, inference, network
+from bayesrisk.functions import is_missing
+from bayesrisk.operators import binning, network
 from bayesrisk.plans import models
-from bayesrisk.schema import APPLICATION_SCHEMA, CASE_COMPONENTS, CASE_NODES, CASE_SCHEMA, ID, LABEL, NUMERIC_FEATURES
+from bayesrisk.schema import APPLICATION_SCHEMA, CASE_NODES, CASE_SCHEMA, ID, LABEL, NUMERIC_FEATURES
 from bayesrisk.sources import tables
 from bayesrisk.workspace import new_run_dir
 
@@ -76,6 +76,7 @@ def stream_bin_incoming(spark: SparkSession, data_dir: str, out: str) -> DataFra
 
 
 def stream_bin_incoming_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin arriving incoming applications by feed-fitted edges; append to a table in a fresh folder."""
     return stream_bin_incoming(spark, data_dir, new_run_dir(spark, "stream_bin_incoming"))
 
 
@@ -89,6 +90,7 @@ def stream_score_cases(spark: SparkSession, data_dir: str, out: str, model_name:
 
 
 def stream_score_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score arriving cases with template_k6_bayes; append decisions to a table in a fresh folder."""
     return stream_score_cases(spark, data_dir, new_run_dir(spark, "stream_score_cases"))
 
 
@@ -109,6 +111,7 @@ def stream_null_profile(spark: SparkSession, data_dir: str, out: str) -> DataFra
 
 
 def stream_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running missing-cell counts of arriving incoming applications, kept in a fresh folder."""
     return stream_null_profile(spark, data_dir, new_run_dir(spark, "stream_null_profile"))
 
 
@@ -124,6 +127,7 @@ def stream_outcome_balance(spark: SparkSession, data_dir: str, out: str) -> Data
 
 
 def stream_outcome_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of known and unknown outcomes of arriving incoming applications."""
     return stream_outcome_balance(spark, data_dir, new_run_dir(spark, "stream_outcome_balance"))
 
 
@@ -138,7 +142,6 @@ def stream_family_counts(spark: SparkSession, data_dir: str, out: str, dag_name:
 
 
 def stream_family_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Template-network family counts kept current as cases arrive, upserted in a fresh folder."""
     return stream_family_counts(spark, data_dir, new_run_dir(spark, "stream_family_counts"))
 
-
-__all__ = ["adjust_probability", "inference", "CASE_COMPONENTS"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayesrisk.functions import adjust_probability
+from bayesrisk.functions import adjust_probability, ratio_or_zero
 from bayesrisk.operators import binning, encode, impute, inference, metrics, network, pca, profile
 from bayesrisk.schema import APPLICATION_SCHEMA, BIN_LABELS, FEATURES, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import sinks, tables
@@ -98,6 +98,30 @@ def union_labelled_applications_job(spark: SparkSession, data_dir: str) -> DataF
     return labelled_union(spark, data_dir).select(ID, "origin", LABEL, "payment_type")
 
 
+def device_risk_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: applications, labelled rows, frauds, fraud rate, mean missing cells and share of the feed.
+
+    Shared devices (an emulator farm can sit behind a tenth of all rows) stand
+    out by volume and fraud rate.  The grouping aggregates partially in every
+    task before the shuffle, so one hot device costs no more than any other.
+    Rows without a device form their own group.
+    """
+    df = tables.read_applications(spark, data_dir)
+    label = F.col(LABEL)
+    per_device = df.groupBy("device_id").agg(
+        F.count("*").alias("applications"),
+        F.count_if(label.isin(0.0, 1.0)).alias("labelled"),
+        F.count_if(label == 1.0).alias("frauds"),
+        F.avg(tables.missing_cells(df)).alias("mean_missing_cells"))
+    total = per_device.agg(F.sum("applications").alias("_total")).withColumn("_k", F.lit(1))
+    return per_device.withColumn("_k", F.lit(1)).join(total, "_k").select(
+        "device_id", F.col("applications").cast("long").alias("applications"),
+        F.col("labelled").cast("long").alias("labelled"), F.col("frauds").cast("long").alias("frauds"),
+        ratio_or_zero(F.col("frauds"), F.col("labelled")).alias("fraud_rate"),
+        "mean_missing_cells",
+        (F.col("applications") / F.col("_total")).alias("share"))
+
+
 # ---------------------------------------------------------------------------
 # Imputation
 
@@ -593,3 +617,12 @@ SCORE_INCOMING_END_TO_END_SQL = (
     + " OR ".join(f"(i.{c} IS NOT NULL AND i.{c} NOT IN (SELECT v FROM vocab WHERE c = '{c}'))" for c in STRING_FEATURES)
     + ")\nSELECT application_id, prob, CAST(prob >= 0.65 AS INT) AS pred FROM scored "
     "WHERE application_id NOT IN (SELECT application_id FROM bad)")
+
+DEVICE_RISK_PROFILE_SQL = (
+    "SELECT device_id, CAST(count(*) AS BIGINT) AS applications, "
+    "CAST(count(*) FILTER (WHERE fraud_Cases IN (0.0, 1.0)) AS BIGINT) AS labelled, "
+    "CAST(count(*) FILTER (WHERE fraud_Cases = 1.0) AS BIGINT) AS frauds, "
+    "coalesce(count(*) FILTER (WHERE fraud_Cases = 1.0) / nullif(CAST(count(*) FILTER (WHERE fraud_Cases IN (0.0, 1.0)) AS DOUBLE), 0), 0) AS fraud_rate, "
+    "avg(" + " + ".join(f"CAST({_missing(c, c in _FLOATING)} AS INT)" for c in FEATURES) + ") AS mean_missing_cells, "
+    "count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM account_applications) AS share "
+    "FROM account_applications GROUP BY device_id")

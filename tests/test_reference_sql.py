@@ -63,6 +63,7 @@ JOBS = {
     "stream_null_profile": streaming.stream_null_profile_job,
     "stream_outcome_balance": streaming.stream_outcome_balance_job,
     "stream_family_counts": streaming.stream_family_counts_job,
+    "device_risk_profile": feed.device_risk_profile_job,
 }
 
 # Large sums (structure scores) agree to about 1e-11 relative, not to 9 places.
@@ -84,7 +85,8 @@ def test_matches_reference_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["null_profile", "impute_mode", "impute_median", "quantile_bins",
                                   "family_counts", "cpt_bayes_bdeu", "score_cases", "roc_auc",
                                   "detect_column_roles", "unseen_categories", "score_bdeu",
-                                  "posterior_partial", "one_hot_drop_first", "score_incoming_end_to_end"])
+                                  "posterior_partial", "one_hot_drop_first", "score_incoming_end_to_end",
+                                  "device_risk_profile"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     expected = duck(odd_dir).execute(ORACLE_SQL[name]).fetchall()

@@ -298,6 +298,42 @@ def transform_new_data_numeric_job(spark: SparkSession, data_dir: str) -> DataFr
     return binning.apply_edges(incoming, edges).select(ID, *NUMERIC_FEATURES)
 
 
+def incoming_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric feature and state: share of feed rows and of incoming rows in that bin.
+
+    Both tables are binned by the edges fitted on the feed, so a shift in a
+    bin's share flags drift before incoming applications are scored.
+    Output: column_name, state, feed_rows, feed_share, incoming_rows,
+    incoming_share, shift (incoming minus feed share); every state of every
+    feature is listed, also when empty.
+    """
+    feed_df = tables.read_applications(spark, data_dir)
+    edges = binning.fit_edges(feed_df, NUMERIC_FEATURES)
+    incoming = tables.read_applications(spark, data_dir, "incoming_applications", require_label=False)
+
+    def long(df: DataFrame, origin: str) -> DataFrame:
+        binned = binning.apply_edges(df, edges)
+        items = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("state")) for c in NUMERIC_FEATURES]
+        return binned.select(F.explode(F.array(*items)).alias("_e")).select(
+            "_e.column_name", "_e.state", F.lit(origin).alias("origin"))
+
+    counts = long(feed_df, "feed").unionByName(long(incoming, "incoming")).groupBy("column_name", "state").agg(
+        F.count_if(F.col("origin") == "feed").alias("feed_rows"),
+        F.count_if(F.col("origin") == "incoming").alias("incoming_rows"))
+    grid = F.broadcast(spark.createDataFrame([(c, s) for c in NUMERIC_FEATURES for s in BIN_LABELS],
+                                             "column_name string, state string"))
+    totals = (feed_df.agg(F.count("*").alias("_nf")).withColumn("_k", F.lit(1))
+              .join(incoming.agg(F.count("*").alias("_ni")).withColumn("_k", F.lit(1)), "_k"))
+    full = grid.join(counts, ["column_name", "state"], "left").withColumn("_k", F.lit(1)).join(totals, "_k")
+    feed_rows = F.coalesce(F.col("feed_rows"), F.lit(0)).cast("long")
+    inc_rows = F.coalesce(F.col("incoming_rows"), F.lit(0)).cast("long")
+    feed_share = ratio_or_zero(feed_rows, F.col("_nf"))
+    inc_share = ratio_or_zero(inc_rows, F.col("_ni"))
+    return full.select("column_name", "state", feed_rows.alias("feed_rows"), feed_share.alias("feed_share"),
+                       inc_rows.alias("incoming_rows"), inc_share.alias("incoming_share"),
+                       (inc_share - feed_share).alias("shift"))
+
+
 def rebin_incoming_by_own_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming numeric features binned by the batch's own medians and edges."""
     incoming = tables.read_applications(spark, data_dir, "incoming_applications", require_label=False)
@@ -626,3 +662,19 @@ DEVICE_RISK_PROFILE_SQL = (
     "avg(" + " + ".join(f"CAST({_missing(c, c in _FLOATING)} AS INT)" for c in FEATURES) + ") AS mean_missing_cells, "
     "count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM account_applications) AS share "
     "FROM account_applications GROUP BY device_id")
+
+INCOMING_DRIFT_SQL = (
+    f"WITH fb AS ({QUANTILE_BINS_SQL}),\nib AS ({TRANSFORM_NEW_DATA_NUMERIC_SQL}),\n"
+    "fl AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS state FROM fb" for c in NUMERIC_FEATURES) + "),\n"
+    "il AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS state FROM ib" for c in NUMERIC_FEATURES) + "),\n"
+    "grid AS (SELECT c AS column_name, s AS state FROM (SELECT unnest([" + ", ".join(f"'{c}'" for c in NUMERIC_FEATURES)
+    + "]) AS c), (SELECT unnest(['low', 'med', 'high']) AS s)),\n"
+    "fc AS (SELECT column_name, state, count(*) AS n FROM fl GROUP BY ALL),\n"
+    "ic AS (SELECT column_name, state, count(*) AS n FROM il GROUP BY ALL),\n"
+    "nf AS (SELECT count(*) AS n FROM account_applications), ni AS (SELECT count(*) AS n FROM incoming_applications)\n"
+    "SELECT g.column_name, g.state, CAST(coalesce(fc.n, 0) AS BIGINT) AS feed_rows, "
+    "coalesce(coalesce(fc.n, 0) / nullif(CAST(nf.n AS DOUBLE), 0), 0) AS feed_share, "
+    "CAST(coalesce(ic.n, 0) AS BIGINT) AS incoming_rows, "
+    "coalesce(coalesce(ic.n, 0) / nullif(CAST(ni.n AS DOUBLE), 0), 0) AS incoming_share, "
+    "coalesce(coalesce(ic.n, 0) / nullif(CAST(ni.n AS DOUBLE), 0), 0) - coalesce(coalesce(fc.n, 0) / nullif(CAST(nf.n AS DOUBLE), 0), 0) AS shift "
+    "FROM grid g LEFT JOIN fc USING (column_name, state) LEFT JOIN ic USING (column_name, state), nf, ni")

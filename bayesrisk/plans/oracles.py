@@ -56,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "evaluate_incoming_numeric": feed.EVALUATE_INCOMING_NUMERIC_SQL,
     "score_incoming_end_to_end": feed.SCORE_INCOMING_END_TO_END_SQL,
     "device_risk_profile": feed.DEVICE_RISK_PROFILE_SQL,
+    "incoming_drift": feed.INCOMING_DRIFT_SQL,
     # A stream's final result equals the batch result over the whole table.
     "stream_bin_incoming": feed.TRANSFORM_NEW_DATA_NUMERIC_SQL,
     "stream_score_cases": models.SCORE_CASES_SQL,

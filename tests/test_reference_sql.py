@@ -64,6 +64,7 @@ JOBS = {
     "stream_outcome_balance": streaming.stream_outcome_balance_job,
     "stream_family_counts": streaming.stream_family_counts_job,
     "device_risk_profile": feed.device_risk_profile_job,
+    "incoming_drift": feed.incoming_drift_job,
 }
 
 # Large sums (structure scores) agree to about 1e-11 relative, not to 9 places.

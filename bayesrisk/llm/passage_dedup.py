@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bayesrisk.llm.text_arrays import Phrases, Words, by_bytes, windows
+from bayesrisk.llm.text_arrays import Phrases, TableWords, Words, by_bytes, windows
 from bayesrisk.sources.tables import read_table
 from bayesrisk.workspace import new_run_dir
 
@@ -89,21 +89,12 @@ def _find_stretches(size: int):
     return run
 
 
-class _Shard:
-    """The documents of one shard: word fingerprints and where each text's words begin."""
-
-    def __init__(self, docs: pa.Table, key: str, text: str):
-        self.slices, prints, first, at = [], [], [], 0
-        for batch in docs.combine_chunks().to_batches():
-            for part in by_bytes(batch, text):
-                words = Words(part.column(text))
-                self.slices.append((part, words))
-                prints.append(words.fingerprints())
-                first.append(words.first[:-1] + at)
-                at += len(words)
-        self.prints = np.concatenate(prints) if prints else np.zeros(0, np.uint64)
-        self.first = np.concatenate(first) if first else np.zeros(0, np.int64)
-        keys = docs.column(key).to_numpy()
+class _Shard(TableWords):
+    """The documents of one shard, found by their keys."""
+
+    def __init__(self, docs: pa.Table, key_column: str, text_column: str):
+        super().__init__(docs, text_column)
+        keys = docs.column(key_column).to_numpy()
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
 

@@ -32,6 +32,11 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
+_BYTES = np.arange(256)
+_VISIBLE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+_LETTERS = np.array([b > 127 or chr(b).isalnum() for b in _BYTES])
+
+
 class _Powers:
     """Powers of an odd step modulo 2**64, grown on demand."""
 
@@ -82,10 +87,11 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; ``first[i]`` is the
     index of text i's first word and ``first[-1]`` the number of words.  Null
-    and empty texts have no words.
+    and empty texts have no words.  ``lower`` makes fingerprints treat A-Z as a-z,
+    ``letters`` ends words at ASCII punctuation too.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, letters: bool = False):
         kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
         texts = texts.fill_null("") if texts.null_count else texts
         _, offsets, data = texts.buffers()
@@ -93,7 +99,7 @@ class Words:
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         self.data = whole[at[0]:at[-1]]
         self.text_start = at - at[0]
-        inside = (self.data != 32) & ((self.data < 9) | (self.data > 13))
+        inside = (_LETTERS if letters else _VISIBLE)[self.data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
@@ -146,3 +152,17 @@ def windows(first: np.ndarray, size: int) -> np.ndarray:
     """Start indexes of all runs of ``size`` words that lie within one text."""
     counts = np.maximum(np.diff(first) - size + 1, 0)
     return np.repeat(first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
+
+
+class TableWords:
+    """Word fingerprints of all texts of an Arrow table, worked out slice by slice.
+
+    ``slices`` holds the rows with their :class:`Words`; text i has the words from
+    ``first[i]`` up to ``first[i + 1]`` in ``prints``.
+    """
+
+    def __init__(self, table: pa.Table, text_column: str):
+        self.slices = [(part, Words(part.column(text_column)))
+                       for batch in table.combine_chunks().to_batches() for part in by_bytes(batch, text_column)]
+        self.prints = np.concatenate([np.zeros(0, np.uint64), *[words.fingerprints() for _, words in self.slices]])
+        self.first = np.cumsum(np.concatenate([[0], *[words.counts() for _, words in self.slices]]).astype(np.int64))

@@ -29,14 +29,14 @@ from pyspark.sql import types as T
 
 from bayesrisk.llm.text_arrays import Phrases, TableWords, Words, by_bytes, windows
 from bayesrisk.sources.tables import read_table
-from bayesrisk.workspace import new_run_dir
+from bayesrisk.workspace import cut_lineage, new_run_dir
 
 #: Words of a passage.
 PASSAGE_WORDS = 50
 #: Words of the phrases that anchors are chosen from.
 ANCHOR_WORDS = 10
 #: Bytes of text in a shard, on average.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -206,14 +206,16 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
         F.min(one).alias("one"), F.max("id").alias("last_id")).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
     contents = stretches.groupBy("anchor", "content").agg(F.min("one").alias("one"), F.max("last_id").alias("last_id"))
-    repeated = contents.filter(F.col("last_id") > F.col("one.id")).select("anchor", "content", F.col("one.id").alias("first_id"))
+    anchors = contents.groupBy("anchor").agg(
+        F.min("content").alias("low"), F.max("content").alias("high"),
+        F.min("one.id").alias("first"), F.max("one.id").alias("latest_first"), F.max("last_id").alias("last"),
+    ).filter("first < last").select("anchor", F.expr("low <> high AND first <> latest_first").alias("mixed"))
+    recurring = cut_lineage(contents.join(anchors, "anchor"))
+    repeated = recurring.filter(F.col("last_id") > F.col("one.id")).select("anchor", "content", F.col("one.id").alias("first_id"))
     confirmed = stretches.join(repeated, ["anchor", "content"]).filter(F.col("last_id") > F.col("first_id"))
 
     # Different stretches around one anchor may still share single passages.
-    mixed = contents.groupBy("anchor").agg(
-        F.min("content").alias("low"), F.max("content").alias("high"), F.min("one.id").alias("a"), F.max("one.id").alias("b"),
-    ).filter((F.col("low") != F.col("high")) & (F.col("a") != F.col("b"))).select("anchor")
-    chosen = contents.join(mixed, "anchor").select("anchor", "one.*")
+    chosen = recurring.filter("mixed").select("anchor", "one.*")
     singles = texts.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInArrow(
         _compare_singly(size), long("anchor content shard id key at"))
     singles.write.parquet(f"{folder}/singles")

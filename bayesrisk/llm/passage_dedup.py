@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from bayesrisk.llm.text_arrays import Phrases, TableWords, Words, by_bytes, windows
 from bayesrisk.sources.tables import read_table
-from bayesrisk.workspace import cut_lineage, new_run_dir
+from bayesrisk.workspace import cut_lineage
 
 #: Words of a passage.
 PASSAGE_WORDS = 50
@@ -190,7 +190,6 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
     passage stay as they are; rows that repeat an id do not remove each other's
     text.  Column names that begin with two underscores are reserved.
     """
-    spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed")
     size_of = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column)).withColumn(
@@ -200,11 +199,9 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
     long = lambda names: ", ".join(f"{n} long" for n in names.split())
 
     # One row per stretch and shard, however many documents of the shard have it.
-    folder = new_run_dir(spark, "passages")
     one = F.struct("id", "key", "at", "n", "shard")
-    texts.mapInArrow(_find_stretches(size), long("anchor content shard id key at n")).groupBy("anchor", "content", "shard").agg(
-        F.min(one).alias("one"), F.max("id").alias("last_id")).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
+    stretches = cut_lineage(texts.mapInArrow(_find_stretches(size), long("anchor content shard id key at n")).groupBy(
+        "anchor", "content", "shard").agg(F.min(one).alias("one"), F.max("id").alias("last_id")))
     contents = stretches.groupBy("anchor", "content").agg(F.min("one").alias("one"), F.max("last_id").alias("last_id"))
     anchors = contents.groupBy("anchor").agg(
         F.min("content").alias("low"), F.max("content").alias("high"),
@@ -216,10 +213,8 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
 
     # Different stretches around one anchor may still share single passages.
     chosen = recurring.filter("mixed").select("anchor", "one.*")
-    singles = texts.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInArrow(
-        _compare_singly(size), long("anchor content shard id key at"))
-    singles.write.parquet(f"{folder}/singles")
-    singles = spark.read.parquet(f"{folder}/singles")
+    singles = cut_lineage(texts.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInArrow(
+        _compare_singly(size), long("anchor content shard id key at")))
     first = singles.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("last_id > first_id")
     confirmed_singly = singles.join(first.drop("last_id"), ["anchor", "content"]).filter(F.col("id") > F.col("first_id"))
 

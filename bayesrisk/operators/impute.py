@@ -86,65 +86,53 @@ def iterative_impute(df: DataFrame, columns: list[str], max_iter: int = 10, tol:
                      ridge: float = 1e-6) -> DataFrame:
     """Fill missing values of numeric ``columns`` by chained ridge regression.
 
-    Starts from column means.  Each round regresses every incomplete column
-    on all other columns over the rows where it is observed and refills its
-    missing cells with the prediction.  The regressions need only Gram
-    matrices: one aggregate gives the Gram matrix of all rows and one
-    grouped aggregate gives, per column, the Gram matrix of the rows where
-    it is missing; the difference is the observed-rows matrix.  The d x d
-    systems are solved on the Spark driver.  The missing masks are kept as
-    columns and each round is checkpointed to cut lineage.  Iteration stops
-    when the largest change is below ``tol`` times the largest absolute
-    observed value, or after ``max_iter`` rounds.
+    Columns are brought to mean 0 and standard deviation 1 first, so that the
+    ridge weighs all of them alike whatever their units.  Starting from the
+    means, each round regresses every incomplete column on all others over the
+    rows where it is observed and refills its missing cells with the
+    prediction.  The regressions need only Gram matrices: one aggregate gives
+    that of all rows and one grouped aggregate, per column, that of the rows
+    where it is missing; the difference is the observed rows' matrix.  The
+    d x d systems are solved on the Spark driver and each round is
+    checkpointed.  Iteration stops when no value moves by more than ``tol``
+    standard deviations, or after ``max_iter`` rounds.  Observed values and
+    columns without any value stay as they are.
     """
-    d = len(columns)
-    masks = {c: f"_miss_{i}" for i, c in enumerate(columns)}
-    base = df
-    for c in columns:
-        base = base.withColumn(masks[c], as_double_missing(F.col(c)).isNull()).withColumn(c, as_double_missing(F.col(c)))
-    stats = base.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
-                     *[F.max(F.abs(c)).alias(f"a_{i}") for i, c in enumerate(columns)],
-                     *[F.count_if(F.col(masks[c])).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
-    incomplete = [c for i, c in enumerate(columns) if stats[f"n_{i}"] > 0 and stats[f"m_{i}"] is not None]
-    scale = max([abs(stats[f"a_{i}"] or 0.0) for i in range(d)] + [0.0])
-    cur = base
-    for i, c in enumerate(columns):
-        if stats[f"m_{i}"] is not None:
-            cur = cur.withColumn(c, F.coalesce(F.col(c), F.lit(float(stats[f"m_{i}"]))))
+    values = {c: as_double_missing(F.col(c)) for c in columns}
+    stats = df.agg(*[F.avg(v).alias(f"m_{i}") for i, v in enumerate(values.values())],
+                   *[F.stddev_pop(v).alias(f"s_{i}") for i, v in enumerate(values.values())],
+                   *[F.count_if(v.isNull()).alias(f"n_{i}") for i, v in enumerate(values.values())]).first()
+    used = [c for i, c in enumerate(columns) if stats[f"m_{i}"] is not None]
+    mean = {c: float(stats[f"m_{columns.index(c)}"]) for c in used}
+    spread = {c: float(stats[f"s_{columns.index(c)}"]) or 1.0 for c in used}
+    incomplete = [c for c in used if stats[f"n_{columns.index(c)}"] > 0]
+    cur = df.withColumns(values)
     if not incomplete:
-        return cur.drop(*masks.values())
-    cur = cut_lineage(cur)
+        return cur
+    d, z = len(used), {c: f"_z_{i}" for i, c in enumerate(used)}
+    scaled = list(z.values())
+    cur = cut_lineage(cur.withColumns({z[c]: F.coalesce((F.col(c) - mean[c]) / spread[c], F.lit(0.0)) for c in used}))
     for _ in range(max_iter):
-        full = _unpack(cur.agg(*_gram(cur, columns)).first(), d)
-        items = [F.struct(F.lit(k).alias("k"), F.col(masks[c]).alias("m")) for k, c in enumerate(columns)]
-        per_missing = (cur.select("*", F.explode(F.array(*items)).alias("_e")).filter(F.col("_e.m"))
-                       .groupBy(F.col("_e.k").alias("k")).agg(*_gram(cur, columns)).collect())
+        full = _unpack(cur.agg(*_gram(cur, scaled)).first(), d)
+        items = [F.struct(F.lit(used.index(c)).alias("k"), F.col(c).isNull().alias("m")) for c in incomplete]
+        per_missing = (cur.select(*scaled, F.explode(F.array(*items)).alias("_e")).filter(F.col("_e.m"))
+                       .groupBy(F.col("_e.k").alias("k")).agg(*_gram(cur, scaled)).collect())
         missing_gram = {r["k"]: _unpack(r, d) for r in per_missing}
-        preds = {}
+        refilled = {}
         for c in incomplete:
-            j = columns.index(c) + 1
+            j = used.index(c) + 1
             g = full - missing_gram.get(j - 1, 0.0)
             keep = [k for k in range(d + 1) if k != j]
-            a = g[np.ix_(keep, keep)]
-            b = g[keep, j]
-            reg = ridge * np.trace(a) / max(len(keep), 1) * np.eye(len(keep))
+            reg = ridge * g[0, 0] * np.eye(len(keep))
             reg[0, 0] = 0.0
-            w = np.linalg.lstsq(a + reg, b, rcond=None)[0]
-            expr = F.lit(float(w[0]))
+            w = np.linalg.lstsq(g[np.ix_(keep, keep)] + reg, g[keep, j], rcond=None)[0]
+            guess = F.lit(float(w[0]))
             for wk, k in zip(w[1:], keep[1:]):
-                expr = expr + F.lit(float(wk)) * F.col(columns[k - 1])
-            preds[c] = expr
-        staged = cur
-        for c in incomplete:
-            staged = staged.withColumn(f"_new_{c}", F.when(F.col(masks[c]), preds[c]).otherwise(F.col(c)))
-        staged = cut_lineage(staged)
-        moved = staged.agg(*[F.max(F.abs(F.col(f"_new_{c}") - F.col(c))).alias(c) for c in incomplete]).first()
-        diff = max([moved[c] or 0.0 for c in incomplete])
-        nxt = staged
-        for c in incomplete:
-            nxt = nxt.withColumn(c, F.col(f"_new_{c}")).drop(f"_new_{c}")
-        cur = nxt
-        if diff < tol * scale:
+                guess = guess + F.lit(float(wk)) * F.col(scaled[k - 1])
+            refilled[f"_new{z[c]}"] = F.when(F.col(c).isNull(), guess).otherwise(F.col(z[c]))
+        cur = cut_lineage(cur.withColumns(refilled))
+        moved = cur.agg(*[F.max(F.abs(F.col(f"_new{z[c]}") - F.col(z[c]))) for c in incomplete]).first()
+        cur = cur.withColumns({z[c]: F.col(f"_new{z[c]}") for c in incomplete}).drop(*refilled)
+        if max(m or 0.0 for m in moved) < tol:
             break
-    return cur.drop(*masks.values())
-
+    return cur.withColumns({c: F.coalesce(F.col(c), F.col(z[c]) * spread[c] + mean[c]) for c in incomplete}).drop(*scaled)

@@ -113,6 +113,12 @@ def pattern_table(spark: SparkSession, net: Network, label: str, observed: list[
     if label not in net.parents:
         raise ValueError(f"label {label} is not a node of the network")
     factors, hidden, evidence = relevant_factors(net, label, observed)
+    if factors == [label]:
+        # All parents are observed and nothing depends on the label: its stored table is the answer.
+        parents = net.parents[label]
+        own = net.cpts.filter((F.col("node") == label) & (F.col("state") == positive))
+        table = own.select(*[F.get("parent_states", F.lit(i)).alias(p) for i, p in enumerate(parents)], "prob")
+        return table, parents, math.prod(len(net.states[p]) for p in parents)
     variables = [label, *hidden, *evidence]
     size = math.prod(len(net.states[v]) for v in variables)
     if size > MAX_ENUMERATION:
@@ -141,11 +147,7 @@ def pattern_table(spark: SparkSession, net: Network, label: str, observed: list[
     m1 = F.sum(F.when(F.col(label) == F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     m0 = F.sum(F.when(F.col(label) != F.lit(positive), F.col("_joint")).otherwise(F.lit(0.0)))
     grouped = table.groupBy(*evidence).agg(m1.alias("_m1"), m0.alias("_m0"))
-    if factors == [label]:
-        # Only the label's own CPT matters: its stored value is the posterior.
-        prob = F.col("_m1")
-    else:
-        prob = F.when(F.col("_m1") + F.col("_m0") > 0, F.col("_m1") / (F.col("_m1") + F.col("_m0"))).otherwise(F.lit(0.5))
+    prob = F.when(F.col("_m1") + F.col("_m0") > 0, F.col("_m1") / (F.col("_m1") + F.col("_m0"))).otherwise(F.lit(0.5))
     bound = math.prod(len(net.states[v]) for v in evidence) if evidence else 1
     # The table is small and reused by every action over the scored rows.
     return grouped.select(*evidence, prob.alias("prob")).cache(), evidence, bound
@@ -172,8 +174,8 @@ def posterior(df: DataFrame, net: Network, label: str, observed: list[str] | Non
         observed = [n for n in net.nodes if n != label and n in df.columns]
     table, evidence, bound = pattern_table(df.sparkSession, net, label, observed, positive)
     if not evidence:
-        value = table.first()["prob"]
-        return df.withColumn(prob_col, F.lit(value))
+        row = table.first()
+        return df.withColumn(prob_col, F.lit(row["prob"] if row else 0.5))
     cleaned = clean_evidence(df, net, evidence)
     table = table.withColumnRenamed("prob", prob_col)
     table = F.broadcast(table) if bound <= BROADCAST_ROWS else table

@@ -1,8 +1,8 @@
 """Seeded sampling, balancing, splitting and shuffling with exact sizes.
 
 Every row gets a uniform 52-bit hash key from the seed, a salt naming the
-purpose, and the row's identity (a unique id column, or the row's position
-in the input when the table has none, e.g. for re-delivered copies).  A set
+purpose, and the row's identity: a unique id column or, when the table has none
+(e.g. for re-delivered copies), its content and a number that tells copies apart.  A set
 of exactly ``m`` rows is then "the ``m`` smallest keys", found with the exact
 order statistics of :mod:`bayesrisk.operators.selection` instead of
 ``orderBy().limit()``, so no task ever ranks the whole table.  A second,
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bayesrisk.functions import uniform_key
 from bayesrisk.operators.ordering import running_sums
 from bayesrisk.operators.selection import order_statistics_detail, smallest_cut_offs, value_stats
+from bayesrisk.workspace import cut_lineage
 
 KEY = "_key"
 TIE = "_tie"
@@ -27,14 +28,21 @@ TIE = "_tie"
 def with_keys(df: DataFrame, seed: int, salt: str, id_cols: list[str] | None = None) -> DataFrame:
     """Add the sampling key and its tie-breaker.
 
-    Without ``id_cols`` the identity is the row's position in the input
-    (``monotonically_increasing_id``), which is stable for the same files and
-    partitioning settings; identical copies are interchangeable, so the drawn
-    multiset does not depend on which copy is which.
+    Without ``id_cols`` equal rows are counted and numbered, and content and
+    number are the identity, so a draw does not depend on how the table is
+    split into files or partitions.  The numbered rows are kept in the shared
+    checkpoint folder, as several passes over them follow.
     """
-    ident = [F.col(c) for c in id_cols] if id_cols else [F.monotonically_increasing_id()]
-    return (df.withColumn(KEY, uniform_key(seed, salt, *ident).cast("double"))
-            .withColumn(TIE, uniform_key(seed, salt + ":tie", *ident).cast("double")))
+    ident = [F.col(c) for c in id_cols or []]
+    if not id_cols:
+        columns = df.columns
+        copies = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
+        numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+        df = cut_lineage(numbered.withColumn("_content", F.xxhash64(*columns)).drop("_copies"))
+        ident = [F.col("_content"), F.col("_copy")]
+    keyed = (df.withColumn(KEY, uniform_key(seed, salt, *ident).cast("double"))
+             .withColumn(TIE, uniform_key(seed, salt + ":tie", *ident).cast("double")))
+    return keyed if id_cols else keyed.drop("_content", "_copy")
 
 
 def _cut_offs(keyed: DataFrame, group: Column, counts: dict[object, list[int]]) -> dict[tuple[object, int], tuple[float, float]]:

@@ -158,7 +158,6 @@ def prevalence_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = sampling.nested_samples(cases, LABEL, sizes, SEED, "sweep", ["row_id"], "ratio")
     net = models.saved_network(spark, data_dir, "template_k6_bayes")
     scored = models.score_with(sets, net)
-    counts = metrics.confusion_counts(scored.withColumn("ratio", F.col("ratio").cast("double")), LABEL, "pred")
     by_ratio = (scored.withColumn("ratio", F.col("ratio").cast("double"))
                 .withColumn("_y", F.col(LABEL).cast("int")))
     y, p = F.col("_y"), F.col("pred")

@@ -398,13 +398,9 @@ def score_incoming_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFra
     """Daily scoring: validate, quarantine unseen categories, bin by stored edges, score, write decisions."""
     out = new_run_dir(spark, "score_incoming_end_to_end")
     feed = tables.read_applications(spark, data_dir)
-    vocab = encode.collect_vocabulary(encode.vocabulary(feed, STRING_FEATURES))
     net, edges = fit_numeric_network(feed)
-    incoming = tables.load_incoming(spark, data_dir)
-    unseen = F.lit(False)
-    for c in STRING_FEATURES:
-        unseen = unseen | (F.col(c).isNotNull() & ~F.col(c).isin(*vocab.get(c, [])))
-    flagged = incoming.withColumn("_quarantined", unseen)
+    known = encode.vocabulary(feed, STRING_FEATURES)
+    flagged = encode.flag_unseen(tables.load_incoming(spark, data_dir), known, STRING_FEATURES, "_quarantined")
     flagged.filter(F.col("_quarantined")).drop("_quarantined").write.mode("errorifexists").parquet(f"{out}/quarantined")
     scored = score_numeric(flagged.filter(~F.col("_quarantined")), net, edges)
     scored.select(ID, "prob", "pred").write.mode("errorifexists").parquet(f"{out}/decisions")

@@ -7,7 +7,7 @@ Inputs: ``case_states`` (one discretised case per row), ``network_edges``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bayesrisk.functions import adjust_probability
@@ -132,6 +132,41 @@ def adjust_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "raw_prob", F.col("prob").alias("adjusted"))
 
 
+def explain_case_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly every component of a case speaks for fraud under naive_label_bayes, strongest first.
+
+    A component's weight is the log ratio of its state's probabilities among
+    frauds and others; with the label's prior log odds they add up to the case's.
+    """
+    net = saved_network(spark, data_dir, "naive_label_bayes")
+    label = F.element_at("parent_states", 1)
+    stored = net.cpts.filter(F.col("node").isin(CASE_COMPONENTS)).groupBy(
+        F.col("node").alias("component"), "state").agg(*[F.max(F.when(label == y, F.col("prob"))).alias(f"p{y}") for y in "01"])
+    cases = inference.clean_evidence(tables.read_cases(spark, data_dir), net, CASE_COMPONENTS)
+    items = [F.struct(F.lit(c).alias("component"), F.col(c).alias("state"), F.lit(1 / len(net.states[c])).alias("even")) for c in CASE_COMPONENTS]
+    long = cases.select("row_id", F.inline(F.array(*items))).join(F.broadcast(stored), ["component", "state"], "left")  # a row per state
+    p1, p0 = F.coalesce("p1", "even"), F.coalesce("p0", "even")
+    weight = (F.when((p1 == 0) & (p0 == 0), 0.0).when(p0 == 0, float("inf")).when(p1 == 0, float("-inf")).otherwise(F.log(p1 / p0)))
+    order = Window.partitionBy("row_id").orderBy(F.desc("weight"), "component")
+    return long.select("row_id", "component", "state", weight.alias("weight")).withColumn("reason", F.row_number().over(order))
+
+
+def calibration_by_score_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed fraud rate per tenth, for the mle score and the bayes score before and after adjustment."""
+    cases = tables.read_cases(spark, data_dir)
+    mle = score_with(cases, saved_network(spark, data_dir, "template_k6_mle"), adjust=False).select(
+        LABEL, F.lit("mle").alias("score"), F.col("raw_prob").alias("p"))
+    bayes = score_with(cases, saved_network(spark, data_dir, "template_k6_bayes"), adjust=True).select(
+        LABEL, F.inline(F.array(F.struct(F.lit("bayes_raw").alias("score"), F.col("raw_prob").alias("p")),
+                                F.struct(F.lit("bayes_adjusted").alias("score"), F.col("prob").alias("p")))))
+    # Compared with the bounds themselves: 10 * p may round up across one.
+    band = sum(((F.col("p") >= b / 10).cast("int") for b in range(1, 10)), F.lit(0))
+    banded = mle.unionByName(bayes).groupBy("score", band.alias("band")).agg(
+        F.count("*").alias("cases"), F.count_if(F.col(LABEL) == 1).alias("frauds"), F.avg("p").alias("mean_prob"))
+    rate = F.col("frauds") / F.col("cases")
+    return banded.select("*", rate.alias("fraud_rate"), (F.col("mean_prob") - rate).alias("gap"))
+
+
 def score_cases(spark: SparkSession, data_dir: str, model_name: str = "template_k6_bayes") -> DataFrame:
     """row_id, label, prob, pred of every case under a saved model."""
     net = saved_network(spark, data_dir, model_name)

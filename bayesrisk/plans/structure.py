@@ -41,6 +41,25 @@ def score_stored_dags(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return spark.createDataFrame(rows, "dag_name string, nodes int, score double")
 
 
+def family_score_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BDeu and BIC term of every family of each stored structure, to show which node drives its score.
+
+    Terms are NaN for families that name a column the cases lack.
+    """
+    dags: dict[str, list[tuple[str, str]]] = {}
+    for r in tables.read_edges(spark, data_dir).collect():
+        dags.setdefault(r["dag_name"], []).append((r["parent"], r["child"]))
+    families = [(name, (node, tuple(parents))) for name, edges in sorted(dags.items())
+                for node, parents in network.dag_from_edges(sorted(edges)).items()]
+    terms = {}
+    for kind in ("bdeu", "bic"):
+        scorer = case_scorer(spark, data_dir, kind)
+        terms[kind] = scorer.scores([family for _, family in families])
+        scorer.joint.unpersist()
+    rows = [(name, family[0], list(family[1]), terms["bdeu"][family], terms["bic"][family]) for name, family in families]
+    return spark.createDataFrame(rows, "dag_name string, node string, parents array<string>, bdeu double, bic double")
+
+
 def score_bdeu_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """BDeu log marginal likelihood (ess 10) of each stored network structure."""
     return score_stored_dags(spark, data_dir, "bdeu")

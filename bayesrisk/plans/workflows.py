@@ -57,12 +57,6 @@ class FeatureModel:
             out.append(v.alias(f"_x{i}"))
         return out
 
-    def unseen_flag(self) -> Column:
-        flag = F.lit(False)
-        for c in STRING_FEATURES:
-            flag = flag | (F.col(c).isNotNull() & ~F.col(c).isin(*self.vocab.get(c, [])))
-        return flag
-
     def component_names(self) -> list[str]:
         return [f"{self.prefix}{i + self.first_index}" for i in range(self.pca.k)] if self.pca else []
 
@@ -135,7 +129,7 @@ def prepare_cases(spark: SparkSession, data_dir: str, **kwargs) -> tuple[Feature
     """Prepared discrete cases of the feed with a seeded 20% test split."""
     feed = tables.load_applications(spark, data_dir)
     model, cases = fit_features(feed, **kwargs)
-    split = sampling.train_test_split(cases, 0.2, SEED, [ID])
+    split = sampling.train_test_split(cases, 0.2, SEED)
     return model, cut_lineage(split)
 
 
@@ -156,7 +150,8 @@ def transform_new_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "transform_new_data")
     feed = tables.load_applications(spark, data_dir)
     model, _ = fit_features(feed)
-    incoming = tables.load_incoming(spark, data_dir).withColumn("_unseen", model.unseen_flag())
+    known = encode.vocabulary(feed, STRING_FEATURES)
+    incoming = encode.flag_unseen(tables.load_incoming(spark, data_dir), known, STRING_FEATURES, "_unseen")
     incoming.filter(F.col("_unseen")).drop("_unseen").write.mode("errorifexists").parquet(f"{out}/quarantined")
     cases = transform(incoming.filter(~F.col("_unseen")).drop("_unseen"), model)
     cases.write.mode("errorifexists").parquet(f"{out}/cases")

@@ -6,10 +6,9 @@ writes with exactly-once semantics:
 
 * stateless jobs (binning, scoring) append to a Parquet file sink, whose
   commit log lets readers see each micro-batch exactly once;
-* running counts keep their state in the checkpoint's state store and
-  upsert the changed keys of each micro-batch into an epoch-partitioned
-  table; a replayed micro-batch overwrites its own epoch, and readers take
-  the latest epoch per key.
+* running counts keep their state in the checkpoint's state store and write
+  the full count table of each micro-batch as its own epoch; a replayed
+  micro-batch overwrites its own epoch, and readers take the newest one.
 
 Restarting a job with the same output folder resumes from the checkpoint,
 neither losing nor repeating rows.  No watermark is set: late rows are
@@ -32,11 +31,11 @@ from bayesrisk.workspace import new_run_dir
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                 files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream (the folder may hold other tables)."""
+    """A table as a stream of its Parquet files, be it one file or a folder to which files are added."""
+    # A pattern, since a stream's plain path must be a folder.
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def _run_append(stream: DataFrame, out: str, available_now: bool = True) -> None:
@@ -47,21 +46,18 @@ def _run_append(stream: DataFrame, out: str, available_now: bool = True) -> None
     query.start().awaitTermination()
 
 
-def _run_upsert(stream: DataFrame, out: str, output_mode: str = "update") -> None:
-    table = f"{out}/table"
+def _run_counts(stream: DataFrame, out: str) -> None:
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/table/epoch={epoch}")
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
-
-    (stream.writeStream.outputMode(output_mode).foreachBatch(upsert)
+    (stream.writeStream.outputMode("complete").foreachBatch(write)
      .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of every key of an upserted table: the row of its latest epoch."""
-    df = spark.read.parquet(f"{out}/table")
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("_v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def read_latest(spark: SparkSession, out: str) -> DataFrame:
+    """The count table of the newest epoch; only its files are read."""
+    epochs = spark.read.parquet(f"{out}/table")
+    return epochs.filter(F.col("epoch") == epochs.agg(F.max("epoch")).first()[0]).drop("epoch")
 
 
 # ---------------------------------------------------------------------------
@@ -103,8 +99,8 @@ def stream_null_profile(spark: SparkSession, data_dir: str, out: str) -> DataFra
              for c in cols]
     long = stream.select(F.explode(F.array(*items)).alias("_e")).select("_e.column_name", "_e.m")
     counts = long.groupBy("column_name").agg(F.count("*").alias("rows"), F.sum("m").alias("missing"))
-    _run_upsert(counts, out)
-    latest = read_latest(spark, out, ["column_name"], ["rows", "missing"])
+    _run_counts(counts, out)
+    latest = read_latest(spark, out)
     total = latest.agg(F.max("rows").alias("rows"), F.sum("missing").alias("missing")).select(
         F.lit("__total__").alias("column_name"), "rows", "missing")
     return latest.unionByName(total).select("column_name", F.col("rows").cast("long"), F.col("missing").cast("long"))
@@ -119,8 +115,8 @@ def stream_outcome_balance(spark: SparkSession, data_dir: str, out: str) -> Data
     """Running counts of known fraud, non-fraud and unknown outcomes of incoming applications."""
     stream = read_stream(spark, data_dir, "incoming_applications", APPLICATION_SCHEMA)
     counts = stream.groupBy(F.col(LABEL).alias("label")).agg(F.count("*").alias("n"))
-    _run_upsert(counts, out)
-    latest = read_latest(spark, out, ["label"], ["n"])
+    _run_counts(counts, out)
+    latest = read_latest(spark, out)
     total = latest.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(1))
     return latest.withColumn("_k", F.lit(1)).join(total, "_k").select(
         "label", F.col("n").cast("long").alias("n"), (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct"))
@@ -136,12 +132,12 @@ def stream_family_counts(spark: SparkSession, data_dir: str, out: str, dag_name:
     dag = models.template_dag(spark, data_dir, dag_name)
     stream = network.node_frame(read_stream(spark, data_dir, "case_states", CASE_SCHEMA), CASE_NODES)
     counts = network.family_counts(stream, dag)
-    _run_upsert(counts, out)
-    return read_latest(spark, out, ["node", "parent_states", "state"], ["n"]).select(
+    _run_counts(counts, out)
+    return read_latest(spark, out).select(
         "node", "parent_states", "state", F.col("n").cast("long").alias("n"))
 
 
 def stream_family_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Template-network family counts kept current as cases arrive, upserted in a fresh folder."""
+    """Template-network family counts kept current as cases arrive, in a fresh folder."""
     return stream_family_counts(spark, data_dir, new_run_dir(spark, "stream_family_counts"))
 

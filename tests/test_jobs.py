@@ -65,8 +65,7 @@ def test_scoring_plan_broadcasts_the_model_and_runs_no_python(spark, sf_small):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    cases_side = scored._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in cases_side  # the pattern table is an aggregate; the cases are not shuffled
+    assert "Exchange hashpartitioning" not in plan  # the cases are not shuffled
 
 
 def test_validated_feed_has_no_nan(spark, odd_dir):
@@ -78,8 +77,11 @@ def test_validated_feed_has_no_nan(spark, odd_dir):
 
 
 def test_missing_label_column_fails(spark, sf_small):
-    with pytest.raises(ValueError):
-        tables.read_applications(spark, sf_small, "case_states", require_label=True)
+    folder = fresh(spark, "unlabelled")
+    tables.read_table(spark, sf_small, "account_applications").drop(LABEL).write.parquet(f"{folder}/account_applications.parquet")
+    with pytest.raises(ValueError, match=LABEL):
+        tables.read_applications(spark, folder, require_label=True)
+    assert tables.read_applications(spark, folder, require_label=False).filter(F.col(LABEL).isNotNull()).count() == 0
 
 
 def test_train_and_evaluate_laws(spark, sf_small):

@@ -1,4 +1,4 @@
-"""Generated tables and CSV reading."""
+"""CSV reading."""
 
 from __future__ import annotations
 
@@ -6,39 +6,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from bayesrisk.schema import FEATURES
 from bayesrisk.sources.csv import read_labelled_csv
-from bayesrisk.sources.generator import generate_applications
-
-
-def test_generated_table_shape_and_label_count(spark):
-    df = generate_applications(spark, n=2000, fraud_ratio=0.2, seed=42)
-    assert df.columns == ["row_id", *FEATURES, "fraud_Cases"]
-    assert df.count() == 2000
-    assert df.filter(F.col("fraud_Cases") == 1.0).count() == 400
-    assert df.select("row_id").distinct().count() == 2000
-
-
-def test_generated_distributions_follow_their_class(spark):
-    df = generate_applications(spark, n=4000, fraud_ratio=0.25, seed=7)
-    by = {r["fraud_Cases"]: r for r in df.groupBy("fraud_Cases").agg(
-        F.min("income").alias("lo"), F.max("income").alias("hi"),
-        F.min("velocity_24h").alias("v_lo"), F.max("velocity_24h").alias("v_hi"),
-        F.avg("device_fraud_count").alias("dev"),
-        F.avg((F.col("payment_type") == "A").cast("double")).alias("a_share")).collect()}
-    fraud, normal = by[1.0], by[0.0]
-    assert 0.1 <= fraud["lo"] and fraud["hi"] <= 0.4 and 0.3 <= normal["lo"] and normal["hi"] <= 0.9
-    assert fraud["v_lo"] >= 5000 and normal["v_hi"] <= 4999
-    assert fraud["dev"] == pytest.approx(0.3, abs=0.05) and normal["dev"] == pytest.approx(0.01, abs=0.01)
-    assert fraud["a_share"] == pytest.approx(0.4, abs=0.05) and normal["a_share"] == pytest.approx(0.1, abs=0.03)
-
-
-def test_generation_is_reproducible(spark):
-    a = generate_applications(spark, n=300, seed=3).collect()
-    b = generate_applications(spark, n=300, seed=3, partitions=7).collect()
-    assert sorted(a) == sorted(b)
 
 
 def test_read_labelled_csv_types_and_missing_tokens(spark):

@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts, exact for texts of any length.
 
-Ordinary text is cut at safe places and encoded in batches.  A long run that no
+Ordinary text is encoded word by word, each distinct word once.  A long run that no
 rule splits (base64, a pasted key, one endless word) is encoded as a tree: leaves
 of it are encoded in parallel and neighbours are joined by encoding a window
 around each joint again, widened until its outer tokens are the ones that both
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from bayesrisk.llm.text_arrays import by_bytes
 from bayesrisk.llm.token_counts import BATCH_BYTES, load_tokenizer, pieces, tokenizer_path
+from bayesrisk.llm.word_encoder import has_other_space, word_encoder
 from bayesrisk.sources.tables import read_table
 
 #: Characters of an unsplit run that one leaf of the tree holds.
@@ -84,15 +85,20 @@ def encode_unsplit(path: str, text: str, leaf: int = LEAF_CHARS) -> list[int]:
     return ids
 
 
-def encode_texts(path: str, texts: list[str], leaf: int = LEAF_CHARS) -> list[np.ndarray]:
-    """The ids of each text as unsigned 32-bit integers."""
-    cut = [pieces(t) for t in texts]
-    short = [p for ps in cut for p in ps if len(p) <= 2 * leaf]
-    encoded = iter(load_tokenizer(path).encode_batch_fast(short, add_special_tokens=False))
-    out = []
-    for ps in cut:
-        ids = [np.array(next(encoded).ids if len(p) <= 2 * leaf else encode_unsplit(path, p, leaf), np.uint32) for p in ps]
-        out.append(ids[0] if len(ids) == 1 else np.concatenate(ids))
+@cache
+def _unsplit(path: str):
+    return partial(encode_unsplit, path)
+
+
+def encode_texts(path: str, texts: pa.Array) -> list[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers; empty for null."""
+    ids, sizes = word_encoder(path, True, _unsplit(path)).encode(texts)
+    ends = np.cumsum([0, *sizes])
+    out = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
+    for i in np.flatnonzero(has_other_space(texts)).tolist():
+        parts = [load_tokenizer(path).encode(p, add_special_tokens=False).ids if len(p) <= 2 * LEAF_CHARS else encode_unsplit(path, p)
+                 for p in pieces(texts[i].as_py())]
+        out[i] = np.concatenate([np.array(p, "<u4") for p in parts]).tobytes()
     return out
 
 
@@ -110,9 +116,8 @@ def encode(docs: DataFrame, text_column: str = "text", tokenizer_file: str | Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_file or tokenizer_path("byte_bpe_50k.json")
         for batch in batches:
-            for part in by_bytes(batch, text_column, BATCH_BYTES):
-                ids = encode_texts(path, [t or "" for t in part.column(at).to_pylist()])
-                packed = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+            for part in by_bytes(batch, text_column):
+                packed = pa.array(encode_texts(path, part.column(at)), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, packed], names=[*part.schema.names, output])
 
     return rest.mapInArrow(run, T.StructType([*rest.schema.fields, T.StructField(output, T.BinaryType())]))

@@ -111,6 +111,13 @@ class Words:
         self.first = np.searchsorted(self.start, self.text_start)
         self.lower = lower
 
+    def widen(self) -> None:
+        """Let each word begin where the one before ends; white space at a text's end becomes a word."""
+        self.end = np.union1d(self.end, self.text_start[1:])
+        self.end = self.end[self.end > 0]
+        self.start = np.concatenate([[0], self.end[:-1]]) if len(self.end) else self.end
+        self.first = np.searchsorted(self.end, self.text_start, "right")
+
     def __len__(self) -> int:
         return len(self.start)
 

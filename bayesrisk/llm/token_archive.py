@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,75 +20,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bayesrisk.llm.range_coder import decode_blocks, encode_blocks
-from bayesrisk.llm.text_arrays import Words, by_bytes
-from bayesrisk.llm.token_counts import load_tokenizer, tokenizer_path
+from bayesrisk.llm.text_arrays import by_bytes
+from bayesrisk.llm.token_counts import tokenizer_path
+from bayesrisk.llm.word_encoder import word_encoder
 from bayesrisk.sources.tables import read_table
 from bayesrisk.workspace import new_run_dir
 
 #: Ids of a segment; a longer document makes a longer segment.
 SEGMENT_IDS = 4 << 20
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 2_000_000
 #: Id behind each document.
 END_ID = 2
 
 _ARCHIVE = "first_id long, doc_ids array<long>, n_tokens array<long>, blocks array<binary>, checksums array<long>"
 
 
-class WordEncoder:
-    """Ids of many texts for a vocabulary that drops white space.
-
-    Such a vocabulary encodes each word by itself, so every distinct word is
-    given to the tokenizer once and its ids are copied to all its occurrences.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        # Fingerprints in ascending order and the number of each word; word n has ids[start[n]:start[n + 1]].
-        self.prints, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.start, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, prints: np.ndarray, words: list[str]) -> None:
-        counts, ids = [], []
-        for low in range(0, len(words), 1000):
-            part = words[low:low + 1000]
-            encoded, = self.tokenizer.encode_batch([part], is_pretokenized=True, add_special_tokens=False)
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-            ids.append(np.array(encoded.ids, np.uint32))
-        at = np.searchsorted(self.prints, prints)
-        self.number = np.insert(self.number, at, len(self.prints) + np.arange(len(prints)))
-        self.prints = np.insert(self.prints, at, prints)
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(counts))])
-        self.ids = np.concatenate([self.ids, *ids])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text."""
-        words = Words(texts)
-        prints, where, which = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
-        if len(self.prints) > KNOWN_WORDS:
-            self._forget()
-        at = np.searchsorted(self.prints, prints)
-        new = np.ones(len(prints), bool)
-        inside = at < len(self.prints)
-        new[inside] = self.prints[at[inside]] != prints[inside]
-        if new.any():
-            data, first = words.data.tobytes(), where[new]
-            self._learn(prints[new], [data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())])
-        number = self.number[np.searchsorted(self.prints, prints)][which]
-        start, size = self.start[number], self.start[number + 1] - self.start[number]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        return self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], np.diff(ends[words.first])
-
-
-@cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, which keeps the words of earlier tasks."""
-    return WordEncoder(path)
-
-
 def _segments(tokenizer_file: str | None, end_id: int):
     def pack(docs: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         blocks = encode_blocks(np.concatenate(ids))
@@ -100,7 +44,7 @@ def _segments(tokenizer_file: str | None, end_id: int):
                                           names=["first_id", "doc_ids", "n_tokens", "blocks", "checksums"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file or tokenizer_path("word_bpe_49k.json"))
+        encoder = word_encoder(tokenizer_file or tokenizer_path("word_bpe_49k.json"), keep_space=False)
         docs, sizes, ids, held = [], [], [], 0
         for batch in batches:
             for part in by_bytes(batch, "text"):

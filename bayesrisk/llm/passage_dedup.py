@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bayesrisk.llm.scratch import Scratch
 from bayesrisk.llm.text_arrays import Phrases, TableWords, Words, by_bytes, windows
 from bayesrisk.sources.tables import read_table
 from bayesrisk.workspace import cut_lineage
@@ -198,28 +199,30 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
                          F.col("__key").alias("key"), F.col(text_column).alias("text"))
     long = lambda names: ", ".join(f"{n} long" for n in names.split())
 
-    # One row per stretch and shard, however many documents of the shard have it.
-    one = F.struct("id", "key", "at", "n", "shard")
-    stretches = cut_lineage(texts.mapInArrow(_find_stretches(size), long("anchor content shard id key at n")).groupBy(
-        "anchor", "content", "shard").agg(F.min(one).alias("one"), F.max("id").alias("last_id")))
-    contents = stretches.groupBy("anchor", "content").agg(F.min("one").alias("one"), F.max("last_id").alias("last_id"))
-    anchors = contents.groupBy("anchor").agg(
-        F.min("content").alias("low"), F.max("content").alias("high"),
-        F.min("one.id").alias("first"), F.max("one.id").alias("latest_first"), F.max("last_id").alias("last"),
-    ).filter("first < last").select("anchor", F.expr("low <> high AND first <> latest_first").alias("mixed"))
-    recurring = cut_lineage(contents.join(anchors, "anchor"))
-    repeated = recurring.filter(F.col("last_id") > F.col("one.id")).select("anchor", "content", F.col("one.id").alias("first_id"))
-    confirmed = stretches.join(repeated, ["anchor", "content"]).filter(F.col("last_id") > F.col("first_id"))
-
-    # Different stretches around one anchor may still share single passages.
-    chosen = recurring.filter("mixed").select("anchor", "one.*")
-    singles = cut_lineage(texts.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInArrow(
-        _compare_singly(size), long("anchor content shard id key at")))
-    first = singles.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("last_id > first_id")
-    confirmed_singly = singles.join(first.drop("last_id"), ["anchor", "content"]).filter(F.col("id") > F.col("first_id"))
-
-    passages = confirmed.select("shard", "one.key", "one.at", "one.n", "first_id").unionByName(
-        confirmed_singly.select("shard", "key", "at", F.lit(1).cast("long").alias("n"), "first_id"))
+    with Scratch(docs.sparkSession, "passages") as scratch:
+        # One row per stretch and shard, however many documents of the shard have it.
+        one = F.struct("id", "key", "at", "n", "shard")
+        stretches = scratch.keep(texts.mapInArrow(_find_stretches(size), long("anchor content shard id key at n")).groupBy(
+            "anchor", "content", "shard").agg(F.min(one).alias("one"), F.max("id").alias("last_id")))
+        contents = stretches.groupBy("anchor", "content").agg(F.min("one").alias("one"), F.max("last_id").alias("last_id"))
+        anchors = contents.groupBy("anchor").agg(
+            F.min("content").alias("low"), F.max("content").alias("high"),
+            F.min("one.id").alias("first"), F.max("one.id").alias("latest_first"), F.max("last_id").alias("last"),
+        ).filter("first < last").select("anchor", F.expr("low <> high AND first <> latest_first").alias("mixed"))
+        recurring = scratch.keep(contents.join(anchors, "anchor"))
+        repeated = recurring.filter(F.col("last_id") > F.col("one.id")).select("anchor", "content", F.col("one.id").alias("first_id"))
+        confirmed = stretches.join(repeated, ["anchor", "content"]).filter(F.col("last_id") > F.col("first_id"))
+
+        # Different stretches around one anchor may still share single passages.
+        chosen = recurring.filter("mixed").select("anchor", "one.*")
+        singles = scratch.keep(texts.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInArrow(
+            _compare_singly(size), long("anchor content shard id key at")))
+        first = singles.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("last_id > first_id")
+        confirmed_singly = singles.join(first.drop("last_id"), ["anchor", "content"]).filter(F.col("id") > F.col("first_id"))
+
+        passages = cut_lineage(confirmed.select("shard", "one.key", "one.at", "one.n", "first_id").unionByName(
+            confirmed_singly.select("shard", "key", "at", F.lit(1).cast("long").alias("n"), "first_id")))
+
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return keyed.groupBy("__shard").cogroup(passages.groupBy("shard")).applyInArrow(
         _remove(size, id_column, text_column, schema.names), schema)

@@ -8,7 +8,7 @@ never orders the whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayesrisk.functions import ratio_or_zero
@@ -86,9 +86,11 @@ def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
 
 def roc_auc_by(df: DataFrame, truth: str, score: str, by: str) -> DataFrame:
     """AUC per group ``by`` (few groups, each with few distinct scores)."""
-    hist = score_histogram(df, truth, score, [by])
-    from pyspark.sql import Window
+    return auc_by(score_histogram(df, truth, score, [by]), by)
 
+
+def auc_by(hist: DataFrame, by: str) -> DataFrame:
+    """AUC per group from positives (``pos``) and negatives (``neg``) per group and ``score``."""
     w = Window.partitionBy(by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     cum = hist.withColumn("cum_neg", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     agg = cum.groupBy(by).agg(

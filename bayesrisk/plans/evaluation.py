@@ -59,13 +59,16 @@ def split_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(sampling.train_test_split(cases, TEST_SIZE, SEED, ["row_id"]))
 
 
-def fit_on(split: DataFrame, dag: network.Dag, states: dict[str, list[str]], estimator: str,
-           ess: float = 5.0) -> inference.Network:
+def fit_on(split: DataFrame, dag: network.Dag, estimator: str, ess: float = 5.0) -> inference.Network:
+    """Fit the network on the training cases; nodes have the states that these hold."""
     train = network.node_frame(split.filter(F.col("split") == "train"), CASE_NODES)
+    states = network.collect_states(network.state_domains(train, list(dag)))
     cpts = network.fit_cpts(network.family_counts(train, dag), dag, states, estimator, ess=ess)
     return inference.Network(dag, states, cpts, estimator)
 
 
+RATES = ["tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "specificity", "roc_auc"]
+RATES_SCHEMA = "test_rows long, tn long, fp long, fn long, tp long, " + ", ".join(f"{c} double" for c in RATES[4:])
 PREDICTION_SCHEMA = "row_id long, y_true int, y_prob double, y_pred int"
 
 
@@ -86,9 +89,9 @@ def evaluate_on_test(split: DataFrame, net: inference.Network, out: str) -> Data
     return rec.withColumn("threshold", F.lit(threshold))
 
 
-def test_set_bdeu(split: DataFrame, dag: network.Dag) -> float:
-    """BDeu (ess 10) of the DAG on the test rows after mode filling."""
-    frame = score_frame(split.filter(F.col("split") == "test"))
+def split_bdeu(split: DataFrame, dag: network.Dag, part: str = "test") -> float:
+    """BDeu (ess 10) of the DAG on the train or test rows after mode filling."""
+    frame = score_frame(split.filter(F.col("split") == part))
     scorer = structure.FamilyScorer(network.joint_counts(frame, CASE_NODES), CASE_NODES, "bdeu", SCORE_ESS)
     value = scorer.dag_score({n: dag.get(n, []) for n in CASE_NODES})
     scorer.joint.unpersist()
@@ -105,15 +108,14 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, estimator: str, split
     out = out or new_run_dir(spark, f"train_and_evaluate_{estimator}")
     split = split if split is not None else split_cases(spark, data_dir)
     dag = models.template_dag(spark, data_dir)
-    states = network.collect_states(network.state_domains(network.node_frame(split, CASE_NODES), list(dag)))
-    net = fit_on(split, dag, states, estimator)
+    net = fit_on(split, dag, estimator)
     rec = evaluate_on_test(split, net, f"{out}/predictions")
     cols = ["test_rows", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "specificity",
             "roc_auc", "threshold"]
     schema = ("test_rows long, tn long, fp long, fn long, tp long, accuracy double, precision double, "
               "recall double, f1 double, specificity double, roc_auc double, threshold double")
     if estimator == "bayes":
-        rec = rec.withColumn("bdeu_score_test_set", F.lit(test_set_bdeu(split, dag)))
+        rec = rec.withColumn("bdeu_score_test_set", F.lit(split_bdeu(split, dag)))
         cols.append("bdeu_score_test_set")
         schema += ", bdeu_score_test_set double"
         model_store.save_network(net, f"{out}/model", cpt_counts=True)
@@ -143,6 +145,64 @@ def compare_estimators_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            "metric string, mle double, bayes double, difference double, better string")
 
 
+def compare_structures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The template network and one learned from the training cases, fitted and measured on one split.
+
+    Writes the learned edges, each network's test predictions and the comparison as JSON.
+    """
+    out = new_run_dir(spark, "compare_structures")
+    split = split_cases(spark, data_dir)
+    scorer = structure.FamilyScorer(network.joint_counts(score_frame(split.filter(F.col("split") == "train")), CASE_NODES),
+                                    CASE_NODES, "bdeu", SCORE_ESS)
+    learned, _ = structure.hill_climb(scorer, CASE_NODES)
+    scorer.joint.unpersist()
+    template = models.template_dag(spark, data_dir)
+    for name, found in (("template", template), ("learned", learned)):
+        dag = {n: found.get(n, []) for n in CASE_NODES}
+        edges = [(parent, child) for child, parents in dag.items() for parent in parents]
+        if name == "learned":
+            sinks.write_json(spark.createDataFrame(edges, "parent string, child string"), f"{out}/learned_edges", single_file=True)
+        record = evaluate_on_test(split, fit_on(split, dag, "bayes"), f"{out}/predictions/{name}")
+        sinks.write_json(record.select(
+            F.lit(name).alias("structure"), F.lit(len(edges)).alias("edges"), F.lit(split_bdeu(split, dag, "train")).alias("train_bdeu"),
+            F.lit(split_bdeu(split, dag)).alias("test_bdeu"), "test_rows", *RATES), f"{out}/comparison/structure={name}", single_file=True)
+    return sinks.read_json(spark, f"{out}/comparison", "structure string, edges long, train_bdeu double, test_bdeu double, " + RATES_SCHEMA).select(
+        "structure", "edges", "train_bdeu", "test_bdeu", "test_rows", *RATES)
+
+
+def backtest_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month but the first: fit on all earlier months' cases, score the month, report its metrics.
+
+    The cases are read once and counted per month and combination of states; every
+    fit and every metric works on these counts.  Months are UTC calendar months.
+    """
+    month = F.trunc(F.to_utc_timestamp("case_time", F.current_timezone()), "month").alias("month")
+    states = [F.col(n).cast("string").alias(n) for n in CASE_NODES]
+    counts = cut_lineage(tables.read_cases(spark, data_dir).filter(F.col("case_time").isNotNull())
+                         .groupBy(month, *states).agg(F.count("*").alias("n")))
+    dag = models.template_dag(spark, data_dir)
+    months = sorted(r["month"] for r in counts.select("month").distinct().collect())
+    columns = ["month", "train_rows", "prob", "pred", LABEL, "n"]
+    scored = spark.createDataFrame([], "month date, train_rows long, prob double, pred int, fraud_Cases string, n long")
+    for tested in months[1:]:
+        train, test = counts.filter(F.col("month") < F.lit(tested)), counts.filter(F.col("month") == F.lit(tested))
+        found = network.collect_states(network.state_domains(train, list(dag)))
+        if len(found.get(LABEL, [])) < 2:
+            result = test.withColumn("prob", F.lit(0.5)).withColumn("pred", F.lit(0))
+        else:
+            cpts = network.fit_cpts(network.family_counts(train, dag, weight="n"), dag, found, "bayes")
+            result = models.score_with(test, inference.Network(dag, found, cpts, "bayes"))
+        total = train.agg(F.sum("n").alias("train_rows"))
+        scored = scored.unionByName(result.join(F.broadcast(total)).select(columns))
+    y, p = F.col(LABEL) == "1", F.col("pred") == 1
+    scored = cut_lineage(scored.withColumn("pos", F.when(y, F.col("n")).otherwise(0)).withColumn("neg", F.col("n") - F.col("pos")))
+    rates = scored.groupBy("month", "train_rows").agg(
+        F.sum("n").alias("test_rows"), F.sum(F.when(~p, F.col("neg")).otherwise(0)).alias("tn"), F.sum(F.when(p, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~p, F.col("pos")).otherwise(0)).alias("fn"), F.sum(F.when(p, F.col("pos")).otherwise(0)).alias("tp"))
+    by_score = scored.groupBy("month", F.col("prob").alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return rates.select("*", *metrics.rate_columns(*map(F.col, ("tn", "fp", "fn", "tp")))).join(metrics.auc_by(by_score, "month"), "month")
+
+
 # ---------------------------------------------------------------------------
 # Prevalence sweep
 

@@ -1,168 +1,135 @@
 """End-to-end workflows: dataset preparation, feature preparation, transforming
 new applications, and learning plus evaluating a network.
 
-The feature preparation is fitted once (``fit``: a few aggregation jobs whose
-results are per-column statistics, vocabularies, a PCA basis and bin edges)
-and applied as one projection (``transform``), so new rows are encoded
-exactly like the training rows and a single row can be transformed.
+The feature preparation (:mod:`bayesrisk.operators.preparation`) is fitted once,
+saved with the network and applied to new rows exactly as to the training rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayesrisk.functions import as_double_missing
-from bayesrisk.operators import binning, encode, impute, inference, metrics, network, pca, profile, sampling, structure
+from bayesrisk.functions import adjust_probability
+from bayesrisk.operators import impute, inference, metrics, network, preparation, profile, sampling, structure
 from bayesrisk.plans import models
-from bayesrisk.schema import APPLICATION_SCHEMA, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
+from bayesrisk.plans.evaluation import RATES, RATES_SCHEMA
+from bayesrisk.schema import APPLICATION_SCHEMA, BIN_LABELS, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import model_store, sinks, tables
 from bayesrisk.workspace import cut_lineage, new_run_dir
 
 SEED = 42
 
 
-@dataclass
-class FeatureModel:
-    """Everything fitted by the feature preparation."""
-
-    modes: dict[str, str | None]
-    medians: dict[str, float | None]
-    ranges: dict[str, tuple]                 # scaled columns -> (min, max, divisor)
-    vocab: dict[str, list[str]]
-    encoded: list[tuple[str, str, str | None]] = field(default_factory=list)  # (name, source, category)
-    pca: pca.PcaModel | None = None
-    edges: binning.Edges | None = None
-    prefix: str = "PCA_"
-    first_index: int = 0
-
-    def encoded_exprs(self) -> list[Column]:
-        """Encoded features named ``_x0, _x1, ...`` (indicator names may clash by case)."""
-        out = []
-        for i, (_, src, cat) in enumerate(self.encoded):
-            if cat is None:
-                v = as_double_missing(F.col(src))
-                if self.medians.get(src) is not None:
-                    v = F.coalesce(v, F.lit(float(self.medians[src])))
-                if src in self.ranges:
-                    lo, _, div = self.ranges[src]
-                    v = (v - F.lit(float(lo))) / F.lit(float(div)) if lo is not None else v
-            else:
-                s = F.col(src)
-                if self.modes.get(src) is not None:
-                    s = F.coalesce(s, F.lit(self.modes[src]))
-                v = s.eqNullSafe(F.lit(cat)).cast("double")
-            out.append(v.alias(f"_x{i}"))
-        return out
-
-    def component_names(self) -> list[str]:
-        return [f"{self.prefix}{i + self.first_index}" for i in range(self.pca.k)] if self.pca else []
-
-
-def fit_encoding(df: DataFrame, scale_all: bool = False) -> FeatureModel:
-    """Modes, medians, roles, min-max ranges and vocabularies of the feed."""
-    modes = impute.column_modes(df, STRING_FEATURES)
-    medians = impute.column_medians(df, NUMERIC_FEATURES)
-    filled = impute.fill_medians(impute.fill_modes(df, STRING_FEATURES, modes), NUMERIC_FEATURES, medians)
-    if scale_all:
-        scaled = list(NUMERIC_FEATURES)
-    else:
-        roles = profile.collect_roles(profile.column_roles(filled, NUMERIC_FEATURES))
-        scaled = [c for c in NUMERIC_FEATURES if roles[c] == "numerical"]
-    ranges = encode.collect_ranges(encode.minmax_ranges(filled, scaled))
-    vocab = encode.collect_vocabulary(encode.vocabulary(filled, STRING_FEATURES))
-    encoded = [(c, c, None) for c in NUMERIC_FEATURES] + [(name, c, v) for c, v, name in encode.onehot_columns(vocab)]
-    return FeatureModel(modes, medians, ranges, vocab, encoded)
-
-
-def encoded_rows(df: DataFrame, model: FeatureModel) -> DataFrame:
-    label = F.col(LABEL) if LABEL in df.columns else F.lit(None).cast("double")
-    return df.select(ID, label.alias(LABEL), *model.encoded_exprs())
-
-
-def fit_features(feed: DataFrame, downsample_ratio: float | None = 2.0, n_components: int | None = None,
-                 scale_all: bool = False, prefix: str = "PCA_", first_index: int = 0,
-                 use_pca: bool = True) -> tuple[FeatureModel, DataFrame]:
-    """Fit the full preparation on the feed; returns the model and the discrete training rows.
-
-    Encoding statistics use every feed row; downsampling keeps all fraud rows
-    and two non-fraud rows per fraud row; PCA and the bin edges are fitted on
-    the balanced rows.
-    """
-    model = fit_encoding(feed, scale_all)
-    model.prefix, model.first_index = prefix, first_index
-    enc = encoded_rows(feed, model)
-    if downsample_ratio is not None:
-        enc = sampling.downsample(enc, LABEL, downsample_ratio, SEED)
-    else:
-        enc = enc.filter(F.col(LABEL).isin(0.0, 1.0))
-    enc = cut_lineage(enc)
-    xcols = [f"_x{i}" for i in range(len(model.encoded))]
-    if use_pca:
-        model.pca = pca.fit_pca(enc, xcols, n_components=n_components)
-        reduced = pca.project(enc, model.pca, prefix=prefix, keep=[ID, LABEL])
-        reduced = reduced.select(ID, LABEL, *[F.col(f"{prefix}{i}").alias(n) for i, n in enumerate(model.component_names())])
-        names = model.component_names()
-    else:
-        reduced = enc.select(ID, LABEL, *[F.col(x).alias(name) for x, (name, _, _) in zip(xcols, model.encoded)])
-        names = [name for name, _, _ in model.encoded]
-    model.edges = binning.fit_edges(reduced, names)
-    cases = binning.apply_edges(reduced, model.edges).withColumn(LABEL, F.col(LABEL).cast("int"))
-    return model, cases
-
-
-def transform(df: DataFrame, model: FeatureModel) -> DataFrame:
-    """Apply a fitted preparation to new rows: one projection, no shuffle."""
-    enc = encoded_rows(df, model)
-    xcols = [f"_x{i}" for i in range(len(model.encoded))]
-    if model.pca is not None:
-        reduced = pca.project(enc, model.pca, prefix="_c", keep=[ID, LABEL])
-        reduced = reduced.select(ID, LABEL, *[F.col(f"_c{i}").alias(n) for i, n in enumerate(model.component_names())])
-    else:
-        reduced = enc.select(ID, LABEL, *[F.col(x).alias(name) for x, (name, _, _) in zip(xcols, model.encoded)])
-    return binning.apply_edges(reduced, model.edges)
-
-
-def prepare_cases(spark: SparkSession, data_dir: str, **kwargs) -> tuple[FeatureModel, DataFrame]:
+def prepare_cases(spark: SparkSession, data_dir: str, **options) -> tuple[preparation.Preparation, DataFrame]:
     """Prepared discrete cases of the feed with a seeded 20% test split."""
-    feed = tables.load_applications(spark, data_dir)
-    model, cases = fit_features(feed, **kwargs)
-    split = sampling.train_test_split(cases, 0.2, SEED)
-    return model, cut_lineage(split)
+    fitted, cases = preparation.fit(tables.load_applications(spark, data_dir), seed=SEED, **options)
+    return fitted, cut_lineage(sampling.train_test_split(cases, 0.2, SEED))
 
 
 def prepare_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit roles, scaling, one-hot, downsampling, PCA and bins on the feed; discrete train and test cases."""
-    model, split = prepare_cases(spark, data_dir)
-    return split.select(ID, "split", *model.component_names(), LABEL)
+    fitted, split = prepare_cases(spark, data_dir)
+    return split.select(ID, "split", *fitted.components, LABEL)
 
 
 def prepare_features_fixed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older fixed form on the feed: named categoricals, every number scaled, ratio 2, seven components."""
-    model, split = prepare_cases(spark, data_dir, n_components=7, scale_all=True, first_index=1)
-    return split.select(ID, "split", *model.component_names(), LABEL)
+    fitted, split = prepare_cases(spark, data_dir, n_components=7, scale_all=True, first=1)
+    return split.select(ID, "split", *fitted.components, LABEL)
+
+
+def write_known(rows: DataFrame, path: str) -> DataFrame:
+    """Write prepared rows with a category that was never fitted to ``path``; returns the others."""
+    rows = cut_lineage(rows)
+    rows.filter("_unseen").drop("_unseen").write.parquet(path)
+    return rows.filter("NOT _unseen").drop("_unseen")
 
 
 def transform_new_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the preparation fitted on the feed to incoming applications; unseen categories are quarantined."""
     out = new_run_dir(spark, "transform_new_data")
-    feed = tables.load_applications(spark, data_dir)
-    model, _ = fit_features(feed)
-    known = encode.vocabulary(feed, STRING_FEATURES)
-    incoming = encode.flag_unseen(tables.load_incoming(spark, data_dir), known, STRING_FEATURES, "_unseen")
-    incoming.filter(F.col("_unseen")).drop("_unseen").write.mode("errorifexists").parquet(f"{out}/quarantined")
-    cases = transform(incoming.filter(~F.col("_unseen")).drop("_unseen"), model)
-    cases.write.mode("errorifexists").parquet(f"{out}/cases")
+    fitted, _ = preparation.fit(tables.load_applications(spark, data_dir), seed=SEED)
+    known = write_known(preparation.apply(tables.load_incoming(spark, data_dir), fitted), f"{out}/quarantined")
+    known.select(ID, LABEL, *fitted.components).write.parquet(f"{out}/cases")
     return spark.read.parquet(f"{out}/cases")
 
 
+def fit_label(cases: DataFrame, components: list[str], estimator: str) -> inference.Network:
+    """A network in which every component is a parent of the label, fitted on binned cases."""
+    dag = {**{c: [] for c in components}, LABEL: sorted(components)}
+    states = {**{c: sorted(BIN_LABELS) for c in components}, LABEL: ["0", "1"]}
+    counts = network.family_counts(network.node_frame(cases, list(dag)), dag)
+    return inference.Network(dag, states, network.fit_cpts(counts, dag, states, estimator), estimator)
+
+
+def save_scoring_model(feed: DataFrame, path: str) -> None:
+    """Fit the preparation and the label's network on labelled applications and save both below ``path``."""
+    fitted, cases = preparation.fit(feed, seed=SEED)
+    preparation.save(fitted, f"{path}/preparation")
+    model_store.save_network(fit_label(cases, fitted.components, "bayes"), f"{path}/network", cpt_counts=True)
+
+
+def score_with_saved(incoming: DataFrame, path: str, out: str, refuse_unseen: bool = False) -> DataFrame:
+    """Score applications from a saved model alone and write the decisions below ``out``.
+
+    Rows with a category that was never fitted go to ``quarantined``; with
+    ``refuse_unseen`` they stop the batch with a ``ValueError`` instead.
+    """
+    spark = incoming.sparkSession
+    fitted = preparation.load(spark, f"{path}/preparation")
+    known = write_known(preparation.apply(incoming, fitted, refuse_unseen), f"{out}/quarantined")
+    fraud = F.col("state") == "1"
+    # At most three states to the power of ten components.
+    table = F.broadcast(model_store.read_cpt_table(spark, f"{path}/network").filter(F.col("node") == LABEL).groupBy("parent_states").agg(
+        F.sum("n").alias("support"), F.sum(F.when(fraud, F.col("n"))).alias("support_frauds"), F.max(F.when(fraud, F.col("prob"))).alias("raw")))
+    none = F.lit(0).cast("long")
+    prob = adjust_probability(F.coalesce("raw", F.lit(0.5)))
+    scored = known.withColumn("parent_states", F.array(*sorted(fitted.components))).join(table, "parent_states", "left").select(
+        ID, F.array(*fitted.components).alias("states"), F.coalesce("support", none).alias("support"),
+        F.coalesce("support_frauds", none).alias("support_frauds"), prob.alias("prob"),
+        (prob >= models.BAYES_THRESHOLD).cast("int").alias("pred"))
+    scored.write.parquet(f"{out}/decisions")
+    return spark.read.parquet(f"{out}/decisions")
+
+
+def score_with_saved_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save everything fitted on the feed, then score incoming applications from the saved tables, as a daily run does."""
+    out = new_run_dir(spark, "score_with_saved_preparation")
+    save_scoring_model(tables.load_applications(spark, data_dir), f"{out}/model")
+    return score_with_saved(tables.load_incoming(spark, data_dir), f"{out}/model", out)
+
+
+def train_both_estimators(feed: DataFrame) -> DataFrame:
+    """Prepare labelled applications, fit both estimators on one split and report each one's test metrics.
+
+    Saves both networks, and writes each record and the differences (bayes minus mle) as JSON.
+    """
+    spark = feed.sparkSession
+    out = new_run_dir(spark, "train_both_estimators")
+    fitted, cases = preparation.fit(feed, seed=SEED)
+    preparation.save(fitted, f"{out}/preparation")
+    split = cut_lineage(sampling.train_test_split(cases, 0.2, SEED))
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    schema = f"estimator string, train_rows long, {RATES_SCHEMA}, threshold double"
+    for estimator, threshold in (("mle", models.MLE_THRESHOLD), ("bayes", models.BAYES_THRESHOLD)):
+        net = fit_label(train, fitted.components, estimator)
+        model_store.save_network(net, f"{out}/{estimator}", cpt_counts=True)
+        record = metrics.metrics_record(models.score_with(test, net, fitted.components), LABEL, "pred", "prob")
+        sinks.write_json(record.select(F.lit(train.count()).alias("train_rows"), F.col("rows").alias("test_rows"), *RATES,
+                                       F.lit(threshold).alias("threshold")), f"{out}/metrics/estimator={estimator}", single_file=True)
+    records = sinks.read_json(spark, f"{out}/metrics", schema).select("estimator", "train_rows", "test_rows", *RATES, "threshold")
+    mle, bayes = (records.filter(F.col("estimator") == e) for e in ("mle", "bayes"))
+    sinks.write_json(metrics.compare_metric_rows(mle, bayes).orderBy("_order").drop("_order"), f"{out}/comparison", single_file=True)
+    return records
+
+
 def learn_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the feed, learn a network on training cases, fit BDeu CPTs, evaluate on test cases, save all."""
     out = new_run_dir(spark, "learn_and_evaluate")
-    model, split = prepare_cases(spark, data_dir)
-    nodes = model.component_names() + [LABEL]
+    fitted, split = prepare_cases(spark, data_dir)
+    preparation.save(fitted, f"{out}/preparation")
+    nodes = fitted.components + [LABEL]
     train = network.node_frame(split.filter(F.col("split") == "train"), nodes)
     scorer = structure.FamilyScorer(network.joint_counts(network.fill_with_modes(train, nodes), nodes), nodes)
     dag, trace = structure.hill_climb(scorer, nodes)
@@ -172,9 +139,7 @@ def learn_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     net = inference.Network(dag, states, cpts, "bayes")
     model_store.save_network(net, f"{out}/model")
     test = split.filter(F.col("split") == "test")
-    scored = inference.posterior(test, net, LABEL, model.component_names(), prob_col="raw_prob")
-    from bayesrisk.functions import adjust_probability
-
+    scored = inference.posterior(test, net, LABEL, fitted.components, prob_col="raw_prob")
     scored = scored.withColumn("prob", adjust_probability(F.col("raw_prob")))
     scored = scored.withColumn("pred", (F.col("prob") >= F.lit(models.BAYES_THRESHOLD)).cast("int"))
     preds = scored.select(ID, F.col(LABEL).cast("int").alias("y_true"), F.col("prob").alias("y_prob"),

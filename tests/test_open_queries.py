@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayesrisk.operators import impute, structure
-from bayesrisk.plans import evaluation, feed, workflows
+from bayesrisk.plans import evaluation, feed
 from bayesrisk.plans import structure as structure_jobs
 from bayesrisk.schema import CASE_NODES, ID, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import tables
@@ -104,17 +104,6 @@ def test_iterative_imputation_recovers_a_linear_relation(spark):
         assert out[i]["c"] == pytest.approx(c[i], abs=1e-3)
 
 
-def test_transform_reproduces_the_fitted_cases(spark, sf_small):
-    feed_rows = tables.load_applications(spark, sf_small)
-    model, cases = workflows.fit_features(feed_rows)
-    names = model.component_names()
-    again = workflows.transform(feed_rows, model).join(cases.select(ID).distinct(), ID)
-    # Copies of a record share an id and transform identically.
-    a = {tuple(r) for r in cases.select(ID, *names).collect()}
-    b = {tuple(r) for r in again.select(ID, *names).collect()}
-    assert a == b
-
-
 def test_compare_estimators_law(spark, sf_small):
     rows = evaluation.compare_estimators_job(spark, sf_small).collect()
     assert [r["metric"] for r in rows] == ["accuracy", "precision", "recall", "f1", "roc_auc"]

@@ -5,7 +5,10 @@ that an item reaches against its own text.  Every passage of every document is a
 query.  As in block-max WAND, items are grouped into blocks whose largest impact per
 word is known; a block is scored in full only where these maxima could add up to the
 threshold, so all items above it are found.  A hit counts as a leak when the item's
-question and its answer both recur in the document's words around the passage.
+question and its answer both recur in the document's words around the passage: as
+phrases anywhere in them, or word by word in the place that the rest of the item gives.
+
+Words are compared without case and punctuation.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +28,14 @@ from bayesrisk.sources.tables import read_table
 
 #: Share of an item's own score from which a passage is looked at.
 MIN_SCORE = 0.5
-#: Share of a question's and of an answer's phrases that must recur.
+#: Share of a question's and of an answer's phrases, or of their words in place, that must recur.
 MIN_OVERLAP = 0.6
 #: Words of those phrases.
 PHRASE_WORDS = 5
+#: Words by which a question or an answer may be off its place.
+MAX_SHIFT = 3
+#: White space and punctuation beyond ASCII.
+MARKS = r"[\x{A0}-\x{A9}\x{AB}-\x{B4}\x{B6}-\x{B9}\x{BB}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}]"
 #: Shorter items cannot be told from ordinary text and are left out.
 MIN_ITEM_WORDS = 8
 #: Items per block of the index.
@@ -48,10 +56,38 @@ def split_item(text: str) -> tuple[str, str]:
     return (text.strip()[:end.end()], text.strip()[end.end():]) if end else (text, "")
 
 
+def bare_words(texts: pa.Array) -> Words:
+    """The words of lower-cased texts, without punctuation."""
+    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), MARKS, " "), letters=True)
+
+
+def shares_in_place(question: np.ndarray, answer: np.ndarray, words: np.ndarray) -> tuple[float, float]:
+    """Which shares of a question's and its answer's words stand in ``words`` where most of the item's word pairs do."""
+    item = np.concatenate([question, answer])
+    if min(len(item), len(words)) < 2:
+        return 0.0, 0.0
+    pairs = lambda w: Phrases(w).between(np.arange(len(w) - 1), np.arange(2, len(w) + 1))
+    known, first = np.unique(pairs(words), return_index=True)
+    wanted = pairs(item)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    starts, votes = np.unique((first[at] - np.arange(len(wanted)))[known[at] == wanted], return_counts=True)
+    if not len(starts):
+        return 0.0, 0.0
+
+    def share(part: np.ndarray, start: int) -> float:
+        place = start + np.arange(len(part))
+        inside = (place >= 0) & (place < len(words))
+        return float((inside & (words[np.clip(place, 0, len(words) - 1)] == part)).mean()) if len(part) else 1.0
+
+    start, shifts = starts[votes.argmax()], range(-MAX_SHIFT, MAX_SHIFT + 1)
+    return max(share(question, start + s) for s in shifts), max(share(answer, start + len(question) + s) for s in shifts)
+
+
 class PartPhrases:
     """The distinct phrases of a question or an answer; a short one is a single phrase."""
 
     def __init__(self, words: np.ndarray):
+        self.words = words
         self.size = min(PHRASE_WORDS, len(words))
         self.prints = self._of(words)
 
@@ -68,7 +104,7 @@ class ItemIndex:
     """BM25 impacts of a bounded number of items, with the maxima of each block."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        prints = lambda texts: [w.fingerprints() for w in (Words(pa.array([t]), lower=True) for t in texts)]
+        prints = lambda texts: [bare_words(pa.array([t])).fingerprints() for t in texts]
         words = prints([t for _, t in items])
         self.ids = [i for i, _ in items]
         parts = [split_item(t) for _, t in items]
@@ -119,7 +155,7 @@ class ItemIndex:
 
 def leaks_in(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
     """The items found in each text, best passage first; a passage is twice as long as the longest item."""
-    words = Words(texts, lower=True)
+    words = bare_words(texts)
     prints, half = words.fingerprints(), max(50, index.longest)
     halves = -(-words.counts() // half)
     offset = np.concatenate([[0], np.cumsum(np.maximum(halves, 1))])
@@ -133,7 +169,8 @@ def leaks_in(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
         doc = int(np.searchsorted(offset, p, "right")) - 1
         begin = words.first[doc] + (p - offset[doc]) * half
         around = prints[max(words.first[doc], begin - half):min(words.first[doc + 1], begin + 3 * half)]
-        overlaps = index.questions[i].share_in(around), index.answers[i].share_in(around)
+        question, answer = index.questions[i], index.answers[i]
+        overlaps = tuple(map(max, (question.share_in(around), answer.share_in(around)), shares_in_place(question.words, answer.words, around)))
         if min(overlaps) >= MIN_OVERLAP and score > best.get((doc, i), {"score": 0})["score"]:
             best[doc, i] = {"item_id": index.ids[i], "score": score, "question_overlap": overlaps[0], "answer_overlap": overlaps[1]}
     out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -145,8 +182,8 @@ def leaks_in(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", output: str = "leaks") -> DataFrame:
     """Add the benchmark items that each document contains, as an array; all rows and columns stay.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Upper and lower case A-Z are
-    alike.  Items that are null or shorter than ``MIN_ITEM_WORDS`` are left out,
+    ``benchmark`` has ``item_id`` and ``text``.  Upper and lower case are alike, and
+    punctuation does not count.  Items that are null or shorter than ``MIN_ITEM_WORDS`` are left out,
     items with equal texts are all reported, and null or empty documents contain
     none.  Indexes hold at most ``INDEX_ITEMS`` items each; a larger benchmark adds
     further passes over the rows in the same stage.

@@ -171,6 +171,15 @@ def test_benchmark_items_are_found(spark, docs, none):
     assert decontamination.find_leaks(none, items).collect() == []
 
 
+def test_short_parts_of_items_are_found_despite_marks_and_changes(spark):
+    question, answer = " ".join(f"q{i}" for i in range(20)) + ".", "That is v1 v2 v3."
+    texts = [f"{question} {answer}%%% tail", f"«{question}» {answer.upper()}!!", f"{question} {answer.replace('v1', 'changed')} tail", f"{question} {answer.replace('v1', 'v1 so')}",
+             f"{question} That is another end.", f"is v3 v1 that v2 {question}", answer]  # all made up for the test
+    items = spark.createDataFrame([(1, f"{question} {answer}")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert [i for i, r in sorted(by_id(found).items()) if r["leaks"]] == [0, 1, 2, 3]
+
+
 def test_archive_round_trip(spark, docs, none, tmp_path):
     tokenizer, at = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), 0
     token_archive.write_archive(docs.dropDuplicates(["doc_id"]), f"{tmp_path}/a")

@@ -8,13 +8,15 @@ threshold, so all items above it are found.  A hit counts as a leak when the ite
 question and its answer both recur in the document's words around the passage: as
 phrases anywhere in them, or word by word in the place that the rest of the item gives.
 
-Words are compared without case and punctuation.
+Words are compared without case and punctuation.  Items of a few words have no parts
+worth weighing and are found where all their words follow each other.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ PHRASE_WORDS = 5
 MAX_SHIFT = 3
 #: White space and punctuation beyond ASCII.
 MARKS = r"[\x{A0}-\x{A9}\x{AB}-\x{B4}\x{B6}-\x{B9}\x{BB}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}]"
-#: Shorter items cannot be told from ordinary text and are left out.
+#: Shorter items must recur as a whole, as one run of words.
 MIN_ITEM_WORDS = 8
 #: Items per block of the index.
 BLOCK_ITEMS = 4
@@ -153,10 +155,32 @@ class ItemIndex:
                 yield int(passage[start[p]]), int(block * BLOCK_ITEMS + i), float(scores[i])
 
 
-def leaks_in(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
+class ShortItems:
+    """Items of a few words each, by their number of words and the fingerprint of the whole."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.ids: dict[int, dict[int, list[int]]] = {}
+        for i, words in items:
+            whole = Phrases(words).between(np.array([0]), np.array([len(words)]))[0]
+            self.ids.setdefault(len(words), {}).setdefault(int(whole), []).append(i)
+
+    def leaks_in(self, words: Words, prints: np.ndarray) -> list[list[dict]]:
+        """The items found in each text."""
+        out: list[list[dict]] = [[] for _ in range(len(words.first) - 1)]
+        phrases = Phrases(prints)
+        for size, ids in self.ids.items():
+            at = windows(words.first, size)
+            runs = phrases.between(at, at + size)
+            same = np.isin(runs, np.array(list(ids), np.uint64))
+            text = np.searchsorted(words.first, at[same], "right") - 1
+            for doc, run in sorted(set(zip(text.tolist(), runs[same].tolist()))):
+                out[doc] += [{"item_id": i, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0} for i in ids[run]]
+        return out
+
+
+def leaks_in(index: ItemIndex, words: Words, prints: np.ndarray) -> list[list[dict]]:
     """The items found in each text, best passage first; a passage is twice as long as the longest item."""
-    words = bare_words(texts)
-    prints, half = words.fingerprints(), max(50, index.longest)
+    half = max(50, index.longest)
     halves = -(-words.counts() // half)
     offset = np.concatenate([[0], np.cumsum(np.maximum(halves, 1))])
     at, term = index.terms(prints)
@@ -173,7 +197,7 @@ def leaks_in(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
         overlaps = tuple(map(max, (question.share_in(around), answer.share_in(around)), shares_in_place(question.words, answer.words, around)))
         if min(overlaps) >= MIN_OVERLAP and score > best.get((doc, i), {"score": 0})["score"]:
             best[doc, i] = {"item_id": index.ids[i], "score": score, "question_overlap": overlaps[0], "answer_overlap": overlaps[1]}
-    out: list[list[dict]] = [[] for _ in range(len(texts))]
+    out: list[list[dict]] = [[] for _ in range(len(words.first) - 1)]
     for (doc, _), leak in sorted(best.items(), key=lambda x: -x[1]["score"]):
         out[doc].append(leak)
     return out
@@ -183,26 +207,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     """Add the benchmark items that each document contains, as an array; all rows and columns stay.
 
     ``benchmark`` has ``item_id`` and ``text``.  Upper and lower case are alike, and
-    punctuation does not count.  Items that are null or shorter than ``MIN_ITEM_WORDS`` are left out,
-    items with equal texts are all reported, and null or empty documents contain
-    none.  Indexes hold at most ``INDEX_ITEMS`` items each; a larger benchmark adds
+    punctuation does not count.  Items shorter than ``MIN_ITEM_WORDS`` are found
+    as a whole only, so an item of one word is in every document with that word.
+    Items without any word are left out, items with equal texts are all reported,
+    and null or empty documents contain none.  Indexes hold at most ``INDEX_ITEMS`` items each; a larger benchmark adds
     further passes over the rows in the same stage.
     """
     rest = docs.drop(output)
     at = rest.columns.index(text_column)
-    items = benchmark.filter(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")) >= MIN_ITEM_WORDS)
+    items = benchmark.filter("text IS NOT NULL")
     parts = items.count() // INDEX_ITEMS + 1
     found = rest.withColumn(output, F.array().cast(LEAKS))
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select(F.col("item_id").cast("long"), "text").collect()
-        if not rows:
+        words = [bare_words(pa.array([r["text"]])).fingerprints() for r in rows]
+        long = [tuple(r) for r, w in zip(rows, words) if len(w) >= MIN_ITEM_WORDS]
+        short = [(r["item_id"], w) for r, w in zip(rows, words) if 0 < len(w) < MIN_ITEM_WORDS]
+        searches = ([partial(leaks_in, ItemIndex(long))] if long else []) + ([ShortItems(short).leaks_in] if short else [])
+        if not searches:
             continue
-        index = ItemIndex([tuple(r) for r in rows])
 
-        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], searches=searches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in by_bytes(batch, text_column):
-                    leaks = [a + b for a, b in zip(piece.column(-1).to_pylist(), leaks_in(index, piece.column(at)))]
+                    words = bare_words(piece.column(at))
+                    prints = words.fingerprints()
+                    found = [search(words, prints) for search in searches]
+                    leaks = [sum(parts, []) for parts in zip(piece.column(-1).to_pylist(), *found)]
                     yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(leaks, piece.schema.types[-1])], schema=piece.schema)
 
         found = found.mapInArrow(run, found.schema)

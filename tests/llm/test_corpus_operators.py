@@ -180,6 +180,13 @@ def test_short_parts_of_items_are_found_despite_marks_and_changes(spark):
     assert [i for i, r in sorted(by_id(found).items()) if r["leaks"]] == [0, 1, 2, 3]
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    items = spark.createDataFrame([(1, "Who wrote Emma? Jane Austen."), (2, "who wrote emma jane austen"), (3, "?!"), (4, "Oslo")], "item_id long, text string")
+    texts = ["So: WHO wrote 'Emma'?\nJane Austen!", "Who wrote Emma? Not Jane Austen.", "Who wrote Emma? Jane", "Austen", None, "in Oslo, Oslo"]
+    found = by_id(decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items))
+    assert [[x["item_id"] for x in found[i]["leaks"]] for i in range(6)] == [[1, 2], [], [], [], [], [4]]
+
+
 def test_archive_round_trip(spark, docs, none, tmp_path):
     tokenizer, at = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), 0
     token_archive.write_archive(docs.dropDuplicates(["doc_id"]), f"{tmp_path}/a")

@@ -82,6 +82,11 @@ def text_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
             .drop("_counts"))
 
 
+def fails_alone() -> Column:
+    """Whether the counts of :func:`text_counts` belong to a very short text or one that mostly repeats itself."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def site_verdicts(checked: DataFrame, site_column: str, failed_column: str = "base_failed",
                   max_rate: float = MAX_SITE_RATE) -> DataFrame:
     """One row per site: documents, failures, shrunken failure rate and ``site_rejected``.
@@ -116,8 +121,7 @@ def check_documents(docs: DataFrame, site_column: str = "source", text_column: s
     shared checkpoint folder while sites are judged.
     """
     counted = text_counts(docs.select(F.col(id_column), F.col(site_column).alias("site"), F.col(text_column).alias("_text")), "_text")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    counted = cut_lineage(counted.drop("_text").withColumn("base_failed", failed))
+    counted = cut_lineage(counted.drop("_text").withColumn("base_failed", fails_alone()))
     verdicts = site_verdicts(counted, "site").select(F.col("site").alias("_site"), "site_rejected")
     return counted.join(verdicts, F.col("site").eqNullSafe(F.col("_site")), "left").withColumn(
         "kept", ~F.col("base_failed") & ~F.col("site_rejected")).drop("_site", "site_rejected")

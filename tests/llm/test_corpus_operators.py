@@ -229,6 +229,20 @@ def test_url_verdicts(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
 
 
+def test_templates_judge_pages_without_a_rule(spark, tmp_path):
+    good = "<html><head><title>x</title></head><body><p>" + " ".join(f"w{i}" for i in range(60)) + "</p></body></html>"
+    bad = "<html><body><script>" + "var x; " * 50 + "</script><p>Buy <b>now</b></p></body></html>"
+    pages = [(f"https://a.org/{part}/{i}", html) for i in range(40) for part, html in (("shop", bad), ("news", good), ("new", None))]
+    pages += [(f"https://b.net/{part}/{i}", html) for i in range(4) for part, html in (("de", good), ("fr", bad))]
+    pages += [(f"https://b.net/{part}/{i}", bad) for i in range(40) for part in ("es",)]
+    spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = url_templates.page_verdicts(spark, str(tmp_path)).collect()
+    verdicts = {(r["host"], r["path"].split("/")[1], r["verdict"], r["purity"] is None) for r in got}
+    assert len(got) == len(pages) and verdicts == {
+        ("a.org", "shop", "block", False), ("a.org", "news", "allow", False), ("a.org", "new", "allow", True),
+        ("b.net", "de", "allow", False), ("b.net", "fr", "block", False), ("b.net", "es", "block", False)}
+
+
 def test_classifier_generalises_to_held_out_documents(spark, docs, none):
     rng = random.Random(2)
     row = lambda i: (i, " ".join(["idiot"] * (i % 4 == 0) + [f"w{rng.randint(0, 200)}" for _ in range(60)]), "en", f"s{i % 7}")

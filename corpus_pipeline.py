@@ -7,7 +7,9 @@ read again, so that a lost executor costs one stage at most.  Stages keep the
 columns of ``documents``; the last one adds the token ids.
 
 Null and empty texts leave in the first stage, empty tables pass through all
-of them, and further columns of ``documents`` are carried along.
+of them, and further columns of ``documents`` are carried along.  Rows without
+a ``doc_id`` and different texts with the same one are documents of their own;
+rows that repeat both id and text are one document.
 """
 
 from __future__ import annotations
@@ -21,23 +23,43 @@ from bayesrisk.llm.near_duplicates import near_duplicate_classes
 from bayesrisk.llm.passage_dedup import remove_repeats
 from bayesrisk.llm.quality_rules import check_documents
 from bayesrisk.sources.tables import read_table
-from bayesrisk.workspace import new_run_dir
+from bayesrisk.workspace import cut_lineage, new_run_dir
+
+
+def add_document_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, an integer per document: its id, where that is its own.
+
+    Documents without an id, and all but one of the texts that share an id, get
+    numbers from 2**62, behind the ids, made from their id and text.
+    """
+    content = F.xxhash64("text")
+    shared = cut_lineage(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(content).alias("_first"), F.max(content).alias("_last")).filter("_first < _last").drop("_last"))
+    if shared.isEmpty():
+        own, keyed = F.col("doc_id").isNotNull(), docs
+    else:
+        own, keyed = F.col("doc_id").isNotNull() & (content == F.coalesce("_first", content)), docs.join(shared, "doc_id", "left")
+    behind = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    return keyed.withColumn("_key", F.when(own, F.col("doc_id").cast("long")).otherwise(behind)).select(*docs.columns, "_key")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose source does."""
-    return docs.join(check_documents(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text", "source"))  # rows that agree in these get the same verdict
+    kept = check_documents(keyed, id_column="_key").filter("kept").select("_key")
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    first = near_duplicate_classes(docs).filter("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = add_document_key(docs)
+    first = near_duplicate_classes(keyed, id_column="_key").filter("kept").select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; every document stays."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(add_document_key(docs), id_column="_key")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -14,4 +14,7 @@ the library imports this sub-package.
 * ``token_archive``     -- range-coded token-id tables.
 * ``quality_rules``     -- per-document rules and verdicts per site.
 * ``decontamination``   -- finds benchmark items inside documents.
+* ``secret_scan``       -- finds credentials, scanning each content and rule once.
+* ``prefix_trie``       -- distinct beginnings of conversations that branch off from each other.
+* ``periodic_runs``     -- finds and cuts words that keep repeating in a cycle.
 """

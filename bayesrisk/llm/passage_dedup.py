@@ -137,20 +137,6 @@ def _automaton(shard: _Shard, words: np.ndarray, passages: pa.Table, size: int):
     return automaton
 
 
-def _cut(words: Words, i: int, gone: np.ndarray) -> bytes:
-    """Text i without the words that ``gone`` marks, each with the white space behind it."""
-    a, b = words.first[i], words.first[i + 1]
-    low, high = words.text_start[i], words.text_start[i + 1]
-    edge = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-    starts = np.append(words.start[a:b], high)
-    out, at = [], low
-    for begin, end in zip(edge[::2], edge[1::2]):
-        out.append(words.data[at:starts[begin]].tobytes())
-        at = starts[end]
-    out.append(words.data[at:high].tobytes())
-    return b"".join(out)
-
-
 def _remove(size: int, id_column: str, text_column: str, schema: pa.Schema):
     """Stream a shard's documents through the automaton of its passages and cut what earlier documents have."""
 
@@ -169,7 +155,7 @@ def _remove(size: int, id_column: str, text_column: str, schema: pa.Schema):
                         if first < doc:
                             gone[end - length + 1:end + 1] = True
                 if gone.any():
-                    texts[i] = _cut(own, i, gone).decode()
+                    texts[i] = own.without(i, gone).decode()
                 removed.append(int(gone.sum()))
                 at += n
             columns = {n: part.column(n) for n in part.schema.names}

@@ -2,15 +2,15 @@
 
 A word is a maximal run of bytes other than the six ASCII white-space
 characters (space, tab, line feed, vertical tab, form feed, carriage return).
-Words are fingerprinted with a polynomial hash over random 64-bit byte values,
-phrases with a second polynomial over their words' fingerprints, so that any
-phrase of any length costs two look-ups in a running sum.
+A word's fingerprint mixes its bytes eight at a time.  Phrases have a polynomial
+over their words' fingerprints modulo the prime 2**61 - 1, so that any phrase of
+any length costs two look-ups in a running sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,43 +19,51 @@ import pyarrow.compute as pc
 #: Bytes of text that one array operation works on; bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
-_WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
-_PHRASE_STEP = np.uint64(0xD6E8FEB86659FD93)
-
-
-@cache
-def _byte_values(lower: bool) -> np.ndarray:
-    """A fixed random odd 64-bit value per byte; ``lower`` maps A-Z to a-z."""
-    values = np.random.default_rng(20260101).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    if lower:
-        values[65:91] = values[97:123]
-    return values
+#: Words of more bytes are hashed one by one.
+_LONG_WORD = 64
 
+_PRIME = np.uint64((1 << 61) - 1)
+_PHRASE_STEP = 0x16E8FEB86659FD93
+_SIZE_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 _LETTERS = np.array([b > 127 or chr(b).isalnum() for b in _BYTES])
+_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+
+
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Values below 2**64 modulo the prime."""
+    x = (x & _PRIME) + (x >> np.uint64(61))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime, from halves whose products fit 64 bits."""
+    half, low = np.uint64(31), np.uint64((1 << 31) - 1)
+    a_high, a_low, b_high, b_low = a >> half, a & low, b >> half, b & low
+    middle = a_low * b_high + a_high * b_low
+    return _fold((a_high * b_high << np.uint64(1)) + (middle >> np.uint64(30))
+                 + ((middle & np.uint64((1 << 30) - 1)) << half) + a_low * b_low)
 
 
 class _Powers:
-    """Powers of an odd step modulo 2**64, grown on demand."""
+    """Powers of a step modulo the prime, grown on demand."""
 
-    def __init__(self, step: np.uint64):
+    def __init__(self, step: int):
         self.step = step
         self.values = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
-        if len(self.values) < n:
-            steps = np.full(max(n, 2 * len(self.values)), self.step, np.uint64)
-            steps[0] = 1
-            self.values = np.cumprod(steps)
+        while len(self.values) < n:
+            up = np.uint64(pow(self.step, len(self.values), int(_PRIME)))
+            self.values = np.concatenate([self.values, _times(self.values, up)])
         return self.values[:n]
 
 
-_WORD = _Powers(_WORD_STEP)
-_WORD_BACK = _Powers(np.uint64(pow(int(_WORD_STEP), -1, 1 << 64)))
 _PHRASE = _Powers(_PHRASE_STEP)
-_PHRASE_BACK = _Powers(np.uint64(pow(int(_PHRASE_STEP), -1, 1 << 64)))
+_PHRASE_BACK = _Powers(pow(_PHRASE_STEP, -1, int(_PRIME)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -128,31 +136,71 @@ class Words:
         """The text index of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
+    def without(self, i: int, gone: np.ndarray) -> bytes:
+        """Text i without the words that ``gone`` marks, each with the white space behind it."""
+        a, b = self.first[i], self.first[i + 1]
+        low, high = self.text_start[i], self.text_start[i + 1]
+        edge = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+        starts = np.append(self.start[a:b], high)
+        out, at = [], low
+        for begin, end in zip(edge[::2], edge[1::2]):
+            out.append(self.data[at:starts[begin]].tobytes())
+            at = starts[end]
+        out.append(self.data[at:high].tobytes())
+        return b"".join(out)
+
     def fingerprints(self) -> np.ndarray:
         """One 64-bit fingerprint per word."""
-        out, values, at = np.empty(len(self), np.uint64), _byte_values(self.lower), 0
+        out, at = np.empty(len(self), np.uint64), 0
         while at < len(self):
             base = self.start[at]
             to = max(at + 1, int(np.searchsorted(self.end, base + SLICE_BYTES, "right")))
-            part = values[self.data[base:self.end[to - 1]]]
-            part *= _WORD.upto(len(part))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part)])
-            begin = self.start[at:to] - base
-            out[at:to] = (sums[self.end[at:to] - base] - sums[begin]) * _WORD_BACK.upto(len(part))[begin]
+            part = self.data[base:self.end[to - 1]]
+            data = np.concatenate([_LOWER[part] if self.lower else part, np.zeros(8, np.uint8)])
+            out[at:to] = _word_prints(data, self.start[at:to] - base, self.end[at:to] - self.start[at:to])
             at = to
-        return mix(out)
+        return out
+
+
+def _word_prints(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Fingerprints of the words at ``start``; eight more bytes must follow the last one."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    out = size.astype(np.uint64) * _SIZE_STEP
+    out = mix(out ^ (eights[start] & _MASKS[np.minimum(size, 8)]))
+    more = np.flatnonzero((size > 8) & (size <= _LONG_WORD))
+    for done in range(8, _LONG_WORD, 8):
+        more = more[size[more] > done]
+        out[more] = mix(out[more] ^ (eights[start[more] + done] & _MASKS[np.minimum(size[more] - done, 8)]))
+    for i in np.flatnonzero(size > _LONG_WORD).tolist():
+        out[i] = int.from_bytes(blake2b(data[start[i]:start[i] + size[i]], digest_size=8).digest())
+    return out
 
 
 class Phrases:
     """Fingerprints of any phrases over a sequence of word fingerprints."""
 
+    #: Phrases worked out at once, so that the steps in between stay in the processor's cache.
+    BLOCK = 1 << 15
+
     def __init__(self, words: np.ndarray):
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _PHRASE.upto(len(words)))])
-        self.back = _PHRASE_BACK.upto(len(words) + 1)
+        self.sums, self.back = np.zeros(len(words) + 1, np.uint64), _PHRASE_BACK.upto(len(words) + 1)
+        powers, total = _PHRASE.upto(len(words)), np.uint64(0)
+        for at in range(0, len(words), self.BLOCK):
+            terms = _times(_fold(words[at:at + self.BLOCK]), powers[at:at + self.BLOCK])
+            high = np.cumsum(terms >> np.uint64(32))
+            low = np.cumsum(terms & np.uint64((1 << 32) - 1))
+            sums = _fold(_times(high, np.uint64(1 << 32)) + low + total)
+            self.sums[at + 1:at + 1 + len(terms)] = sums
+            total = sums[-1]
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Fingerprints of the words from ``start`` up to, not including, ``end``."""
-        return mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
+        out = np.empty(len(start), np.uint64)
+        for at in range(0, len(start), self.BLOCK):
+            a, b = start[at:at + self.BLOCK], end[at:at + self.BLOCK]
+            own = _times(_fold(self.sums[b] + _PRIME - self.sums[a]), self.back[a])
+            out[at:at + self.BLOCK] = mix(own ^ (b - a).astype(np.uint64) * _SIZE_STEP)
+        return out
 
 
 def windows(first: np.ndarray, size: int) -> np.ndarray:

@@ -1,11 +1,13 @@
 """An adaptive range coder for token ids that codes many blocks side by side.
 
-Each block starts from nothing, so blocks are independent and one numpy step codes
-the next id of all of them.  An id is first looked for among three predictions: what
-followed the last two ids before (order 2), what followed the last id (order 1), and
-the block's prevailing id (order 0).  The outcome, or else the id's bit length, is
-coded with counts mixed from the whole block and from the outcome before; the
-remaining bits of an unpredicted id follow as they are.
+All blocks start from one table of the ids' frequencies, their likeliest followers and
+how often those come true.  Apart from it blocks are independent, and one numpy step
+codes the next id of all of them.  Three predictions share the interval:
+
+* order 2: what followed the last two ids when the block last had them, weighted by
+  how often such guesses came true in the block so far;
+* order 1: the last id's likeliest follower, weighted by its rate in the table;
+* order 0: the frequencies of all ids, which take what is left.
 """
 
 from __future__ import annotations
@@ -14,61 +16,88 @@ import numpy as np
 
 #: Ids per block.
 BLOCK_IDS = 2048
-#: Ids must be below 2 ** MAX_BITS.
-MAX_BITS = 18
-
-#: Outcomes 0 to 2 are right predictions, 3 is any id below 256, each further one an id of one more bit.
-_OUTCOMES = 3 + MAX_BITS - 7
-_CLASS = np.repeat(np.arange(3, _OUTCOMES), [256, *[1 << b for b in range(8, MAX_BITS)]])
-#: Bits that an outcome leaves open, and the id they are added to.
-_FREE = np.array([0, 0, 0, 8, *range(8, MAX_BITS)], np.uint64)
-_BASE = np.array([0, 0, 0, 0, *[1 << b for b in range(8, MAX_BITS)]], np.uint64)
+#: Slots in which a block remembers what followed two ids.
 _SLOTS = 1024
+
 _WORD = np.uint64(1 << 32)
 _LOW = np.uint64((1 << 32) - 1)
 _SHIFT = np.uint64(32)
+#: The first step divides the interval into 2**16 parts, of which order 1 gets at most _MOST.
+_BITS = np.uint64(16)
+_PARTS = 1 << 16
+_MOST = 64_000
+
+
+class Table:
+    """Statistics of a sequence of ids; ids are coded as their numbers in it.
+
+    ``ids`` holds the distinct ids in ascending order, ``size`` the part of
+    2**``bits`` that each gets, ``follower`` the number of its likeliest follower and
+    ``rate`` how often, in 65,536ths, that one came next.
+    """
+
+    def __init__(self, ids: np.ndarray, size: np.ndarray, follower: np.ndarray, rate: np.ndarray):
+        self.ids, self.size, self.follower, self.rate = ids, size, follower, rate
+        self.bits = int(size.sum()).bit_length() - 1
+        self.start = np.cumsum(size) - size
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> tuple[Table, np.ndarray]:
+        """The table of a sequence with at least one id, and the sequence as numbers."""
+        known, count = np.unique(ids, return_counts=True)
+        if known[-1] >> 24:
+            number = np.searchsorted(known, ids)
+        else:  # the same, by look-up
+            number_of = np.zeros(int(known[-1]) + 1, np.int64)
+            number_of[known] = np.arange(len(known))
+            number = number_of[ids]
+        n = len(known)
+        total = 1 << max(16, n.bit_length() + 3)
+        size = 1 + count * (total - n) // len(ids)
+        size[np.argmax(size)] += total - size.sum()
+        pair, times = np.unique(number[:-1] * n + number[1:], return_counts=True)
+        last = pair // n
+        order = np.lexsort((-times, last))
+        best = order[np.flatnonzero(np.diff(last[order], prepend=-1))]
+        follower, rate = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        follower[last[best]] = pair[best] % n
+        rate[last[best]] = np.minimum(times[best] * _PARTS // count[last[best]], _MOST)
+        return cls(known.astype(np.int64), size, follower, rate), number
+
+    def to_bytes(self) -> bytes:
+        return np.concatenate([self.ids, self.size, self.follower, self.rate]).astype("<u4").tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Table:
+        return cls(*np.frombuffer(data, "<u4").astype(np.int64).reshape(4, -1))
 
 
 class _Model:
-    """Predictions and counts of every block; encoder and decoder update it alike."""
-
-    def __init__(self, blocks: int):
-        lane = np.arange(blocks)
-        self.slot_row, self.outcome_row = lane * _SLOTS, lane * _OUTCOMES
-        self.after_one = np.zeros(blocks * _SLOTS, np.uint32)
-        self.after_two = np.zeros(blocks * _SLOTS, np.uint32)
-        self.prevailing, self.votes = np.zeros(blocks, np.uint32), np.zeros(blocks, np.int32)
-        self.last, self.before, self.outcome = np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32), np.zeros(blocks, np.int64)
-        self.lane, self.blocks = lane, blocks
-        self.counts = np.ones((_OUTCOMES, blocks), np.uint32)
-        self.counts_after = np.zeros((blocks * _OUTCOMES, _OUTCOMES), np.uint32)
-        self.mixed, self.upto = np.zeros((_OUTCOMES, blocks), np.uint32), np.zeros((_OUTCOMES + 1, blocks), np.uint32)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids predicted by order 2, 1 and 0; ``upto`` gets the running sums of the mixed counts."""
-        self.one = self.slot_row + (self.last & np.uint32(_SLOTS - 1))
-        self.two = self.slot_row + ((self.last * np.uint32(0x9E3779B1) + self.before * np.uint32(0x85EBCA77)) >> np.uint32(22))
-        mixed = np.add(self.counts, self.counts_after.take(self.outcome_row + self.outcome, 0).T, out=self.mixed)
-        for k in range(_OUTCOMES):  # several times faster than cumsum along the short axis
-            np.add(self.upto[k], mixed[k], out=self.upto[k + 1])
-        return self.after_two.take(self.two), self.after_one.take(self.one), self.prevailing
-
-    def part(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the outcomes' parts of the interval."""
-        at = outcome * self.blocks + self.lane
-        start, end = self.upto.reshape(-1).take(at), self.upto.reshape(-1).take(at + self.blocks)
-        return start.astype(np.uint64), (end - start).astype(np.uint64)
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.after_one[self.one] = ids
-        self.after_two[self.two] = ids
-        self.votes += np.where(ids == self.prevailing, 1, -1).astype(np.int32)
-        new = self.votes < 0
-        self.prevailing = np.where(new, ids, self.prevailing)
-        self.votes[new] = 0
-        self.counts.reshape(-1)[outcome * self.blocks + self.lane] += np.uint32(8)
-        self.counts_after.reshape(-1)[(self.outcome_row + self.outcome) * _OUTCOMES + outcome] += np.uint32(24)
-        self.before, self.last, self.outcome = self.last, ids, outcome
+    """What a block's own ids say about the next one; encoder and decoder update it alike."""
+
+    def __init__(self, table: Table, blocks: int):
+        self.table, self.lane = table, np.arange(blocks)
+        self.after_two = np.full(blocks * _SLOTS, -1)
+        # The weight of order 2, one after a right guess and one after any other step.
+        self.trust = np.full(2 * blocks, _PARTS // 4)
+        self.was_right = np.zeros(blocks, bool)
+        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids guessed by order 2 and 1, and the parts of the interval for order 2 and for both."""
+        self.slot = self.lane * _SLOTS + ((self.last * 0x9E3779B1 + self.before * 0x85EBCA77 >> 12) & (_SLOTS - 1))
+        two, one = self.after_two.take(self.slot), self.table.follower.take(self.last)
+        self.context = self.lane + self.was_right * len(self.lane)
+        for_two = self.trust.take(self.context) * (two >= 0)
+        for_one = ((_PARTS - for_two) * self.table.rate.take(self.last) >> 16) * (one != two)
+        return two, one, for_two, for_two + for_one
+
+    def learn(self, number: np.ndarray, two: np.ndarray) -> None:
+        right, guessed = number == two, two >= 0
+        trust = self.trust.take(self.context)
+        self.trust[self.context] = trust + guessed * ((right * (_PARTS - 64) - trust) >> 4) + (trust < 64)
+        self.after_two[self.slot] = number
+        self.was_right, self.before, self.last = right, self.last, number
 
 
 class _Interval:
@@ -79,8 +108,8 @@ class _Interval:
 
     def narrow(self, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Take a part of the interval; returns the blocks whose upper word is settled."""
-        self.low += unit * start
-        self.range = unit * size
+        self.low += unit * start.astype(np.uint64)
+        self.range = unit * size.astype(np.uint64)
         return np.flatnonzero(self.range < _WORD)
 
     def shift(self, at: np.ndarray) -> np.ndarray:
@@ -92,48 +121,51 @@ class _Interval:
         return (low >> _SHIFT).astype(np.uint32)
 
 
-def encode_blocks(ids: np.ndarray, block: int = BLOCK_IDS) -> list[bytes]:
-    """Code ids in blocks of ``block``; the last one is filled up with zeros."""
+def encode_blocks(ids: np.ndarray, block: int = BLOCK_IDS) -> tuple[bytes, list[bytes]]:
+    """The table of the ids, and the ids coded in blocks of ``block``; the last one is filled up."""
     if len(ids) == 0:
-        return []
-    if int(ids.max()) >> MAX_BITS:
-        raise ValueError(f"token ids must be below {1 << MAX_BITS}")
+        return b"", []
+    table, number = Table.of(ids)
     blocks, block = -(-len(ids) // block), min(block, len(ids))
-    table = np.zeros((blocks, block), np.uint32)
-    table.reshape(-1)[:len(ids)] = ids
-    model, interval = _Model(blocks), _Interval(blocks)
+    numbers = np.zeros((blocks, block), np.int64)
+    numbers.reshape(-1)[:len(ids)] = number
+    model, interval = _Model(table, blocks), _Interval(blocks)
     out, size = np.zeros((blocks, 2 * block + 2), np.uint32), np.zeros(blocks, np.int64)
+    bits, whole = np.uint64(table.bits), 1 << table.bits
 
     def write(at: np.ndarray) -> None:
         if len(at):
             out[at, size[at]] = interval.shift(at)
             size[at] += 1
 
-    for row in np.ascontiguousarray(table.T):
-        two, one, zero = model.predict()
-        outcome = _CLASS.take(row)
-        for order, guess in ((2, zero), (1, one), (0, two)):
-            outcome[row == guess] = order
-        write(interval.narrow(interval.range // model.upto[-1], *model.part(outcome)))
-        rest = np.where(outcome > 2, row - _BASE.take(outcome), 0).astype(np.uint64)
-        write(interval.narrow(interval.range >> _FREE.take(outcome), rest, np.uint64(1)))
-        model.learn(row, outcome)
+    for row in np.ascontiguousarray(numbers.T):
+        two, one, upto_two, upto_one = model.predict()
+        by_two = row == two
+        by_one = (row == one) & (upto_one > upto_two) & ~by_two
+        rare = ~(by_two | by_one)
+        start = by_one * upto_two + rare * upto_one
+        write(interval.narrow(interval.range >> _BITS, start, by_two * upto_two + by_one * upto_one + rare * _PARTS - start))
+        # A guessed id is settled; the others take their part of what is left.
+        write(interval.narrow(interval.range >> (bits * rare), table.start.take(row) * rare, np.where(rare, table.size.take(row), 1)))
+        model.learn(row, two)
     lanes = np.arange(blocks)
     out[lanes, size], out[lanes, size + 1] = (interval.low >> _SHIFT).astype(np.uint32), (interval.low & _LOW).astype(np.uint32)
-    return [out[i, :n + 2].astype("<u4").tobytes() for i, n in enumerate(size)]
+    return table.to_bytes(), [out[i, :n + 2].astype("<u4").tobytes() for i, n in enumerate(size)]
 
 
-def decode_blocks(coded: list[bytes], n_ids: int, block: int = BLOCK_IDS) -> np.ndarray:
+def decode_blocks(table: bytes, coded: list[bytes], n_ids: int, block: int = BLOCK_IDS) -> np.ndarray:
     """The ``n_ids`` ids that :func:`encode_blocks` coded."""
     blocks, block = len(coded), min(block, n_ids)
     if not blocks:
         return np.zeros(0, np.uint32)
+    known = Table.from_bytes(table)
+    number_at, bits = np.repeat(np.arange(len(known.ids)), known.size), np.uint64(known.bits)
     words = np.zeros((blocks, max(map(len, coded)) // 4 + 1), np.uint64)
     for i, data in enumerate(coded):
         words[i, :len(data) // 4] = np.frombuffer(data, "<u4")
     code, position = (words[:, 0] << _SHIFT) | words[:, 1], np.full(blocks, 2)
-    table = np.zeros((block, blocks), np.uint32)
-    model, interval = _Model(blocks), _Interval(blocks)
+    numbers = np.zeros((block, blocks), np.int64)
+    model, interval = _Model(known, blocks), _Interval(blocks)
 
     def read(at: np.ndarray) -> None:
         if len(at):
@@ -141,20 +173,17 @@ def decode_blocks(coded: list[bytes], n_ids: int, block: int = BLOCK_IDS) -> np.
             code[at] = (code[at] << _SHIFT) | words[at, position[at]]
             position[at] += 1
 
-    for step in range(block):
-        two, one, zero = model.predict()
-        unit = interval.range // model.upto[-1]
-        value = ((code - interval.low) // unit).astype(np.uint32)
-        outcome = np.zeros(blocks, np.int64)
-        for k in range(1, _OUTCOMES):
-            outcome += model.upto[k] <= value
-        read(interval.narrow(unit, *model.part(outcome)))
-        unit = interval.range >> _FREE.take(outcome)
-        rest = (code - interval.low) // unit
-        read(interval.narrow(unit, rest, np.uint64(1)))
-        row = table[step]
-        row[:] = rest + _BASE.take(outcome)
-        for order, guess in enumerate((two, one, zero)):
-            np.copyto(row, guess, where=outcome == order)
-        model.learn(row, outcome)
-    return np.ascontiguousarray(table.T).reshape(-1)[:n_ids]
+    for row in numbers:
+        two, one, upto_two, upto_one = model.predict()
+        unit = interval.range >> _BITS
+        value = ((code - interval.low) // unit).astype(np.int64)
+        by_two, rare = value < upto_two, value >= upto_one
+        by_one = ~(by_two | rare)
+        start = by_one * upto_two + rare * upto_one
+        read(interval.narrow(unit, start, by_two * upto_two + by_one * upto_one + rare * _PARTS - start))
+        unit = interval.range >> (bits * rare)
+        number = number_at.take(((code - interval.low) // unit).astype(np.int64) * rare)
+        read(interval.narrow(unit, known.start.take(number) * rare, np.where(rare, known.size.take(number), 1)))
+        row[:] = number * rare + two * by_two + one * by_one
+        model.learn(row, two)
+    return known.ids[np.ascontiguousarray(numbers.T).reshape(-1)[:n_ids]].astype(np.uint32)

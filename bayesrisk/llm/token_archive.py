@@ -3,10 +3,11 @@
 An archive is a folder of Parquet files that Spark commits, so it can lie in any
 store and survives lost executors.  Each row is a segment of whole documents:
 
-* ``first_id``   smallest document id of the segment
+* ``segment``    its place among the segments
 * ``doc_ids``, ``n_tokens``  its documents and their ids' number, in order
-* ``blocks``     the ids of all of them, coded in independent blocks
-* ``checksums``  CRC-32 of each block
+* ``ids_table``  frequencies and followers of the ids, from which every block starts
+* ``blocks``     the ids of all documents, coded in independent blocks
+* ``checksums``  CRC-32 of the table and of each block
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,33 +33,34 @@ SEGMENT_IDS = 4 << 20
 #: Id behind each document.
 END_ID = 2
 
-_ARCHIVE = "first_id long, doc_ids array<long>, n_tokens array<long>, blocks array<binary>, checksums array<long>"
+_ARCHIVE = "segment long, doc_ids array<long>, n_tokens array<long>, ids_table binary, blocks array<binary>, checksums array<long>"
 
 
 def _segments(tokenizer_file: str | None, end_id: int):
-    def pack(docs: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-        blocks = encode_blocks(np.concatenate(ids))
-        doc_ids = np.concatenate(docs)
-        row = [doc_ids[0], doc_ids, np.concatenate(sizes), blocks, [zlib.crc32(b) for b in blocks]]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64())]
+    def pack(segment: int, docs: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+        table, blocks = encode_blocks(np.concatenate(ids))
+        row = [segment, pa.concat_arrays(docs), np.concatenate(sizes), table, blocks, [zlib.crc32(b) for b in (table, *blocks)]]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
-                                          names=["first_id", "doc_ids", "n_tokens", "blocks", "checksums"])
+                                          names=["segment", "doc_ids", "n_tokens", "ids_table", "blocks", "checksums"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file or tokenizer_path("word_bpe_49k.json"), keep_space=False)
+        # Tasks are numbered in the order of the documents that they get.
+        segment = TaskContext.get().partitionId() << 32
         docs, sizes, ids, held = [], [], [], 0
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 own, size = encoder.encode(part.column("text"))
-                docs.append(part.column("id").to_numpy())
+                docs.append(part.column("id"))
                 ids.append(np.insert(own, np.cumsum(size), end_id).astype(np.uint32))
                 sizes.append(size + 1)
                 held += len(ids[-1])
                 if held >= SEGMENT_IDS:
-                    yield pack(docs, sizes, ids)
-                    docs, sizes, ids, held = [], [], [], 0
+                    yield pack(segment, docs, sizes, ids)
+                    segment, docs, sizes, ids, held = segment + 1, [], [], [], 0
         if docs:
-            yield pack(docs, sizes, ids)
+            yield pack(segment, docs, sizes, ids)
 
     return run
 
@@ -67,7 +70,8 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     """Write the ids of every text to a new archive at ``path``, in ascending id order.
 
     ``end_id`` follows each document, so a null or empty text has one id.  Rows that
-    repeat an id are stored side by side; other columns are ignored.  An empty
+    repeat an id are stored side by side, rows without one come first; other columns
+    are ignored.  An empty
     table makes an empty archive.  ``tokenizer_file`` must be a vocabulary that
     drops white space and defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
@@ -85,28 +89,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     archive = spark.read.schema(_ARCHIVE).parquet(path)
     total = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)
     # One small row per segment of millions of ids passes through this window.
-    last_id = F.element_at("doc_ids", -1)
-    before = Window.orderBy("first_id", "last_id", "mark").rowsBetween(Window.unboundedPreceding, -1)
-    mark = F.xxhash64("doc_ids", "checksums")
-    starts = archive.select("first_id", last_id.alias("last_id"), mark.alias("mark"), total.alias("total")).select(
-        "first_id", "mark", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("segment_start"))
+    before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    starts = archive.select("segment", total.alias("total")).select("segment", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("segment_start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in ("doc_ids", "n_tokens", "blocks", "checksums", "segment_start")}
-                if [zlib.crc32(b) for b in row["blocks"]] != row["checksums"]:
+                row = {n: batch.column(n)[i].as_py() for n in ("doc_ids", "n_tokens", "ids_table", "blocks", "checksums", "segment_start")}
+                if [zlib.crc32(b) for b in (row["ids_table"], *row["blocks"])] != row["checksums"]:
                     raise ValueError(f"damaged block in the segment that begins with document {row['doc_ids'][0]}")
                 ends = np.cumsum([0, *row["n_tokens"]])
-                ids = decode_blocks(row["blocks"], int(ends[-1])).astype("<u4")
+                ids = decode_blocks(row["ids_table"], row["blocks"], int(ends[-1])).astype("<u4")
                 for low in range(0, len(row["doc_ids"]), 1000):
                     cut = slice(low, low + 1000)
                     own = [ids[a:b].tobytes() for a, b in zip(ends[:-1][cut], ends[1:][cut])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["doc_ids"][cut]), pa.array(ends[:-1][cut] + row["segment_start"]), pa.array(row["n_tokens"][cut]), pa.array(own, pa.binary())],
+                        [pa.array(row["doc_ids"][cut], pa.int64()), pa.array(ends[:-1][cut] + row["segment_start"]), pa.array(row["n_tokens"][cut]), pa.array(own, pa.binary())],
                         names=["doc_id", "start", "n_tokens", "token_ids"])
 
-    return archive.withColumn("mark", mark).join(starts, ["first_id", "mark"]).mapInArrow(
+    return archive.join(starts, "segment").mapInArrow(
         run, "doc_id long, start long, n_tokens long, token_ids binary")
 
 

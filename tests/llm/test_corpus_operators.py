@@ -195,6 +195,9 @@ def test_archive_round_trip(spark, docs, none, tmp_path):
         ids = [*tokenizer.encode(TEXTS[i] or "", add_special_tokens=False).ids, 2]
         assert (got[i]["start"], got[i]["n_tokens"], got[i]["token_ids"]) == (at, len(ids), np.array(ids, "<u4").tobytes())
         at += len(ids)
+    lost = docs.limit(0).unionByName(docs.sparkSession.createDataFrame([(None, "one two", None, None, None, None, None), (3, None, None, None, None, None, None)], SCHEMA))
+    token_archive.write_archive(lost, f"{tmp_path}/c")
+    assert [(r["doc_id"], r["start"]) for r in token_archive.read_archive(spark, f"{tmp_path}/c").orderBy("start").collect()] == [(None, 0), (3, 3)]
     token_archive.write_archive(none, f"{tmp_path}/b")
     assert token_archive.read_archive(spark, f"{tmp_path}/b").collect() == []
 
@@ -209,12 +212,19 @@ def test_damaged_blocks_are_refused(spark, docs, tmp_path):
 
 def test_range_coder_round_trip():
     rng = np.random.default_rng(1)
-    for n, top in itertools.product((1, 63, 64, 65, 5000), (1, 2, 300, 1 << 18)):
-        for ids in (rng.integers(0, top, n), rng.zipf(1.3, n) % top):
-            assert (range_coder.decode_blocks(range_coder.encode_blocks(ids.astype(np.uint32), 64), n, 64) == ids).all()
-    with pytest.raises(ValueError):
-        range_coder.encode_blocks(np.array([1 << 18], np.uint32))
-    assert zlib.crc32(b"".join(range_coder.encode_blocks(np.zeros(0, np.uint32)))) == 0
+    for n, top in itertools.product((1, 2, 63, 64, 65, 5000), (1, 2, 300, 1 << 32)):
+        for ids in (rng.integers(0, top, n), rng.zipf(1.3, n) % top, np.resize(rng.integers(0, top, 7), n)):
+            assert (range_coder.decode_blocks(*range_coder.encode_blocks(ids.astype(np.uint32), 64), n, 64) == ids).all()
+    assert range_coder.encode_blocks(np.zeros(0, np.uint32)) == (b"", [])
+
+
+def test_coded_ids_take_less_than_their_entropy():
+    rng = np.random.default_rng(2)
+    ids = (rng.zipf(1.2, 400_000) % 3000).astype(np.uint32)
+    ids[1::4] = ids[::4] * 7 % 3000  # a quarter follows from the id before
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    table, blocks = range_coder.encode_blocks(ids)
+    assert 8 * (len(table) + sum(map(len, blocks))) < -len(ids) * (share * np.log2(share)).sum()
 
 
 def test_url_verdicts(spark):

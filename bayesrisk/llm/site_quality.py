@@ -29,8 +29,6 @@ TELLING_WORDS = 256
 MIN_DOCS = 4
 #: Strength of the pull of weights towards zero.
 RIDGE = 1.0
-#: Documents that a site's and a section's prior are worth.
-PRIOR_DOCS = 20.0
 
 
 class _Texts:
@@ -97,7 +95,7 @@ def fit_classifier(labelled: DataFrame) -> TextClassifier | None:
             model = TextClassifier.fit(rows.column("text").chunk(0), bad)
             yield pa.RecordBatch.from_arrays([pa.array([model.vocabulary.tobytes()]), pa.array([model.weights.tobytes()])], names=["vocabulary", "weights"])
 
-    row = labelled.coalesce(1).mapInArrow(run, "vocabulary binary, weights binary").first()
+    row = labelled.repartition(1).mapInArrow(run, "vocabulary binary, weights binary").first()
     return row and TextClassifier(np.frombuffer(row[0], np.uint64), np.frombuffer(row[1], np.float64))
 
 
@@ -118,16 +116,29 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _prior_weight(mean: Column, variance: Column) -> Column:
+    """How many documents a beta prior with this mean and variance is worth; one if the rates do not differ."""
+    return F.greatest(F.lit(1.0), F.coalesce(F.when(variance > 0, mean * (1 - mean) / variance - 1), F.lit(1.0)))
+
+
 def section_rates(scored: DataFrame) -> DataFrame:
-    """Expected share of bad documents per ``site`` and ``section``, and overall, from the column ``text_score``."""
-    sections = scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("text_score").alias("bad"))
-    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("bad").alias("site_bad"))
-    overall = sites.agg((F.sum("site_bad") / F.sum("site_n")).alias("overall_rate"))
-    site_rate = (F.col("site_bad") + PRIOR_DOCS * F.col("overall_rate")) / (F.col("site_n") + PRIOR_DOCS)
-    sites = sites.crossJoin(F.broadcast(overall)).select(F.col("site").alias("_site"), "overall_rate", site_rate.alias("site_rate"))  # one row
-    rate = (F.col("bad") + PRIOR_DOCS * F.col("site_rate")) / (F.col("n") + PRIOR_DOCS)
-    return sections.join(sites, F.col("site").eqNullSafe(F.col("_site"))).select(
-        F.col("site").alias("_site"), F.col("section").alias("_section"), "overall_rate", "site_rate", rate.alias("section_rate"))
+    """Expected share of bad documents per ``site`` and ``section``, and overall, from the column ``text_score``.
+
+    A site's rate is shrunk towards the overall one, a section's towards its site's.
+    How strongly follows from the data: from the variance of the sites' own rates, and
+    from that of the sections' around their sites'.
+    """
+    sections = cut_lineage(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("text_score").alias("bad")))
+    sites = sections.groupBy(F.col("site").alias("_site")).agg(F.sum("n").alias("site_n"), F.sum("bad").alias("site_bad"))
+    overall = sites.agg((F.sum("site_bad") / F.sum("site_n")).alias("overall_rate"), F.var_samp(F.col("site_bad") / F.col("site_n")).alias("variance"))
+    overall = overall.select("overall_rate", _prior_weight(F.col("overall_rate"), F.col("variance")).alias("site_prior"))
+    both = sections.join(sites, F.col("site").eqNullSafe(F.col("_site")))
+    within = both.agg(F.avg((F.col("bad") / F.col("n") - F.col("site_bad") / F.col("site_n")) ** 2).alias("within"))
+    shrunk = lambda bad, n, mean, weight: (F.col(bad) + F.col(weight) * F.col(mean)) / (F.col(n) + F.col(weight))
+    return both.crossJoin(F.broadcast(overall)).crossJoin(F.broadcast(within)).withColumn(  # one row each
+        "section_prior", _prior_weight(F.col("overall_rate"), F.col("within"))).withColumn(
+        "site_rate", shrunk("site_bad", "site_n", "overall_rate", "site_prior")).select(
+        "_site", F.col("section").alias("_section"), "overall_rate", "site_rate", shrunk("bad", "n", "site_rate", "section_prior").alias("section_rate"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang",

@@ -263,3 +263,21 @@ def test_classifier_generalises_to_held_out_documents(spark, docs, none):
     assert sum(held_out) >= 0.98 * len(held_out)
     assert all(r["kept"] for r in site_quality.judge_documents(docs, labels.limit(0)).collect())
     assert site_quality.judge_documents(none, labels).collect() == []
+
+
+def test_rates_shrink_as_far_as_sites_differ(spark):
+    rng = random.Random(4)
+    rows = [(site, part, rng.random() ** (1 + k)) for k, site in enumerate(["a", "b", None]) for part in ("x", None) for _ in range(3 + 5 * k)]
+    got = {(r["_site"], r["_section"]): r for r in site_quality.section_rates(spark.createDataFrame(rows, "site string, section string, text_score double")).collect()}
+    mean = lambda keep: np.mean([s for a, b, s in rows if keep(a, b)])
+    count = lambda keep: sum(keep(a, b) for a, b, _ in rows)
+    overall, sites = mean(lambda a, b: True), {r[0] for r in rows}
+    weight = lambda variance: max(1.0, overall * (1 - overall) / variance - 1)
+    own = {s: mean(lambda a, b: a == s) for s in sites}
+    for_sites = weight(np.var(list(own.values()), ddof=1))
+    for_sections = weight(np.mean([(mean(lambda a, b: (a, b) == k) - own[k[0]]) ** 2 for k in got]))
+    for (site, part), r in got.items():
+        n, m = count(lambda a, b: a == site), count(lambda a, b: (a, b) == (site, part))
+        site_rate = (n * own[site] + for_sites * overall) / (n + for_sites)
+        assert r["site_rate"] == pytest.approx(site_rate)
+        assert r["section_rate"] == pytest.approx((m * mean(lambda a, b: (a, b) == (site, part)) + for_sections * site_rate) / (m + for_sections))

@@ -12,7 +12,7 @@ from bayesrisk.schema import LABEL
 from bayesrisk.sources import model_store, tables
 from bayesrisk.streaming import jobs as streaming
 from bayesrisk.workspace import shared_root
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def fresh(spark, name):

@@ -8,7 +8,7 @@ import pytest
 from bayesrisk.plans import feed, models, structure
 from bayesrisk.plans.oracles import ORACLE_SQL
 from bayesrisk.streaming import jobs as streaming
-from conftest import duck, rows_of
+from table_rows import duck, rows_of
 
 JOBS = {
     "null_profile": feed.null_profile_job,

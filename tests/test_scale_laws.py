@@ -14,7 +14,7 @@ from bayesrisk.schema import ID, LABEL
 from bayesrisk.sources import tables
 from bayesrisk.streaming import jobs as streaming
 from bayesrisk.workspace import new_run_dir
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def test_imputer_recovers_a_relation_between_columns_of_any_scale(spark):

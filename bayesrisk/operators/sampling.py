@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayesrisk.functions import uniform_key
+from bayesrisk.operators.network import BROADCAST_ROWS
 from bayesrisk.operators.ordering import running_sums
 from bayesrisk.operators.selection import order_statistics_detail, smallest_cut_offs, value_stats
 from bayesrisk.workspace import cut_lineage
@@ -83,12 +84,35 @@ def _within(cut: tuple[float, float]) -> Column:
     return inside | ((F.col(KEY) == F.lit(key_cut)) & (F.col(TIE) <= F.lit(tie_cut)))
 
 
+def with_content(df: DataFrame) -> DataFrame:
+    """Add ``_content`` and ``_check``, two fingerprints of the whole row, missing cells included."""
+    gaps = F.array(*[F.col(c).isNull() for c in df.columns])
+    return df.select("*", F.xxhash64(gaps, *df.columns).alias("_content"), F.xxhash64(*df.columns, gaps).alias("_check"))
+
+
 def sample_exact(df: DataFrame, n: int, seed: int = 42, salt: str = "sample",
                  id_cols: list[str] | None = None) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement."""
-    keyed = with_keys(df, seed, salt, id_cols)
-    cuts = _cut_offs(keyed, F.lit("all"), {"all": [n]})
-    return keyed.filter(_within(cuts[("all", n)])).drop(KEY, TIE)
+    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
+
+    Without ``id_cols`` the draw is made among the rows' fingerprints, each with a
+    number per copy, and the drawn rows are fetched in a second scan.  So only drawn
+    rows are ever shuffled, and the draw does not depend on the table's layout.
+    """
+    if id_cols:
+        keyed = with_keys(df, seed, salt, id_cols)
+        return keyed.filter(_within(_cut_offs(keyed, F.lit("all"), {"all": [n]})[("all", n)])).drop(KEY, TIE)
+    marks = ["_content", "_check"]
+    marked = with_content(df)
+    copies = marked.groupBy(*marks).agg(F.count("*").alias("_copies")).select(
+        *marks, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+    if n <= BROADCAST_ROWS:
+        drawn = copies.orderBy(uniform_key(seed, salt, *map(F.col, [*marks, "_copy"])), *marks, "_copy").limit(n)
+    else:
+        keyed = with_keys(cut_lineage(copies), seed, salt, [*marks, "_copy"])
+        drawn = keyed.filter(_within(_cut_offs(keyed, F.lit("all"), {"all": [n]})[("all", n)]))
+    times = drawn.groupBy(*marks).agg(F.count("*").cast("int").alias("_times"))
+    found = marked.join(F.broadcast(times) if n <= BROADCAST_ROWS else times, marks).dropDuplicates(marks)
+    return found.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(df.columns)
 
 
 def mark_smallest(df: DataFrame, group: Column, sizes: dict[object, int], flag: str, seed: int = 42,

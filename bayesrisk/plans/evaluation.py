@@ -28,19 +28,19 @@ SWEEP_ROWS = 500
 def sample_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample of exactly 5,000 feed rows without replacement (all rows if fewer)."""
     df = tables.read_applications(spark, data_dir)
-    return sampling.sample_exact(df, SAMPLE_ROWS, SEED).select(ID, LABEL, "income")
+    return sampling.sample_exact(df, SAMPLE_ROWS, SEED)
 
 
 def downsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fraud row plus exactly two random non-fraud rows per fraud row (when available)."""
-    df = tables.read_applications(spark, data_dir)
-    return sampling.downsample(df, LABEL, 2.0, SEED).select(ID, LABEL)
+    df = tables.read_applications(spark, data_dir).select(ID, LABEL)
+    return sampling.downsample(df, LABEL, 2.0, SEED)
 
 
 def shuffle_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random permutation of the cases with fresh positions 0..n-1."""
     cases = tables.read_cases(spark, data_dir)
-    return sampling.shuffle_positions(cases, SEED, ["row_id"]).select("position", "row_id", LABEL)
+    return sampling.shuffle_positions(cases, SEED, ["row_id"]).select("position", *cases.columns)
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def test_rows_that_differ_only_in_where_they_have_gaps_are_different(spark):
 def test_sampling_jobs_return_all_columns(spark, odd_dir, sf_small):
     feed, cases = tables.read_applications(spark, sf_small), tables.read_cases(spark, odd_dir)
     sample = evaluation.sample_exact_job(spark, sf_small)
-    assert sample.schema == feed.schema and sample.count() == min(5000, feed.count()) and sample.exceptAll(feed).isEmpty()
+    assert sample.schema == feed.schema and sample.count() == min(5000, feed.count()) and sample.exceptAll(feed).count() == 0
     shuffled = evaluation.shuffle_rows_job(spark, odd_dir)
-    assert shuffled.columns == ["position", *cases.columns] and shuffled.drop("position").exceptAll(cases).isEmpty()
+    assert shuffled.columns == ["position", *cases.columns] and shuffled.drop("position").exceptAll(cases).count() == 0
     assert sorted(r[0] for r in shuffled.select("position").collect()) == list(range(cases.count()))

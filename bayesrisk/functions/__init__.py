@@ -3,6 +3,7 @@
 from bayesrisk.functions.exprs import (
     adjust_probability,
     as_double_missing,
+    bin_labels,
     bin_state,
     is_missing,
     lgamma,
@@ -14,6 +15,7 @@ from bayesrisk.functions.exprs import (
 __all__ = [
     "adjust_probability",
     "as_double_missing",
+    "bin_labels",
     "bin_state",
     "is_missing",
     "lgamma",

@@ -66,20 +66,25 @@ def lgamma(x: Column | str) -> Column:
     return stirling - shift
 
 
-def bin_state(x: Column, edge1: float | None, edge2: float | None, labels=("low", "med", "high")) -> Column:
-    """Right-closed three-bin state: ``<= edge1`` low, ``<= edge2`` med, else high.
+def bin_labels(bins: int) -> tuple[str, ...]:
+    """Names of equal-frequency bins from the lowest up: low, med and high, or numbered ones."""
+    return {2: ("low", "high"), 3: ("low", "med", "high")}.get(bins) or tuple(f"bin_{i:02d}" for i in range(1, bins + 1))
+
+
+def bin_state(x: Column, *edges: float | None, labels: tuple[str, ...] | None = None) -> Column:
+    """Right-closed state among ``len(edges) + 1`` bins; with two edges ``<= edge1`` low, ``<= edge2`` med, else high.
 
     Values equal to an edge fall in the lower bin; equal edges leave the
-    middle bin empty.  Missing values and missing edges give NULL.
+    bin between them empty.  Missing values and missing edges give NULL.
     """
-    if edge1 is None or edge2 is None:
-        return F.lit(None).cast("string")
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(x <= F.lit(float(edge1)), F.lit(labels[0]))
-        .when(x <= F.lit(float(edge2)), F.lit(labels[1]))
-        .otherwise(F.lit(labels[2]))
-    )
+    none = F.lit(None).cast("string")
+    if None in edges:
+        return none
+    labels = labels or bin_labels(len(edges) + 1)
+    state = F.when(x.isNull(), none)
+    for edge, label in zip(edges, labels):
+        state = state.when(x <= F.lit(float(edge)), F.lit(label))
+    return state.otherwise(F.lit(labels[len(edges)]))
 
 
 def adjust_probability(p: Column) -> Column:

@@ -1,8 +1,8 @@
-"""Equal-frequency three-bin discretisation with stored edges.
+"""Equal-frequency discretisation with stored edges, into three bins unless told otherwise.
 
 Fitting computes, per column, the median used to fill missing values and
-the linearly interpolated edges at sorted positions ``(N - 1) / 3`` and
-``2 (N - 1) / 3`` of the filled column.  The edges are stored, so new rows
+the linearly interpolated edges at sorted positions ``(N - 1) i / bins`` of the
+filled column.  The edges are stored, so new rows
 are binned by the fitted edges rather than by their own batch.  Applying
 the edges is a projection with literal thresholds.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from bayesrisk.functions import as_double_missing, bin_state
 from bayesrisk.operators.selection import order_statistics_detail, value_stats
 
-Edges = dict[str, tuple[float | None, float | None, float | None]]
+#: Per column its median and the inner edges of its bins.
+Edges = dict[str, tuple[float | None, ...]]
 
 EDGES_SCHEMA = "column_name string, median double, edge1 double, edge2 double"
 
@@ -26,7 +27,7 @@ def _filled(c: str, median: float | None):
 
 
 def fit_edges(df: DataFrame, columns: list[str], bins: int = 3) -> Edges:
-    """(median, edge1, edge2) per column, exact, in one order-statistics run.
+    """(median, inner edges) per column, exact, in one order-statistics run.
 
     The median-filled column is the observed values plus ``M`` copies of the
     median ``m``.  Its k-th smallest value is the observed k-th smallest
@@ -64,7 +65,7 @@ def fit_edges(df: DataFrame, columns: list[str], bins: int = 3) -> Edges:
     out: Edges = {}
     for c in columns:
         if c not in plans:
-            out[c] = (None, None, None)
+            out[c] = (None,) * bins
             continue
         n, missing, med_lo, med_hi, edge_ranks = plans[c]
         a, a_below, a_ties = found[(c, med_lo)]
@@ -118,9 +119,9 @@ def collect_edges(frame: DataFrame) -> Edges:
     return {r["column_name"]: (r["median"], r["edge1"], r["edge2"]) for r in frame.collect()}
 
 
-def apply_edges(df: DataFrame, edges: Edges, labels=("low", "med", "high")) -> DataFrame:
+def apply_edges(df: DataFrame, edges: Edges) -> DataFrame:
     """Replace each fitted column by its state: missing values take the fitted median first."""
     out = df
-    for c, (median, e1, e2) in edges.items():
-        out = out.withColumn(c, bin_state(_filled(c, median), e1, e2, labels))
+    for c, (median, *inner) in edges.items():
+        out = out.withColumn(c, bin_state(_filled(c, median), *inner))
     return out

@@ -180,14 +180,17 @@ def prefix_nodes(turns: DataFrame) -> DataFrame:
     below have more than once) and ``ends_sha256`` (digest of the ascending,
     comma-joined ids of the conversations that end here).  Depth 0 is the root of all.
 
-    A null role or text counts as empty.  Turns that share their number, repeated
+    A null role or text counts as empty, a null base as the conversation itself, a null
+    head as no turns; turns without a conversation are left out.  Turns that share their number, repeated
     rows too, follow each other in the order of their contents.  An empty table has
     no beginnings.
     """
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
     content = F.concat(F.octet_length(text("role")).cast("string"), F.lit(":"), text("role"), text("text"))
+    turns = turns.filter("conv_id IS NOT NULL").withColumn("base_id", F.coalesce("base_id", "conv_id")).withColumn(
+        "head_turns", F.coalesce("head_turns", F.lit(0)).cast("long"))
     narrow = turns.select(
-        "base_id", "conv_id", F.col("head_turns").cast("long"), F.col("turn").alias("number"), F.octet_length(text("text")).cast("long").alias("n_bytes"),
+        "base_id", "conv_id", "head_turns", F.col("turn").alias("number"), F.octet_length(text("text")).cast("long").alias("n_bytes"),
         F.unhex(F.substring(F.sha2(content.cast("binary"), 256), 1, 32)).alias("turn"))
     longest_head = turns.agg(F.max("head_turns")).first()[0] or 0
 

@@ -7,14 +7,13 @@ values are a handful of numbers per column; filling is one projection.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayesrisk.functions import as_double_missing
+from bayesrisk.operators.chained_regression import fill_by_regression, fit_chained_regression
 from bayesrisk.operators.network import column_modes
 from bayesrisk.operators.selection import interpolated_quantiles, value_stats
-from bayesrisk.workspace import cut_lineage
 
 __all__ = ["column_modes", "fill_modes", "column_medians", "fill_medians", "iterative_impute"]
 
@@ -60,79 +59,10 @@ def fill_medians(df: DataFrame, columns: list[str], medians: dict[str, float | N
     return out
 
 
-def _gram(df: DataFrame, cols: list[str], weight=None) -> list:
-    """Sums of products of ``[1, cols...]``; one aggregate row."""
-    aug = [F.lit(1.0)] + [F.col(c) for c in cols]
-    aggs = []
-    for i in range(len(aug)):
-        for j in range(i, len(aug)):
-            term = aug[i] * aug[j]
-            if weight is not None:
-                term = F.when(weight, term).otherwise(F.lit(0.0))
-            aggs.append(F.sum(term).alias(f"g_{i}_{j}"))
-    return aggs
-
-
-def _unpack(row, d: int, prefix: str = "") -> np.ndarray:
-    g = np.zeros((d + 1, d + 1))
-    for i in range(d + 1):
-        for j in range(i, d + 1):
-            v = row[f"{prefix}g_{i}_{j}"] or 0.0
-            g[i, j] = g[j, i] = v
-    return g
-
-
-def iterative_impute(df: DataFrame, columns: list[str], max_iter: int = 10, tol: float = 1e-3,
-                     ridge: float = 1e-6) -> DataFrame:
-    """Fill missing values of numeric ``columns`` by chained ridge regression.
-
-    Columns are brought to mean 0 and standard deviation 1 first, so that the
-    ridge weighs all of them alike whatever their units.  Starting from the
-    means, each round regresses every incomplete column on all others over the
-    rows where it is observed and refills its missing cells with the
-    prediction.  The regressions need only Gram matrices: one aggregate gives
-    that of all rows and one grouped aggregate, per column, that of the rows
-    where it is missing; the difference is the observed rows' matrix.  The
-    d x d systems are solved on the Spark driver and each round is
-    checkpointed.  Iteration stops when no value moves by more than ``tol``
-    standard deviations, or after ``max_iter`` rounds.  Observed values and
-    columns without any value stay as they are.
+def iterative_impute(df: DataFrame, columns: list[str], max_iter: int = 10, tol: float = 1e-3) -> DataFrame:
+    """Fill missing values of numeric ``columns`` by chained regression, in up to ``max_iter`` rounds.
+
+    Observed values and columns without any value stay as they are.
     """
-    values = {c: as_double_missing(F.col(c)) for c in columns}
-    stats = df.agg(*[F.avg(v).alias(f"m_{i}") for i, v in enumerate(values.values())],
-                   *[F.stddev_pop(v).alias(f"s_{i}") for i, v in enumerate(values.values())],
-                   *[F.count_if(v.isNull()).alias(f"n_{i}") for i, v in enumerate(values.values())]).first()
-    used = [c for i, c in enumerate(columns) if stats[f"m_{i}"] is not None]
-    mean = {c: float(stats[f"m_{columns.index(c)}"]) for c in used}
-    spread = {c: float(stats[f"s_{columns.index(c)}"]) or 1.0 for c in used}
-    incomplete = [c for c in used if stats[f"n_{columns.index(c)}"] > 0]
-    cur = df.withColumns(values)
-    if not incomplete:
-        return cur
-    d, z = len(used), {c: f"_z_{i}" for i, c in enumerate(used)}
-    scaled = list(z.values())
-    cur = cut_lineage(cur.withColumns({z[c]: F.coalesce((F.col(c) - mean[c]) / spread[c], F.lit(0.0)) for c in used}))
-    for _ in range(max_iter):
-        full = _unpack(cur.agg(*_gram(cur, scaled)).first(), d)
-        items = [F.struct(F.lit(used.index(c)).alias("k"), F.col(c).isNull().alias("m")) for c in incomplete]
-        per_missing = (cur.select(*scaled, F.explode(F.array(*items)).alias("_e")).filter(F.col("_e.m"))
-                       .groupBy(F.col("_e.k").alias("k")).agg(*_gram(cur, scaled)).collect())
-        missing_gram = {r["k"]: _unpack(r, d) for r in per_missing}
-        refilled = {}
-        for c in incomplete:
-            j = used.index(c) + 1
-            g = full - missing_gram.get(j - 1, 0.0)
-            keep = [k for k in range(d + 1) if k != j]
-            reg = ridge * g[0, 0] * np.eye(len(keep))
-            reg[0, 0] = 0.0
-            w = np.linalg.lstsq(g[np.ix_(keep, keep)] + reg, g[keep, j], rcond=None)[0]
-            guess = F.lit(float(w[0]))
-            for wk, k in zip(w[1:], keep[1:]):
-                guess = guess + F.lit(float(wk)) * F.col(scaled[k - 1])
-            refilled[f"_new{z[c]}"] = F.when(F.col(c).isNull(), guess).otherwise(F.col(z[c]))
-        cur = cut_lineage(cur.withColumns(refilled))
-        moved = cur.agg(*[F.max(F.abs(F.col(f"_new{z[c]}") - F.col(z[c]))) for c in incomplete]).first()
-        cur = cur.withColumns({z[c]: F.col(f"_new{z[c]}") for c in incomplete}).drop(*refilled)
-        if max(m or 0.0 for m in moved) < tol:
-            break
-    return cur.withColumns({c: F.coalesce(F.col(c), F.col(z[c]) * spread[c] + mean[c]) for c in incomplete}).drop(*scaled)
+    return fill_by_regression(df, fit_chained_regression(df, columns, max_iter, tol)).withColumns(
+        {c: as_double_missing(F.col(c)) for c in columns})

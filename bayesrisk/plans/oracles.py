@@ -5,7 +5,7 @@ their own names.  The SQL lives beside the job it checks; this module only
 collects it.
 """
 
-from bayesrisk.plans import feed, models
+from bayesrisk.plans import decisions, feed, models, training_feed
 
 ORACLE_SQL: dict[str, str] = {
     "null_profile": feed.NULL_PROFILE_SQL,
@@ -57,6 +57,10 @@ ORACLE_SQL: dict[str, str] = {
     "score_incoming_end_to_end": feed.SCORE_INCOMING_END_TO_END_SQL,
     "device_risk_profile": feed.DEVICE_RISK_PROFILE_SQL,
     "incoming_drift": feed.INCOMING_DRIFT_SQL,
+    "activity_before_application": training_feed.ACTIVITY_BEFORE_APPLICATION_SQL,
+    "build_training_feed": training_feed.BUILD_TRAINING_FEED_SQL,
+    "choose_prior": decisions.CHOOSE_PRIOR_SQL,
+    "cheapest_thresholds": decisions.CHEAPEST_THRESHOLDS_SQL,
     # A stream's final result equals the batch result over the whole table.
     "stream_bin_incoming": feed.TRANSFORM_NEW_DATA_NUMERIC_SQL,
     "stream_score_cases": models.SCORE_CASES_SQL,

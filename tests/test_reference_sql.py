@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bayesrisk.plans import feed, models, structure
+from bayesrisk.plans import decisions, feed, models, structure, training_feed
 from bayesrisk.plans.oracles import ORACLE_SQL
 from bayesrisk.streaming import jobs as streaming
 from table_rows import duck, rows_of
@@ -65,6 +65,10 @@ JOBS = {
     "stream_family_counts": streaming.stream_family_counts_job,
     "device_risk_profile": feed.device_risk_profile_job,
     "incoming_drift": feed.incoming_drift_job,
+    "activity_before_application": training_feed.activity_before_application_job,
+    "build_training_feed": training_feed.build_training_feed_job,
+    "choose_prior": decisions.choose_prior_job,
+    "cheapest_thresholds": decisions.cheapest_thresholds_job,
 }
 
 # Large sums (structure scores) agree to about 1e-11 relative, not to 9 places.
@@ -87,7 +91,8 @@ def test_matches_reference_sql(spark, sf_small, name):
                                   "family_counts", "cpt_bayes_bdeu", "score_cases", "roc_auc",
                                   "detect_column_roles", "unseen_categories", "score_bdeu",
                                   "posterior_partial", "one_hot_drop_first", "score_incoming_end_to_end",
-                                  "device_risk_profile"])
+                                  "device_risk_profile", "activity_before_application",
+                                  "build_training_feed", "choose_prior", "cheapest_thresholds"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     expected = duck(odd_dir).execute(ORACLE_SQL[name]).fetchall()

@@ -150,7 +150,7 @@ def _remove(size: int, id_column: str, text_column: str, schema: pa.Schema):
             for i, doc in enumerate(part.column(id_column).to_pylist()):
                 n = int(own.first[i + 1] - own.first[i])
                 gone = np.zeros(n, bool)
-                if automaton is not None and n >= size:
+                if automaton is not None and doc is not None and n >= size:
                     for end, (length, first) in automaton.iter(tuple(words[at:at + n].tolist())):
                         if first < doc:
                             gone[end - length + 1:end + 1] = True
@@ -174,15 +174,15 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, id_column: str =
     it.  All rows and columns stay; ``text_column`` holds what is left, in its own
     layout, and ``n_words`` and ``n_removed`` are added (replacing columns of
     those names).  Ids are integers.  Null and empty texts and texts shorter than a
-    passage stay as they are; rows that repeat an id do not remove each other's
-    text.  Column names that begin with two underscores are reserved.
+    passage stay as they are, and so do rows without an id, which no other row is
+    held against either; rows that repeat an id do not remove each other's text.  Column names that begin with two underscores are reserved.
     """
     docs = docs.drop("n_words", "n_removed")
     size_of = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column)).withColumn(
         "__shard", F.pmod("__key", F.lit(size_of // SHARD_BYTES + 1)))
     texts = keyed.select(F.col("__shard").alias("shard"), F.col(id_column).cast("long").alias("id"),
-                         F.col("__key").alias("key"), F.col(text_column).alias("text"))
+                         F.col("__key").alias("key"), F.col(text_column).alias("text")).filter("id IS NOT NULL")
     long = lambda names: ", ".join(f"{n} long" for n in names.split())
 
     with Scratch(docs.sparkSession, "passages") as scratch:

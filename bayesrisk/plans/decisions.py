@@ -27,22 +27,23 @@ def leave_one_out(cases: DataFrame, parents: list[str], label: str, added: list[
     """
     outcomes = {k: F.count_if(F.col(label) == k) for k in (0, 1)}
     counts = cases.dropna(subset=parents).groupBy(*parents).agg(*[n.cast("double").alias(f"_n{k}") for k, n in outcomes.items()])
+    settings = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(a)).alias("a")) for i, (_, a) in enumerate(added)])
     together = F.col("_n0") + F.col("_n1")
+    others = together - 1 + 2 * F.col("a")
 
-    def loss(of: Column, a: float, k: int) -> Column:
-        others = together - 1 + 2 * a
-        p = F.when(others == 0, F.lit(0.5)).otherwise((F.col(f"_n{k}") - 1 + a) / F.nullif(others, F.lit(0.0)))
-        return F.when(F.col(f"_n{k}") > 0, F.col(f"_n{k}") * of(p)).otherwise(F.lit(0.0))
+    def loss(of: Column, k: int) -> Column:
+        return F.when(F.col(f"_n{k}") > 0, F.col(f"_n{k}") * of(F.col(f"_p{k}"))).otherwise(F.lit(0.0))
 
     surprise = lambda p: F.when(p <= 0, F.lit(float("inf"))).otherwise(-F.log(p))
     square = lambda p: (1 - p) * (1 - p)
-    sums = [F.sum(loss(f, a, 0) + loss(f, a, 1)).alias(f"_{name}{i}") for i, (_, a) in enumerate(added) for name, f in (("log", surprise), ("square", square))]
-    total = counts.agg(F.coalesce(F.sum(together), F.lit(0.0)).cast("long").alias("cases"), *sums)
-    mean = lambda name, i: F.try_divide(F.col(f"_{name}{i}"), F.col("cases").cast("double"))
-    best = F.array_min(F.array(*[F.struct(mean("log", i), F.lit(i).alias("i")) for i in range(len(added))]))["i"]
-    settings = [F.struct(F.lit(name).alias("setting"), "cases", mean("log", i).alias("log_loss"), mean("square", i).alias("brier"),
-                         ((best == i) & (F.col("cases") > 0)).alias("best")) for i, (name, _) in enumerate(added)]
-    return total.select(F.explode(F.array(*settings)).alias("_s")).select("_s.*")
+    tried = counts.select("_n0", "_n1", F.inline(settings)).select(
+        "*", *[F.coalesce(F.try_divide(F.col(f"_n{k}") - 1 + F.col("a"), others), F.lit(0.5)).alias(f"_p{k}") for k in (0, 1)])
+    sums = {r["i"]: r for r in tried.groupBy("i").agg(  # one row per setting
+        F.sum(together).alias("cases"), *[F.sum(loss(f, 0) + loss(f, 1)).alias(n) for n, f in (("log", surprise), ("square", square))]).collect()}
+    best = min(sums, key=lambda i: (sums[i]["log"], i), default=None)
+    rows = [(name, int(sums[i]["cases"]), sums[i]["log"] / sums[i]["cases"], sums[i]["square"] / sums[i]["cases"], i == best)
+            if i in sums else (name, 0, None, None, False) for i, (name, _) in enumerate(added)]
+    return cases.sparkSession.createDataFrame(rows, "setting string, cases long, log_loss double, brier double, best boolean")
 
 
 def choose_prior_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,15 @@ from bayesrisk.workspace import new_run_dir
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """A table as a stream of its Parquet files, be it one file or a folder to which files are added."""
+                bytes_per_batch: int = 8 << 30) -> DataFrame:
+    """A table as a stream of its Parquet files, be it one file or a folder to which files are added.
+
+    Micro-batches are cut by size, not by number of files: each one costs a task per
+    state partition, however few rows it brings.
+    """
     # A pattern, since a stream's plain path must be a folder.
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 

@@ -56,6 +56,14 @@ def test_stream_takes_up_added_files(spark, sf_small, job, table):
     assert rows_of(job(spark, folder, out).collect()) == rows_of(job(spark, sf_small, new_run_dir(spark, "stream")).collect())
 
 
+def test_small_files_share_a_micro_batch(spark, sf_small):
+    folder, out = new_run_dir(spark, "tables"), new_run_dir(spark, "stream")
+    whole = tables.read_table(spark, sf_small, "incoming_applications")
+    whole.repartition(6).write.parquet(f"{folder}/incoming_applications.parquet")
+    assert sum(r["n"] for r in streaming.stream_outcome_balance(spark, folder, out).collect()) == whole.count()
+    assert spark.read.parquet(f"{out}/table").select("epoch").distinct().count() == 1
+
+
 def test_unseen_values_are_flagged_and_refused_at_any_vocabulary_size(spark):
     seen = spark.range(12_000).select(F.concat(F.lit("v"), "id").alias("os"))
     vocabulary = encode.vocabulary(seen, ["os"])

@@ -56,11 +56,13 @@ def test_stream_takes_up_added_files(spark, sf_small, job, table):
     assert rows_of(job(spark, folder, out).collect()) == rows_of(job(spark, sf_small, new_run_dir(spark, "stream")).collect())
 
 
-def test_small_files_share_a_micro_batch(spark, sf_small):
+@pytest.mark.parametrize("job,count", [(streaming.stream_outcome_balance, "n"), (streaming.stream_null_profile, "rows")])
+def test_small_files_share_a_micro_batch(spark, sf_small, job, count):
     folder, out = new_run_dir(spark, "tables"), new_run_dir(spark, "stream")
     whole = tables.read_table(spark, sf_small, "incoming_applications")
     whole.repartition(6).write.parquet(f"{folder}/incoming_applications.parquet")
-    assert sum(r["n"] for r in streaming.stream_outcome_balance(spark, folder, out).collect()) == whole.count()
+    counts = [r[count] for r in job(spark, folder, out).collect()]
+    assert whole.count() in (sum(counts), max(counts))
     assert spark.read.parquet(f"{out}/table").select("epoch").distinct().count() == 1
 
 

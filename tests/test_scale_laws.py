@@ -66,6 +66,14 @@ def test_small_files_share_a_micro_batch(spark, sf_small, job, count):
     assert spark.read.parquet(f"{out}/table").select("epoch").distinct().count() == 1
 
 
+def test_family_counts_take_small_files_together(spark, sf_small):
+    folder, out = new_run_dir(spark, "tables"), new_run_dir(spark, "stream")
+    tables.read_table(spark, sf_small, "network_edges").write.parquet(f"{folder}/network_edges.parquet")
+    tables.read_table(spark, sf_small, "case_states").repartition(6).write.parquet(f"{folder}/case_states.parquet")
+    assert rows_of(streaming.stream_family_counts(spark, folder, out).collect()) == rows_of(models.family_counts_job(spark, sf_small).collect())
+    assert spark.read.parquet(f"{out}/table").select("epoch").distinct().count() == 1
+
+
 def test_unseen_values_are_flagged_and_refused_at_any_vocabulary_size(spark):
     seen = spark.range(12_000).select(F.concat(F.lit("v"), "id").alias("os"))
     vocabulary = encode.vocabulary(seen, ["os"])

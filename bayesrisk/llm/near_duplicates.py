@@ -3,8 +3,9 @@
 Texts are compared as sets of word shingles.  Equal sets are folded into one first,
 so that thousands of copies cost as much as one.  Minima of many universal hash
 functions, grouped into bands, put similar sets into common buckets; candidates are
-checked on their signatures and then on their full sets, and links are followed by
-connected components.
+checked on their full sets, and links are followed by connected components.  The number
+of bands follows from the threshold, so that a link without a common bucket is as
+unlikely at 50 % as at 80 %.
 
 A bucket never emits all its pairs.  Each document is first compared with the
 smallest one it shares a bucket with, then with one arbitrary member of each of its
@@ -16,6 +17,7 @@ is lost, and a large class never turns into rows of pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +34,23 @@ from bayesrisk.workspace import cut_lineage
 SHINGLE_WORDS = 5
 #: Percentage of shared shingles from which two documents are linked.
 MIN_PERCENT = 80
-#: At 80 % similarity, 40 bands of 6 minima miss a pair once in 200,000.
-BANDS, ROWS = 40, 6
+#: Greatest chance that two sets which are just similar enough share no bucket.
+MISSED = 1e-12
+#: Minima in a band at most, and bands from which fewer minima are taken.  More minima keep unlike sets apart.
+ROWS, MANY_BANDS = 5, 100
 
 #: Documents on either side of a block, on average, and shingles in one matrix product.
 BLOCK_DOCS, PRODUCT_SHINGLES = 1000, 16_000
 
-_RANDOM = np.random.default_rng(7).integers(0, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def band_shape(min_percent: int) -> tuple[int, int]:
+    """Bands, and minima in each, that find every pair of this similarity but for a share of ``MISSED``."""
+    for rows in range(ROWS, 0, -1):
+        equal = min(min_percent / 100, 1 - 1e-9) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-equal))
+        if bands <= MANY_BANDS:
+            break
+    return bands, rows
 
 
 class ShingleSets:
@@ -68,24 +80,27 @@ class ShingleSets:
             out[self.filled] = np.add.reduceat(values, self.first[self.filled])
         return out
 
-    def minima(self) -> np.ndarray:
+    def minima(self, count: int) -> np.ndarray:
         """One row per hash function, one column per text that has shingles."""
-        out = np.empty((BANDS * ROWS, len(self.filled)), np.uint64)
+        out = np.empty((count, len(self.filled)), np.uint64)
         if len(self.filled):
-            for i, (a, b) in enumerate(_RANDOM.T):
+            factors = np.random.default_rng(7).integers(0, 1 << 63, (count, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            for i, (a, b) in enumerate(factors):
                 out[i] = np.minimum.reduceat((self.prints * a + b) >> np.uint64(20), self.first[self.filled])
         return out
 
 
-def _sketch(size: int):
+def _sketch(size: int, min_percent: int):
+    n_bands, rows = band_shape(min_percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 sets = ShingleSets(part.column("text"), size)
-                bands = np.zeros((len(sets.filled), BANDS), np.uint64)
-                for row in sets.minima().reshape(BANDS, ROWS, -1).transpose(1, 2, 0):
-                    bands = mix(bands + row + np.arange(1, BANDS + 1, dtype=np.uint64))
-                offsets = np.concatenate([[0], np.cumsum(sets.sizes > 0)]) * BANDS
+                bands = np.zeros((len(sets.filled), n_bands), np.uint64)
+                for row in sets.minima(n_bands * rows).reshape(n_bands, rows, -1).transpose(1, 2, 0):
+                    bands = mix(bands + row + np.arange(1, n_bands + 1, dtype=np.uint64))
+                offsets = np.concatenate([[0], np.cumsum(sets.sizes > 0)]) * n_bands
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(sets.sizes),
                     pa.array(sets.sums(mix(sets.prints)).view(np.int64)), pa.array(sets.sums(mix(~sets.prints)).view(np.int64)),
@@ -100,23 +115,18 @@ def _full_sets(size: int):
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 sets = ShingleSets(part.column("text"), size)
-                signature = np.zeros((len(sets.sizes), BANDS * ROWS), np.uint16)
-                signature[sets.filled] = sets.minima().T.astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("id"), pa.array([s.tobytes() for s in signature], pa.binary()),
-                    pa.array([sets.prints[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])], pa.binary())],
-                    names=["id", "signature", "shingles"])
+                    part.column("id"), pa.array([sets.prints[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])], pa.binary())],
+                    names=["id", "shingles"])
 
     return run
 
 
 def _confirm(min_percent: int):
-    """Pairs that are similar enough: by signature, with six standard deviations to spare, then by full sets."""
-    share = min_percent / 100
-    least = BANDS * ROWS * share - 6 * (BANDS * ROWS * share * (1 - share)) ** 0.5
+    """Pairs that are similar enough by their full sets."""
 
-    def similar(signature_u: bytes, signature_v: bytes, u: bytes, v: bytes) -> bool:
-        if np.count_nonzero(np.frombuffer(signature_u, np.uint16) == np.frombuffer(signature_v, np.uint16)) < least:
+    def similar(u: bytes, v: bytes) -> bool:
+        if 100 * min(len(u), len(v)) < min_percent * max(len(u), len(v)):
             return False
         both = np.concatenate([np.frombuffer(u, np.uint64), np.frombuffer(v, np.uint64)])
         both.sort(kind="stable")
@@ -125,7 +135,7 @@ def _confirm(min_percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*[batch.column(n).to_pylist() for n in ("signature_u", "signature_v", "shingles_u", "shingles_v")])
+            rows = zip(*[batch.column(n).to_pylist() for n in ("shingles_u", "shingles_v")])
             yield batch.select(["u", "v"]).filter(pa.array([similar(*r) for r in rows], pa.bool_()))
 
     return run
@@ -185,7 +195,7 @@ class _Linker:
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Links (u, v) between the components ``root_u`` and ``root_v`` of those pairs (u, v) that are similar."""
-        side = lambda x: self.sets.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("shingles").alias(f"shingles_{x}"))
+        side = lambda x: self.sets.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
         pairs = cut_lineage(pairs)
         linked = pairs.select("u", "v").join(side("u"), "u").join(side("v"), "v").mapInArrow(_confirm(self.min_percent), "u long, v long")
         return linked.join(pairs, ["u", "v"]).select(F.col("root_u").alias("u"), F.col("root_v").alias("v"))
@@ -226,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        sketches = scratch.keep(texts.mapInArrow(_sketch(shingle_words), "id long, n long, sum_a long, sum_b long, bands array<long>"))
+        sketches = scratch.keep(texts.mapInArrow(_sketch(shingle_words, min_percent), "id long, n long, sum_a long, sum_b long, bands array<long>"))
 
         content = ["n", "sum_a", "sum_b"]
         distinct = sketches.filter("n > 0 AND id IS NOT NULL").groupBy(*content).agg(F.min(F.struct("id", "bands")).alias("one"))
@@ -235,7 +245,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                                 F.min_by("id", F.xxhash64("id", "bucket")).alias("any")).filter("low < high")
         members = scratch.keep(bucketed.join(shared, "bucket").select("bucket", "id", "low", "any"))
         sets = scratch.keep(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-            _full_sets(shingle_words), "id long, signature binary, shingles binary"))
+            _full_sets(shingle_words), "id long, shingles binary"))
 
         linker = _Linker(sets, min_percent)
         linker.merge(linker.compare(members.filter("low < id").groupBy("id").agg(F.min("low").alias("v")).select(

@@ -117,6 +117,15 @@ def test_near_duplicate_classes(docs, none, size):
     assert near_duplicates.near_duplicate_classes(none, size).collect() == []
 
 
+def test_near_duplicates_just_similar_enough(spark):
+    """Texts made up so that each pair has just the least similarity."""
+    pair = lambda i, shared: [(2 * i + k, " ".join([f"{i}.{j}" for j in range(shared)] + [f"{i}.{end}"])) for k, end in enumerate("ab")]
+    for percent, shared, pairs in ((80, 8, (115223, 214693, 5)), (50, 2, range(100))):
+        rows = spark.createDataFrame([r for i in pairs for r in pair(i, shared)], "doc_id long, text string")
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_classes(rows, 1, percent).collect()}
+        assert got == {2 * i + k: 2 * i for i in pairs for k in (0, 1)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(40).select((F.col("id") * 7 % 41).alias("u"), ((F.col("id") + 1) * 7 % 41).alias("v"))
     got = {r["node"]: r["root"] for r in connected.components(chain.union(spark.createDataFrame([(90, 91), (91, 91)], "u long, v long"))).collect()}

@@ -112,7 +112,8 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42, salt: str = "sample",
         drawn = keyed.filter(_within(_cut_offs(keyed, F.lit("all"), {"all": [n]})[("all", n)]))
     times = drawn.groupBy(*marks).agg(F.count("*").cast("int").alias("_times"))
     found = marked.join(F.broadcast(times) if n <= BROADCAST_ROWS else times, marks).dropDuplicates(marks)
-    return found.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(df.columns)
+    # Columns of their own, or Spark confuses the sample's with those of ``df`` when the two are subtracted.
+    return found.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*[F.col(c).alias(c) for c in df.columns])
 
 
 def mark_smallest(df: DataFrame, group: Column, sizes: dict[object, int], flag: str, seed: int = 42,

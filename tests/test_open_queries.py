@@ -91,6 +91,13 @@ def test_encoded_features_laws(spark, sf_small):
     assert enc.select("feature").distinct().count() * rows == enc.count()
 
 
+def test_encoding_deals_out_the_rows_of_a_single_file(spark, sf_small):
+    """A row becomes hundreds, so a small file must not end up in one task."""
+    assert tables.read_applications(spark, sf_small).rdd.getNumPartitions() == 1
+    sizes = feed.encode_features_job(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_iterative_imputation_recovers_a_linear_relation(spark):
     rng = np.random.default_rng(1)
     a = rng.normal(size=400)

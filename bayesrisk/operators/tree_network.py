@@ -29,17 +29,82 @@ from bayesrisk.workspace import cut_lineage
 
 #: Cells of the largest array that scoring holds: rows times the states of a feature, for both labels.
 CELLS = 1 << 22
+#: Rows whose pairs of states are counted at a time.
+COUNTED_ROWS = 1 << 18
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the states a and b of features i and j (i <= j) occur with each label; the label is the last column."""
+
+    def count(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        encoded = [pc.dictionary_encode(c.combine_chunks(), null_encoding="encode") for c in table.columns]
+        encoded = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in encoded]
+        *codes, y = [c.indices.to_numpy().astype(np.int64) for c in encoded]
+        *states, labels = [c.dictionary for c in encoded]
+        for i, own in enumerate(codes):
+            own = own * len(labels) + y
+            for j in range(i, len(codes)):
+                size = len(states[i]) * len(labels) * len(states[j])
+                key = own * len(states[j]) + codes[j]
+                if size <= 4 * len(key):
+                    n = np.bincount(key, minlength=size)
+                    key = np.flatnonzero(n)
+                    n = n[key]
+                else:
+                    key, n = np.unique(key, return_counts=True)
+                a, b = key // len(states[j]), key % len(states[j])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), i, np.int32)), pa.array(np.full(len(key), j, np.int32)), states[i].take(pa.array(a // len(labels))),
+                     states[j].take(pa.array(b)), labels.take(pa.array(a % len(labels))), pa.array(n.astype(np.int64))], names=["i", "j", "a", "b", "y", "n"])
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= COUNTED_ROWS:
+            yield from count(pa.Table.from_batches(held))
+            held = []
+    if sum(b.num_rows for b in held):
+        yield from count(pa.Table.from_batches(held))
+
+
+def pair_counts(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Rows (i, j, a, b, y, n): how often features number i <= j have the states a and b, and the label is y.
+
+    The columns hold states without gaps.
+    """
+    states = df.select(*[F.col(c).cast("string").alias(f"s{k}") for k, c in enumerate([*features, label])])
+    pairs = states.mapInArrow(_count_pairs, "i int, j int, a string, b string, y string, n long")
+    return cut_lineage(pairs.groupBy("i", "j", "a", "b", "y").agg(F.sum("n").alias("n")))
+
+
+def feature_states(pairs: DataFrame, features: list[str]) -> DataFrame:
+    """The states (node, state) that each feature has, from :func:`pair_counts`."""
+    names = F.array(*map(F.lit, features))
+    return pairs.filter("i = j").select(names[F.col("i")].alias("node"), F.col("a").alias("state")).distinct()
+
 
+def family_counts(pairs: DataFrame, features: list[str], label: str, dag: Dag) -> DataFrame:
+    """Rows (node, parent_states, state, n) of a network from :func:`best_forest`, from :func:`pair_counts`."""
+    place = {f: i for i, f in enumerate(features)}
+    families = []
+    for node in features:
+        above = next((p for p in dag[node] if p != label), node)
+        families.append((node, *sorted((place[node], place[above])), place[node] > place[above], above != node, above < label))
+    kinds = pairs.sparkSession.createDataFrame(families, "node string, i int, j int, is_second boolean, has_parent boolean, parent_first boolean")
+    state, parent = F.when(F.col("is_second"), F.col("b")).otherwise(F.col("a")), F.when(F.col("is_second"), F.col("a")).otherwise(F.col("b"))
+    parents = F.when(~F.col("has_parent"), F.array("y")).when(F.col("parent_first"), F.array(parent, "y")).otherwise(F.array("y", parent))
+    counts = pairs.join(F.broadcast(kinds), ["i", "j"]).select("node", parents.alias("parent_states"), state.alias("state"), "n")  # a row per feature
+    labels = pairs.filter("i = 0 AND j = 0").groupBy(F.col("y").alias("state")).agg(F.sum("n").alias("n"))
+    return counts.unionByName(labels.select(F.lit(label).alias("node"), F.array().cast("array<string>").alias("parent_states"), "state", "n"))
 
-def edge_gains(df: DataFrame, features: list[str], label: str, ess: float = 10.0) -> dict[tuple[str, str], float]:
+
+def edge_gains(df: DataFrame, features: list[str], label: str, ess: float = 10.0, pairs: DataFrame | None = None) -> dict[tuple[str, str], float]:
     """BDeu gain of an edge between each two features, given the label as parent of both.
 
-    The columns hold states without gaps, the label has two values.  One row per pair of features reaches the driver.
+    The columns hold states without gaps, the label has two values.  ``pairs`` may give the
+    result of :func:`pair_counts`.  One row per pair of features reaches the driver.
     """
-    states = F.array(*[F.col(f).cast("string") for f in features])
-    first = df.select(F.col(label).cast("string").alias("y"), states.alias("s"), F.posexplode(states).alias("i", "a"))
-    pairs = first.select("y", "i", "a", F.posexplode("s").alias("j", "b")).filter("i <= j")
-    cells = cut_lineage(pairs.groupBy("i", "j", "a", "b", "y").agg(F.count("*").cast("double").alias("n")))
+    cells = (pair_counts(df, features, label) if pairs is None else pairs).withColumn("n", F.col("n").cast("double"))
     single = cells.filter("i = j").select("i", "a", "y", "n")
     sizes = single.groupBy("i").agg(F.count_distinct("a").cast("double").alias("r"))
     labels = 2.0
@@ -109,18 +174,24 @@ class _Messages:
         total = np.tile(self.prior, (n, 1))
         for f in self.order:
             up, code, table = self.above[f], codes[f], self.tables[f]
-            sure, gap = np.flatnonzero(code >= 0), np.flatnonzero(code < 0)
-            # (row, label value, parent's state)
-            message = np.empty((n, y, table.shape[1]))
-            message[sure] = table[:, :, code[sure]].transpose(2, 0, 1) * known[f][sure][:, :, None]
-            message[gap] = np.einsum("nys,yps->nyp", unknown[f], table)
-            message /= np.maximum(message.max(axis=(1, 2), keepdims=True), 1e-300)
+            above = np.zeros(n, np.int64) if up is None else codes[up]
+            # Where the parent's state is known, only that state's part of the message is needed: (row, label value).
+            sure, gap = np.flatnonzero((code >= 0) & (above >= 0)), np.flatnonzero((code < 0) & (above >= 0))
+            message = np.ones((n, y))
+            message[sure] = table[:, above[sure], code[sure]].T * known[f][sure]
+            message[gap] = np.einsum("nys,yns->ny", unknown[f][above[code < 0] >= 0], table[:, above[gap]])
+            message /= np.maximum(message.max(axis=1, keepdims=True), 1e-300)
             if up is None:
-                total *= message[:, :, 0]
+                total *= message
                 continue
-            seen = np.flatnonzero(codes[up] >= 0)
-            known[up][seen] *= message[seen, :, codes[up][seen]]
-            unknown[up] *= message[codes[up] < 0]
+            known[up] *= message
+            # Elsewhere: (row, label value, parent's state).
+            sure, gap = code[above < 0] >= 0, code[above < 0] < 0
+            message = np.empty((len(sure), y, table.shape[1]))
+            message[sure] = table[:, :, code[(above < 0) & (code >= 0)]].transpose(2, 0, 1) * known[f][(above < 0) & (code >= 0)][:, :, None]
+            message[gap] = np.einsum("nys,yps->nyp", unknown[f][above[code < 0] < 0], table)
+            message /= np.maximum(message.max(axis=(1, 2), keepdims=True), 1e-300)
+            unknown[up] *= message
         mass = total.sum(axis=1)
         return np.where(mass > 0, total[:, 0] / np.where(mass > 0, mass, 1), 0.5)
 

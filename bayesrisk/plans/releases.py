@@ -41,11 +41,17 @@ def fit(feed: DataFrame) -> FeatureModel:
     labelled = binning.apply_edges(feed.filter(F.col(LABEL).isin(0.0, 1.0)), edges)
     strings = {f: F.coalesce(f, F.lit(modes[f])) for f in STRING_FEATURES if f in features}
     rows = cut_lineage(labelled.select(*[strings.get(f, F.col(f)).alias(f) for f in features], F.col(LABEL).cast("int").cast("string").alias(LABEL)))
-    states = {**network.collect_states(network.state_domains(rows, features)), LABEL: ["0", "1"]}
-    features = [f for f in features if f in states]
-    gains = tree_network.edge_gains(rows, features, LABEL) if features else {}
-    dag = tree_network.best_forest(features, LABEL, gains)
-    return FeatureModel(edges, modes, inference.Network(dag, states, network.fit_cpts(network.family_counts(rows, dag), dag, states, "bayes"), "bayes"))
+    # Everything else follows from the counts, in which the rows are read once.
+    pairs = tree_network.pair_counts(rows, features, LABEL) if features else None
+    states = network.collect_states(tree_network.feature_states(pairs, features)) if features else {}
+    if states:
+        dag = tree_network.best_forest(features, LABEL, tree_network.edge_gains(rows, features, LABEL, pairs=pairs))
+        counts = tree_network.family_counts(pairs, features, LABEL, dag)
+    else:  # no feature, or no row with an outcome
+        dag = tree_network.best_forest([], LABEL, {})
+        counts = network.family_counts(rows, dag)
+    states[LABEL] = ["0", "1"]
+    return FeatureModel(edges, modes, inference.Network(dag, states, network.fit_cpts(counts, dag, states, "bayes"), "bayes"))
 
 
 def save(model: FeatureModel, path: str) -> None:

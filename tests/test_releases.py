@@ -37,6 +37,18 @@ def test_only_whole_releases_exist(spark, tmp_path):
         releases.find(other, store, "bayes", 2)
 
 
+def test_counts_of_pairs_hold_states_and_families(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(*[rng.choice(["x", "y", "é"][:k]) for k in (3, 2, 1, 3)], str(rng.randrange(2))) for _ in range(300)]
+    df, features = spark.createDataFrame(rows, "a string, c string, n string, z string, m string").repartition(3), ["z", "a", "n", "c"]
+    monkeypatch.setattr(tree_network, "COUNTED_ROWS", 40)  # several parts in each task
+    pairs = tree_network.pair_counts(df, features, "m")
+    as_set = lambda counts: {tuple(map(str, r)) for r in counts.select("node", "parent_states", "state", "n").collect()}
+    for dag in ({"m": [], "z": ["m"], "a": ["m", "z"], "n": ["a", "m"], "c": ["m", "z"]}, {"m": [], "a": ["m"], "z": ["a", "m"], "n": ["m"], "c": ["a", "m"]}):
+        assert as_set(tree_network.family_counts(pairs, features, "m", dag)) == as_set(network.family_counts(df, dag))
+    assert network.collect_states(tree_network.feature_states(pairs, features)) == network.collect_states(network.state_domains(df, features))
+
+
 def test_best_forest_has_the_highest_score(spark):
     rng, rows = random.Random(1), []
     for _ in range(400):

@@ -59,6 +59,22 @@ def test_components_are_those_of_the_dense_matrix(spark, sf_small):
     assert list(row)[len(values):] == pytest.approx(list(values), rel=1e-6)
 
 
+def test_equal_rows_get_equal_components_wherever_they_are(spark):
+    """Bins have edges on values, so the last bit of a component counts."""
+    rng = np.random.default_rng(5)
+    kinds = [(*rng.normal(size=len(NUMERIC_FEATURES)).tolist(), *["ab"[k % 2]] * len(STRING_FEATURES)) for k in range(7)]
+    df = spark.createDataFrame([kinds[i % 7] for i in range(500)], ", ".join([f"{c} double" for c in NUMERIC_FEATURES] + [f"{c} string" for c in STRING_FEATURES]))
+    weights, offset = rng.normal(size=(len(NUMERIC_FEATURES), 3)), rng.normal(size=3)
+    own = {c: rng.normal(size=3) for c in STRING_FEATURES}
+    categories = spark.createDataFrame([(c, "b", w.tolist()) for c, w in own.items()], "column_name string, category string, weights array<double>")
+    scores = preparation.project(df.repartition(3), weights, offset, categories, ["x", "y", "z"])
+    # One long expression would be too long for the JVM to compile.
+    assert "ArrowEvalPython" in scores._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(r) for r in scores.select("x", "y", "z", "_unseen").collect()}
+    want = [(*(np.array(k[:len(NUMERIC_FEATURES)]) @ weights - offset + (sum(own.values()) if k[-1] == "b" else 0)), k[-1] == "a") for k in kinds]
+    assert sorted(found) == [pytest.approx(w) for w in sorted(want)]
+
+
 def test_daily_run_scores_quarantines_or_refuses(spark, sf_small):
     out = new_run_dir(spark, "daily")
     workflows.save_scoring_model(tables.load_applications(spark, sf_small), f"{out}/model")

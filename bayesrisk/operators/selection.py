@@ -15,17 +15,19 @@ is selected in a few aggregation passes:
 3. once a bracket holds at most ``direct_limit`` values, its distinct values
    and their counts are fetched and the rank is read off.
 
-Values are exploded as plain (interval, value) pairs and bounds are looked
-up in literal arrays, so no join is needed and the generated code stays
-small however many targets there are.  The
+Values are counted with NumPy, a batch of rows at a time, and only counts are
+shuffled.  The
 shuffles and the statistics returned to the Spark driver are bounded by
 ``targets x bins`` rows, never by the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ DEFAULT_BINS = 512
 DEFAULT_DIRECT_LIMIT = 2_000
 MAX_ROUNDS = 64
 SKETCH_ACCURACY = 10_000
+#: Rows whose values are summarised at a time.
+SUMMARISED_ROWS = 1 << 18
 
 
 @dataclass
@@ -75,21 +79,56 @@ def _bracket(df: DataFrame, exprs: dict[object, Column], targets: list[_Target])
         t.below, t.count = int(row[f"b{t.tid}"]), int(row[f"c{t.tid}"])
 
 
-def _interval_values(df: DataFrame, exprs: dict[object, Column], intervals: list[tuple]) -> DataFrame:
-    """Rows ``(i, v, lo, hi)`` for every value inside interval ``i = (group, lo, hi)``.
+def _interval_values(df: DataFrame, exprs: dict[object, Column], intervals: list[tuple], summary: Callable, schema: str) -> DataFrame:
+    """Rows ``(i, *summary)`` about the values inside each interval ``i = (group, lo, hi)``.
 
-    The rows are exploded as plain (interval, value) pairs and the bounds are
-    looked up in literal arrays, which keeps the generated code small however
-    many intervals there are.
+    ``summary(values, lo, hi)`` turns a sorted array into equally long columns.  It gets a
+    batch of rows at a time, so every value is looked at once and none is ever a row.
     """
-    items = [F.struct(F.lit(i).alias("i"), exprs[g].cast("double").alias("v")) for i, (g, _, _) in enumerate(intervals)]
-    los = F.array(*[F.lit(float(lo)) for _, lo, _ in intervals])
-    his = F.array(*[F.lit(float(hi)) for _, _, hi in intervals])
-    long = df.select(F.explode(F.array(*items)).alias("_e")).select(F.col("_e.i").alias("i"), F.col("_e.v").alias("v"))
-    lo = F.element_at(los, F.col("i") + 1)
-    hi = F.element_at(his, F.col("i") + 1)
-    return (long.withColumn("lo", lo).withColumn("hi", hi)
-            .filter(F.col("v").isNotNull() & (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
+    groups = list(dict.fromkeys(g for g, _, _ in intervals))
+    bounds = [(groups.index(g), float(lo), float(hi)) for g, lo, hi in intervals]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def summarise() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            values = [np.sort(c.drop_null().to_numpy()) for c in table.columns]
+            for i, (g, lo, hi) in enumerate(bounds):
+                found = values[g][np.searchsorted(values[g], lo):np.searchsorted(values[g], hi, "right")]
+                if len(found):
+                    columns = summary(found, lo, hi)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), i, np.int32)), *map(pa.array, columns)], names=names)
+
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= SUMMARISED_ROWS:
+                yield from summarise()
+                held = []
+        if held:
+            yield from summarise()
+
+    schema = f"i int, {schema}"
+    names = [c.split()[0] for c in schema.split(", ")]
+    return df.select(*[exprs[g].cast("double").alias(f"v{k}") for k, g in enumerate(groups)]).mapInArrow(run, schema)
+
+
+def _distinct(values: np.ndarray, lo: float, hi: float) -> tuple[np.ndarray, ...]:
+    return np.unique(values + 0.0, return_counts=True)  # -0.0 is 0.0
+
+
+def _histogram(bins: int) -> Callable:
+    """Count, minimum and maximum of the values in each of ``bins`` equally wide buckets."""
+
+    def summary(values: np.ndarray, lo: float, hi: float) -> tuple[np.ndarray, ...]:
+        with np.errstate(invalid="ignore", over="ignore"):
+            share = np.nan_to_num((values - lo) / (hi - lo), nan=0.0)
+        bucket = np.minimum(share * bins, bins - 1).astype(np.int32)
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        end = np.append(first[1:], len(values))
+        return bucket[first], end - first, values[first], values[end - 1]
+
+    return summary
 
 
 def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[_Target]) -> None:
@@ -97,7 +136,7 @@ def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[
     for t in targets:
         intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
     keys = list(intervals)
-    rows = _interval_values(df, exprs, keys).groupBy("i", "v").agg(F.count("*").alias("n")).collect()
+    rows = _interval_values(df, exprs, keys, _distinct, "v double, n long").groupBy("i", "v").agg(F.sum("n").alias("n")).collect()
     found: dict[int, list[tuple[float, int]]] = {}
     for r in rows:
         found.setdefault(r["i"], []).append((r["v"], int(r["n"])))
@@ -122,11 +161,8 @@ def _refine(df: DataFrame, exprs: dict[object, Column], targets: list[_Target],
     for t in targets:
         intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
     keys = list(intervals)
-    values = _interval_values(df, exprs, keys)
-    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(float(bins))).cast("int"),
-                     F.lit(bins - 1))
-    rows = (values.groupBy("i", bucket.alias("b"))
-            .agg(F.count("*").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")).collect())
+    buckets = _interval_values(df, exprs, keys, _histogram(bins), "b int, n long, least double, most double")
+    rows = buckets.groupBy("i", "b").agg(F.sum("n").alias("n"), F.min("least").alias("bmin"), F.max("most").alias("bmax")).collect()
     hist: dict[int, list] = {}
     for r in rows:
         hist.setdefault(r["i"], []).append((r["b"], int(r["n"]), r["bmin"], r["bmax"]))

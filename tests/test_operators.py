@@ -95,6 +95,19 @@ def test_order_statistics_without_sketch_refine_by_histogram(spark):
         assert value == ordered[k] and below == ordered.index(value) and ties == ordered.count(value)
 
 
+def test_order_statistics_are_counted_and_never_exploded(spark, monkeypatch):
+    values = [None, -0.0, 0.0, 5.0, 5.0, -7.5, float("inf")] * 40 + [float(i) for i in range(300)]
+    monkeypatch.setattr(selection, "SUMMARISED_ROWS", 50)  # several parts in each task
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+    finite = F.when(F.col("v") < 1e9, F.col("v"))
+    want = sorted(v for v in values if v is not None and v < 1e9)
+    ks = [0, 50, 119, 200, len(want) - 1]
+    assert selection.order_statistics(df, {0: finite}, {0: ks}, bins=8, direct_limit=30) == {(0, k): want[k] for k in ks}
+    found = selection._interval_values(df, {0: finite}, [(0, -8.0, 400.0)], selection._histogram(8), "b int, n long, least double, most double")
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.agg(F.sum("n")).first()[0] == len(want)
+
+
 def test_interpolated_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     xs = rng.normal(size=1001)

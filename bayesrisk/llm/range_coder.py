@@ -55,7 +55,10 @@ class Table:
         total = 1 << max(16, n.bit_length() + 3)
         size = 1 + count * (total - n) // len(ids)
         size[np.argmax(size)] += total - size.sum()
-        pair, times = np.unique(number[:-1] * n + number[1:], return_counts=True)
+        pair = number[:-1] * n + number[1:]
+        # 32 bits are sorted in half the time.
+        pair, times = np.unique(pair.astype(np.uint32) if n <= 1 << 16 else pair, return_counts=True)
+        pair = pair.astype(np.int64)
         last = pair // n
         order = np.lexsort((-times, last))
         best = order[np.flatnonzero(np.diff(last[order], prepend=-1))]

@@ -113,10 +113,6 @@ def _interval_values(df: DataFrame, exprs: dict[object, Column], intervals: list
     return df.select(*[exprs[g].cast("double").alias(f"v{k}") for k, g in enumerate(groups)]).mapInArrow(run, schema)
 
 
-def _distinct(values: np.ndarray, lo: float, hi: float) -> tuple[np.ndarray, ...]:
-    return np.unique(values + 0.0, return_counts=True)  # -0.0 is 0.0
-
-
 def _histogram(bins: int) -> Callable:
     """Count, minimum and maximum of the values in each of ``bins`` equally wide buckets."""
 
@@ -136,7 +132,8 @@ def _resolve_directly(df: DataFrame, exprs: dict[object, Column], targets: list[
     for t in targets:
         intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
     keys = list(intervals)
-    rows = _interval_values(df, exprs, keys, _distinct, "v double, n long").groupBy("i", "v").agg(F.sum("n").alias("n")).collect()
+    distinct = lambda values, lo, hi: np.unique(values + 0.0, return_counts=True)  # -0.0 is 0.0
+    rows = _interval_values(df, exprs, keys, distinct, "v double, n long").groupBy("i", "v").agg(F.sum("n").alias("n")).collect()
     found: dict[int, list[tuple[float, int]]] = {}
     for r in rows:
         found.setdefault(r["i"], []).append((r["v"], int(r["n"])))

@@ -12,7 +12,7 @@ from bayesrisk.operators import preparation
 from bayesrisk.plans import evaluation, workflows
 from bayesrisk.schema import CASE_COMPONENTS, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import tables
-from bayesrisk.workspace import new_run_dir
+from bayesrisk.workspace import cut_lineage, new_run_dir
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,22 @@ def test_equal_rows_get_equal_components_wherever_they_are(spark):
     assert sorted(found) == [pytest.approx(w) for w in sorted(want)]
 
 
+def test_rows_with_a_common_category_stay_where_they_are(spark):
+    """A shuffle by category would bring nearly all rows into one task."""
+    kinds = ", ".join([f"{c} double" for c in NUMERIC_FEATURES] + [f"{c} string" for c in STRING_FEATURES])
+    rows = spark.createDataFrame([(*[float(i)] * len(NUMERIC_FEATURES), *["common"] * len(STRING_FEATURES)) for i in range(9)], kinds)
+    categories = cut_lineage(spark.createDataFrame([(c, "common") for c in STRING_FEATURES], "column_name string, category string"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        d = len(NUMERIC_FEATURES)
+        projected = preparation.project(rows, np.eye(d), np.zeros(d), categories, ["x"])
+        assert "Exchange hashpartitioning" not in projected._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert sorted((r["x"], r["_unseen"]) for r in projected.collect()) == [(float(i), False) for i in range(9)]
+
+
 def test_daily_run_scores_quarantines_or_refuses(spark, sf_small):
     out = new_run_dir(spark, "daily")
     workflows.save_scoring_model(tables.load_applications(spark, sf_small), f"{out}/model")

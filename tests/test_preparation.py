@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bayesrisk.operators import preparation
+from bayesrisk.operators import binning, preparation
 from bayesrisk.plans import evaluation, workflows
 from bayesrisk.schema import CASE_COMPONENTS, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import tables
@@ -91,6 +91,16 @@ def test_rows_with_a_common_category_stay_where_they_are(spark):
     assert sorted((r["x"], r["_unseen"]) for r in projected.collect()) == [(float(i), False) for i in range(9)]
 
 
+def test_edges_of_several_numbers_of_bins_are_those_of_each(spark):
+    rows = spark.createDataFrame([(None if i % 7 == 0 else float(i * i % 101), float(i % 3)) for i in range(200)], "x double, y double")
+    numbers = [2, 3, 5]
+    for bins, edges in zip(numbers, binning.fit_each_edges(rows, ["x", "y"], numbers)):
+        for c in ("x", "y"):
+            known = [r[c] for r in rows.collect() if r[c] is not None]
+            filled = known + [np.median(known)] * (200 - len(known))
+            assert edges[c] == pytest.approx((np.median(known), *np.quantile(filled, [i / bins for i in range(1, bins)])))
+
+
 def test_daily_run_scores_quarantines_or_refuses(spark, sf_small):
     out = new_run_dir(spark, "daily")
     workflows.save_scoring_model(tables.load_applications(spark, sf_small), f"{out}/model")

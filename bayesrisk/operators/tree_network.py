@@ -13,7 +13,7 @@ network scores rows with gaps: an unknown feature is summed out, not filled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bayesrisk.functions import lgamma
+from bayesrisk.functions import bin_labels, lgamma
+from bayesrisk.operators.binning import Edges
 from bayesrisk.operators.inference import Network
 from bayesrisk.operators.network import Dag
 from bayesrisk.workspace import cut_lineage
@@ -33,14 +34,32 @@ CELLS = 1 << 22
 COUNTED_ROWS = 1 << 18
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the states a and b of features i and j (i <= j) occur with each label; the label is the last column."""
+def bin_codes(values: pa.Array | pa.ChunkedArray, inner: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the bin of each value, from 0 up, and which values are missing; a value on an edge joins the lower bin."""
+    x = values.cast(pa.float64()).to_numpy(zero_copy_only=False)
+    return sum(((x > e).astype(np.int64) for e in inner), np.zeros(len(x), np.int64)), np.isnan(x)
+
+
+def _pair_counter(edges: list[tuple[float, ...] | None]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts how often the states a and b of features i and j (i <= j) occur with each label; the label is the last column.
+
+    ``edges`` gives the median and the inner edges of each feature that is still to be binned.
+    """
+
+    def encode(column: pa.ChunkedArray, fitted: tuple[float, ...] | None) -> tuple[np.ndarray, pa.Array]:
+        if fitted:
+            median, *inner = fitted
+            code, missing = bin_codes(column, inner)
+            code[missing] = sum(median > e for e in inner)
+            return code, pa.array(bin_labels(len(fitted)))
+        encoded = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")
+        encoded = encoded.combine_chunks() if isinstance(encoded, pa.ChunkedArray) else encoded
+        return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.cast(pa.string())
 
     def count(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        encoded = [pc.dictionary_encode(c.combine_chunks(), null_encoding="encode") for c in table.columns]
-        encoded = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in encoded]
-        *codes, y = [c.indices.to_numpy().astype(np.int64) for c in encoded]
-        *states, labels = [c.dictionary for c in encoded]
+        encoded = [encode(c, fitted) for c, fitted in zip(table.columns, [*edges, None])]
+        *codes, y = [c for c, _ in encoded]
+        *states, labels = [s for _, s in encoded]
         for i, own in enumerate(codes):
             own = own * len(labels) + y
             for j in range(i, len(codes)):
@@ -57,23 +76,29 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(np.full(len(key), i, np.int32)), pa.array(np.full(len(key), j, np.int32)), states[i].take(pa.array(a // len(labels))),
                      states[j].take(pa.array(b)), labels.take(pa.array(a % len(labels))), pa.array(n.astype(np.int64))], names=["i", "j", "a", "b", "y", "n"])
 
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= COUNTED_ROWS:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= COUNTED_ROWS:
+                yield from count(pa.Table.from_batches(held))
+                held = []
+        if sum(b.num_rows for b in held):
             yield from count(pa.Table.from_batches(held))
-            held = []
-    if sum(b.num_rows for b in held):
-        yield from count(pa.Table.from_batches(held))
+
+    return run
 
 
-def pair_counts(df: DataFrame, features: list[str], label: str) -> DataFrame:
+def pair_counts(df: DataFrame, features: list[str], label: str, edges: Edges | None = None) -> DataFrame:
     """Rows (i, j, a, b, y, n): how often features number i <= j have the states a and b, and the label is y.
 
-    The columns hold states without gaps.
+    The columns hold states without gaps, but for those in ``edges``: these hold numbers,
+    which are binned as they are counted, missing ones as the median.  As expressions of
+    Spark, so many bins would make a method that is too long for the JVM to compile.
     """
-    states = df.select(*[F.col(c).cast("string").alias(f"s{k}") for k, c in enumerate([*features, label])])
-    pairs = states.mapInArrow(_count_pairs, "i int, j int, a string, b string, y string, n long")
+    edges = edges or {}
+    states = df.select(*[(F.col(c) if c in edges else F.col(c).cast("string")).alias(f"s{k}") for k, c in enumerate([*features, label])])
+    pairs = states.mapInArrow(_pair_counter([edges.get(f) for f in features]), "i int, j int, a string, b string, y string, n long")
     return cut_lineage(pairs.groupBy("i", "j", "a", "b", "y").agg(F.sum("n").alias("n")))
 
 

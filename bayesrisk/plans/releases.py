@@ -38,11 +38,10 @@ def fit(feed: DataFrame) -> FeatureModel:
     edges = binning.fit_edges(feed, NUMERIC_FEATURES)
     modes = network.column_modes(feed, STRING_FEATURES)
     features = [f for f in FEATURES if (edges.get(f, (None,))[0] if f in edges else modes[f]) is not None]
-    labelled = binning.apply_edges(feed.filter(F.col(LABEL).isin(0.0, 1.0)), edges)
     strings = {f: F.coalesce(f, F.lit(modes[f])) for f in STRING_FEATURES if f in features}
-    rows = cut_lineage(labelled.select(*[strings.get(f, F.col(f)).alias(f) for f in features], F.col(LABEL).cast("int").cast("string").alias(LABEL)))
+    rows = feed.filter(F.col(LABEL).isin(0.0, 1.0)).select(*[strings.get(f, F.col(f)).alias(f) for f in features], F.col(LABEL).cast("byte").alias(LABEL))
     # Everything else follows from the counts, in which the rows are read once.
-    pairs = tree_network.pair_counts(rows, features, LABEL) if features else None
+    pairs = tree_network.pair_counts(rows, features, LABEL, edges) if features else None
     states = network.collect_states(tree_network.feature_states(pairs, features)) if features else {}
     if states:
         dag = tree_network.best_forest(features, LABEL, tree_network.edge_gains(rows, features, LABEL, pairs=pairs))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from test_elimination import random_network, summed
 
-from bayesrisk.operators import network, tree_network
+from bayesrisk.operators import binning, network, tree_network
 from bayesrisk.plans import releases as plans
 from bayesrisk.schema import FEATURES, ID
 from bayesrisk.sources import releases, tables
@@ -95,3 +96,23 @@ def test_odd_feed_can_be_scored(spark, odd_dir):
     assert "income" not in model.net.nodes
     rows = plans.score(incoming, model).collect()
     assert len(rows) == incoming.count() and all(0 < r["prob"] < 1 and r["known"] < 30 for r in rows)
+
+
+def test_features_are_binned_while_they_are_counted(spark):
+    numbers = [None, float("nan"), 1.0, 2.0, 2.5, 9.0]
+    df = spark.createDataFrame([(x, "ab"[i % 2], str(i % 2)) for i, x in enumerate(numbers)], "x double, s string, y string")
+    edges = {"x": (2.0, 1.0, 2.5)}
+    binned = binning.apply_edges(df, edges)
+    assert set(tree_network.pair_counts(df, ["x", "s"], "y", edges).collect()) == set(tree_network.pair_counts(binned, ["x", "s"], "y").collect())
+
+
+def test_fitting_writes_counts_and_no_rows(spark, sf_small):
+    feed = tables.load_applications(spark, sf_small)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    written = []
+    for copies in (1, 40):
+        before = size()
+        plans.fit(feed.crossJoin(spark.range(copies).select()))
+        written.append(size() - before)
+    assert written[1] < 3 * written[0]

@@ -222,22 +222,34 @@ class _Messages:
 
 
 def posterior_with_gaps(df: DataFrame, net: Network, label: str, positive: str = "1",
-                        prob_col: str = "prob", known_col: str = "known", prefix: str = "") -> DataFrame:
+                        prob_col: str = "prob", known_col: str = "known", edges: Edges | None = None) -> DataFrame:
     """Add P(label = positive | known features) and the number of known features to every row.
 
-    ``df`` has the features' states as strings, in columns named like them behind ``prefix``.  Null and states that the network does
+    ``df`` has the features' states as strings, in columns named like them; columns in
+    ``edges`` (medians and inner edges) hold numbers, which are binned here.  Null and states that the network does
     not have are unknown and summed out.  The network's tables travel with the tasks;
     they grow with the number of states, not of rows.
     """
     model = _Messages(net, label, positive)
     schema = T.StructType([*df.schema.fields, T.StructField(known_col, T.IntegerType()), T.StructField(prob_col, T.DoubleType())])
 
+    inner = {f: edges[f][1:] for f in model.states if f in (edges or {})}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = {f: pa.array(s, pa.string()) for f, s in model.states.items()}
+        # The network's number of each bin, or -1 for a bin that it does not have; the last entry is for missing values.
+        places = {f: np.array([*[model.states[f].index(s) if s in model.states[f] else -1 for s in bin_labels(len(e) + 1)], -1]) for f, e in inner.items()}
+
+        def code(part: pa.RecordBatch, f: str) -> np.ndarray:
+            if f in inner:
+                number, missing = bin_codes(part.column(f), inner[f])
+                return places[f][np.where(missing, -1, number)]
+            return pc.fill_null(pc.index_in(part.column(f), sets[f], skip_nulls=True), -1).to_numpy(zero_copy_only=False)
+
         for batch in batches:
             for at in range(0, batch.num_rows, model.rows):
                 part = batch.slice(at, model.rows)
-                codes = {f: pc.fill_null(pc.index_in(part.column(prefix + f), sets[f], skip_nulls=True), -1).to_numpy(zero_copy_only=False) for f in sets}
+                codes = {f: code(part, f) for f in sets}
                 known = sum((c >= 0).astype(np.int32) for c in codes.values())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(known, pa.int32()), pa.array(model.score(codes))], names=schema.names)
 

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayesrisk.functions import adjust_probability, as_double_missing, bin_state
+from bayesrisk.functions import adjust_probability
 from bayesrisk.operators import binning, inference, network, tree_network
 from bayesrisk.plans.models import BAYES_THRESHOLD
 from bayesrisk.schema import FEATURES, ID, LABEL, NUMERIC_FEATURES, STRING_FEATURES
 from bayesrisk.sources import model_store, releases, tables
-from bayesrisk.workspace import cut_lineage, new_run_dir
+from bayesrisk.workspace import new_run_dir
 
 
 @dataclass
@@ -71,11 +71,8 @@ def score(applications: DataFrame, model: FeatureModel, prefix: str = "") -> Dat
     Gaps and values that the model has never seen are summed out, so every row gets a
     decision and none depends on the others.
     """
-    states = {f: F.col(f) for f in STRING_FEATURES} | {f: bin_state(as_double_missing(f), *model.edges[f][1:]) for f in NUMERIC_FEATURES}
-    nodes = [f for f in model.net.nodes if f != LABEL]
     known, prob = f"{prefix}known", f"{prefix}prob"
-    binned = applications.select("*", *[states[f].alias(f"_state_{f}") for f in nodes])
-    scored = tree_network.posterior_with_gaps(binned, model.net, LABEL, prob_col=prob, known_col=known, prefix="_state_")
+    scored = tree_network.posterior_with_gaps(applications, model.net, LABEL, prob_col=prob, known_col=known, edges=model.edges)
     scored = scored.withColumn(prob, adjust_probability(F.col(prob))).withColumn(f"{prefix}pred", (F.col(prob) >= BAYES_THRESHOLD).cast("int"))
     return scored.select(*applications.columns, known, prob, f"{prefix}pred")
 

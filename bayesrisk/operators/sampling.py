@@ -24,6 +24,8 @@ from bayesrisk.workspace import cut_lineage
 
 KEY = "_key"
 TIE = "_tie"
+#: Fingerprints of rows with copies that are sent to every executor at most; with more, all rows are grouped.
+BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def with_keys(df: DataFrame, seed: int, salt: str, id_cols: list[str] | None = None) -> DataFrame:
@@ -31,15 +33,23 @@ def with_keys(df: DataFrame, seed: int, salt: str, id_cols: list[str] | None = N
 
     Without ``id_cols`` equal rows are counted and numbered, and content and
     number are the identity, so a draw does not depend on how the table is
-    split into files or partitions.  The numbered rows are kept in the shared
-    checkpoint folder, as several passes over them follow.
+    split into files or partitions.  Only fingerprints are shuffled to find rows
+    with copies, then just these rows to number them, unless too many have some.
+    The numbered rows are kept in the shared checkpoint folder, as several passes
+    over them follow.
     """
     ident = [F.col(c) for c in id_cols or []]
     if not id_cols:
         columns = df.columns
-        copies = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-        numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-        df = cut_lineage(numbered.withColumn("_content", F.xxhash64(*columns)).drop("_copies"))
+        marked = df.withColumn("_content", F.xxhash64(*columns))
+        repeated = cut_lineage(marked.groupBy("_content").count().filter("count > 1").select(F.col("_content").alias("_repeated")))
+        single, several = None, marked
+        if repeated.count() <= BROADCAST_FINGERPRINTS:
+            found = marked.join(F.broadcast(repeated), F.col("_content") == F.col("_repeated"), "left")
+            single, several = found.filter("_repeated IS NULL").drop("_repeated"), found.filter("_repeated IS NOT NULL").drop("_repeated")
+        copies = several.groupBy(*columns, "_content").agg(F.count("*").alias("_copies"))
+        numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
+        df = cut_lineage(numbered if single is None else single.withColumn("_copy", F.lit(1).cast("long")).unionByName(numbered))
         ident = [F.col("_content"), F.col("_copy")]
     keyed = (df.withColumn(KEY, uniform_key(seed, salt, *ident).cast("double"))
              .withColumn(TIE, uniform_key(seed, salt + ":tie", *ident).cast("double")))

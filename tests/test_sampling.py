@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from bayesrisk.operators import sampling
 from bayesrisk.plans import evaluation
 from bayesrisk.sources import tables
@@ -29,3 +31,13 @@ def test_sampling_jobs_return_all_columns(spark, odd_dir, sf_small):
     shuffled = evaluation.shuffle_rows_job(spark, odd_dir)
     assert shuffled.columns == ["position", *cases.columns] and shuffled.drop("position").exceptAll(cases).count() == 0
     assert sorted(r[0] for r in shuffled.select("position").collect()) == list(range(cases.count()))
+
+
+def test_only_rows_with_copies_are_moved_to_be_numbered(spark, monkeypatch):
+    df = spark.range(1000).select(F.when(F.col("id") < 990, F.col("id")).otherwise(-1).alias("a"), F.lit("x").alias("b"))
+    keyed = sampling.with_keys(df, 7, "test").collect()
+    single = [r["a"] for r in keyed if r["a"] >= 0]
+    assert single == list(range(990)) and len(keyed) == 1000  # in the order of the table
+    assert len({r[sampling.KEY] for r in keyed}) == 1000  # copies too have keys of their own
+    monkeypatch.setattr(sampling, "BROADCAST_FINGERPRINTS", 0)
+    assert Counter(map(tuple, sampling.with_keys(df, 7, "test").collect())) == Counter(map(tuple, keyed))
